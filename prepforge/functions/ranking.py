@@ -117,3 +117,21 @@ def draw_with_replacement(spark, pool_sizes: DataFrame, seed: int) -> DataFrame:
     if out is None:
         return spark.createDataFrame([], "pool string, _rank bigint, times bigint")
     return out
+
+
+def rank_sorted(df: DataFrame, order_col: str, rank_col: str = "_rank") -> DataFrame:
+    """0-based rank of each row in ``order_col`` order, without a single-task window.
+
+    Rows are range partitioned on the order column; each partition's row count gives
+    its offset, and rows are numbered only inside their partition.
+    """
+    spark = df.sparkSession
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    ranged = df.repartitionByRange(parts, col(order_col)).withColumn("_pid", F.spark_partition_id())
+    sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_pn"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("_off", F.coalesce(F.sum("_pn").over(before), F.lit(0))).drop("_pn")
+    inner = Window.partitionBy("_pid").orderBy(col(order_col))
+    ranked_join = ranged.join(F.broadcast(offsets), on="_pid")
+    out = ranked_join.withColumn(rank_col, F.col("_off") + F.row_number().over(inner) - 1)
+    return out.drop("_pid", "_off")
