@@ -72,7 +72,7 @@ def number_by_hash(
     ranked = with_h.join(offsets, on=[*group_cols, "_bucket"]).withColumn(
         rank_col, F.col("_boff") + F.row_number().over(inner) - 1
     )
-    return ranked.drop("_h", "_h2", "_bucket", "_boff")
+    return ranked.select(*[col(c) for c in df.columns], rank_col)
 
 
 def top_k(
@@ -119,19 +119,22 @@ def draw_with_replacement(spark, pool_sizes: DataFrame, seed: int) -> DataFrame:
     return out
 
 
-def rank_sorted(df: DataFrame, order_col: str, rank_col: str = "_rank") -> DataFrame:
-    """0-based rank of each row in ``order_col`` order, without a single-task window.
+def rank_sorted(df: DataFrame, order_col: str, group_cols: list[str] | tuple = (), rank_col: str = "_rank") -> DataFrame:
+    """0-based rank of each row in ``order_col`` order (per group), without a
+    single-task window.
 
-    Rows are range partitioned on the order column; each partition's row count gives
-    its offset, and rows are numbered only inside their partition.
+    Rows are range partitioned on (group, order column); each partition's row count
+    per group gives its offset, and rows are numbered only inside their partition.
+    The offset table has one row per (partition, group).
     """
     spark = df.sparkSession
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    ranged = df.repartitionByRange(parts, col(order_col)).withColumn("_pid", F.spark_partition_id())
-    sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_pn"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    gcols = [col(g) for g in group_cols]
+    ranged = df.repartitionByRange(parts, *gcols, col(order_col)).withColumn("_pid", F.spark_partition_id())
+    sizes = ranged.groupBy("_pid", *gcols).agg(F.count(F.lit(1)).alias("_pn"))
+    before = Window.partitionBy(*gcols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_off", F.coalesce(F.sum("_pn").over(before), F.lit(0))).drop("_pn")
-    inner = Window.partitionBy("_pid").orderBy(col(order_col))
-    ranked_join = ranged.join(F.broadcast(offsets), on="_pid")
-    out = ranked_join.withColumn(rank_col, F.col("_off") + F.row_number().over(inner) - 1)
+    inner = Window.partitionBy("_pid", *gcols).orderBy(col(order_col))
+    joined = ranged.join(F.broadcast(offsets), on=["_pid", *group_cols])
+    out = joined.withColumn(rank_col, F.col("_off") + F.row_number().over(inner) - 1)
     return out.drop("_pid", "_off")
