@@ -47,6 +47,7 @@ def moment_aggs() -> list[Column]:
         F.var_pop(v).alias("var_pop"),
         F.min(v).alias("min"),
         F.max(v).alias("max"),
+        F.count_if(~v.isin(0.0, 1.0)).alias("non_binary"),
         F.skewness(v).alias("_g1"),
         F.kurtosis(v).alias("_g2"),
     ]
