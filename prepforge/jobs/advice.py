@@ -96,16 +96,17 @@ def infer_target(spark: SparkSession, tables_dir: str) -> DataFrame:
 def recommend_stages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which of the seven stages each request on passengers, sensor readings or loans needs."""
     rows = []
-    flags = {}
+    profiles = {}
     for job in requests(spark, tables_dir):
         if job["dataset"] not in TABLE_DATASETS:
             continue
         df = read_table(spark, tables_dir, job["dataset"])
-        if job["dataset"] not in flags:
-            flags[job["dataset"]] = recommend.table_flags(df)
-        target, _ = resolve_target(df, job)
+        if job["dataset"] not in profiles:
+            profiles[job["dataset"]] = recommend.TableProfile(df)
+        prof = profiles[job["dataset"]]
+        target, _ = recommend.infer_target(df, job["objective"], job["target"], prof)
         keys = list(job["key_cols"] or [])
-        for stage, pos, needed in recommend.stages_needed(df, job["objective"], target, keys, flags[job["dataset"]]):
+        for stage, pos, needed in recommend.stages_needed(df, job["objective"], target, keys, prof):
             rows.append((job["job_id"], stage, pos, needed))
     return spark.createDataFrame(rows, "job_id bigint, stage string, position int, needed boolean")
 

@@ -24,6 +24,8 @@ from pyspark.sql import types as T
 from prepforge.functions.columns import as_double, col
 from prepforge.functions.ranking import draw_with_replacement, number_by_hash, rank_sorted
 from prepforge.operators.reduce import fit_pca
+from prepforge.plans.prepare import write_and_read
+from prepforge.session import run_dir
 
 DEFAULT_SEED = 42
 
@@ -134,10 +136,12 @@ def _knn_in_block(k: int, d: int):
         pid = pts["_rid"].to_numpy()
         sid = seeds["_rid"].to_numpy()
         out_s, out_n, out_d = [], [], []
-        step = max(1, 2_000_000 // max(len(px), 1))
+        step = max(1, 4_000_000 // max(len(px), 1))
+        pn = (px * px).sum(axis=1)
         for a in range(0, len(sx), step):
             block = sx[a : a + step]
-            dist = np.sqrt(((block[:, None, :] - px[None, :, :]) ** 2).sum(axis=2))
+            d2 = (block * block).sum(axis=1)[:, None] + pn[None, :] - 2.0 * (block @ px.T)
+            dist = np.sqrt(np.clip(d2, 0.0, None))
             same = sid[a : a + step][:, None] == pid[None, :]
             dist[same] = np.inf
             kk = min(k, dist.shape[1])
@@ -157,17 +161,16 @@ def _knn_in_block(k: int, d: int):
     return run
 
 
-def nearest_neighbours(points: DataFrame, seeds: DataFrame, features: list[str], k: int, group: str, direction: list[float], block_rows: int = SMOTE_BLOCK_ROWS) -> DataFrame:
+def nearest_neighbours(points: DataFrame, seeds: DataFrame, d: int, k: int, group: str, direction: list[float], block_rows: int = SMOTE_BLOCK_ROWS) -> DataFrame:
     """Exact k nearest neighbours (Euclidean, self excluded) of each seed among the
-    points of its group. ``points`` has ``(group, _rid, features)``; ``seeds`` has
-    ``(group, _rid)`` (seeds are points). Returns ``(_sid, _nid, _dist, _nrank)``."""
-    d = len(features)
+    points of its group. ``points`` has ``(group, _rid, _x)`` with ``_x`` the feature
+    vector (``d`` doubles); ``seeds`` has ``(group, _rid)`` (seeds are points).
+    Returns ``(_sid, _nid, _dist, _nrank)``."""
     proj = None
-    for f, w in zip(features, direction):
-        term = F.col(f) * F.lit(float(w))
+    for i, w in enumerate(direction):
+        term = F.col("_x")[i] * F.lit(float(w))
         proj = term if proj is None else proj + term
-    vec = F.array(*[F.col(f) for f in features])
-    pts = points.select(group, "_rid", vec.alias("_x"), proj.alias("_p"))
+    pts = points.select(group, "_rid", "_x", proj.alias("_p"))
     ranked = rank_sorted(pts, "_p", group_cols=[group])
     blocked = ranked.withColumn("_block", F.floor(F.col("_rank") / block_rows)).drop("_rank")
     seed_ids = seeds.select(group, "_rid").distinct().withColumn("_is_seed", F.lit(True))
@@ -239,7 +242,13 @@ def smote(
         return base
     _, (_, l_n) = minority_majority(counts)
     need = {c: l_n - n for c, n in counts if n < l_n}
-    complete = present.dropna(subset=list(features))
+    spark = df.sparkSession
+    work = run_dir(spark, "smote")
+    # rows usable as seeds and neighbours, written once so that every later plan
+    # starts from a plain scan of (target, features)
+    complete = write_and_read(
+        present.dropna(subset=list(features)).select(col(target), *[col(f) for f in features]), f"{work}/complete"
+    )
     numbered = number_by_hash(complete, seed, group_cols=[target], largest_group=l_n, rank_col="_rid_in")
     numbered = numbered.withColumn("_g", col(target).cast("string"))
     sizes = {r["_g"]: r["count"] for r in numbered.groupBy("_g").count().collect()}
@@ -248,8 +257,13 @@ def smote(
         offsets[g] = offset
         offset += sizes[g]
     off_df = df.sparkSession.createDataFrame(list(offsets.items()), "_g string, _off long")
-    numbered = numbered.join(F.broadcast(off_df), on="_g").withColumn("_rid", F.col("_off") + F.col("_rid_in")).drop("_off")
-    spark = df.sparkSession
+    numbered = numbered.join(F.broadcast(off_df), on="_g").withColumn("_rid", F.col("_off") + F.col("_rid_in"))
+    # materialise the numbered points as (group, id, vector): later plans start from
+    # this short scan instead of re-deriving many aliased feature columns
+    points = write_and_read(
+        numbered.select("_g", "_rid", F.array(*[col(f) for f in features]).alias("_x")),
+        f"{work}/points",
+    )
     plan = [(str(c), sizes.get(str(c), 0), n) for c, n in need.items() if sizes.get(str(c), 0) > 0]
     if not plan:
         return base
@@ -265,26 +279,21 @@ def smote(
         draws = ids if draws is None else draws.unionByName(ids)
     draws = draws.join(F.broadcast(off_df), on="_g").withColumn("_rid", F.col("_off") + F.col("_pick")).drop("_off")
     direction = fit_pca(complete, features, 1).components[0]
-    points = numbered.select("_g", "_rid", *features)
     seeds = draws.select("_g", "_rid").distinct()
-    nn = nearest_neighbours(points, seeds, features, k, "_g", direction, block_rows)
-    x = numbered.select("_rid", *[F.col(f).alias(f"_x_{i}") for i, f in enumerate(features)])
-    y = numbered.select(F.col("_rid").alias("_nid"), *[F.col(f).alias(f"_y_{i}") for i, f in enumerate(features)])
+    nn = nearest_neighbours(points, seeds, len(features), k, "_g", direction, block_rows)
+    x = points.select("_rid", F.col("_x").alias("_xv"))
+    y = points.select(F.col("_rid").alias("_nid"), F.col("_x").alias("_yv"))
     picked = draws.join(x, on="_rid").join(
         nn.select(F.col("_sid").alias("_rid"), "_nid", F.col("_nrank").alias("_nn")), on=["_rid", "_nn"], how="left"
     ).join(y, on="_nid", how="left")
+    new_vec = F.when(
+        F.col("_yv").isNull(), F.col("_xv")
+    ).otherwise(F.zip_with("_xv", "_yv", lambda a, b: a + F.col("_u") * (b - a)))
+    made = picked.select("_g", new_vec.alias("_v"))
     target_type = df.schema[target].dataType
-    synth = picked.select(
+    synth = made.select(
         *[F.lit(None).cast(df.schema[c].dataType).alias(c) for c in keep],
-        *[
-            (F.col(f"_x_{i}") + F.col("_u") * F.coalesce(F.col(f"_y_{i}") - F.col(f"_x_{i}"), F.lit(0.0))).alias(f)
-            for i, f in enumerate(features)
-        ],
+        *[F.col("_v")[i].alias(f) for i, f in enumerate(features)],
         F.col("_g").cast(target_type).alias(target),
     )
     return base.unionByName(synth)
-
-
-def smote_schema(df: DataFrame, target: str, features: list[str], keep: list[str]) -> T.StructType:
-    fields = [df.schema[c] for c in keep] + [T.StructField(f, T.DoubleType()) for f in features] + [df.schema[target]]
-    return T.StructType(fields)

@@ -184,3 +184,45 @@ def fit_pca(df: DataFrame, features: list[str], n_components: float | int = 0.95
         k = int(n_components)
     k = max(1, min(k, len(features)))
     return PCAModel(list(features), mean.tolist(), vecs[:k].tolist(), vals[:k].tolist(), ratio[:k].tolist())
+
+
+def pairwise_correlations(df: DataFrame, features: list[str]) -> np.ndarray:
+    """Pearson r of every feature pair over the rows where both are present.
+
+    One pass for the means (used as shifts against cancellation) and one
+    ``mapInPandas`` pass in which every partition returns its d x d masked sums
+    (pair counts, sums, sums of squares and cross products); the driver adds the
+    per-partition matrices. Constant pairs give NaN.
+    """
+    d = len(features)
+    cols = [as_double(df, f).alias(f"f{i}") for i, f in enumerate(features)]
+    data = df.select(*cols)
+    means = data.agg(*[F.avg(f"f{i}").alias(f"f{i}") for i in range(d)]).first()
+    shift = np.array([0.0 if means[f"f{i}"] is None else float(means[f"f{i}"]) for i in range(d)])
+
+    def partial(batches):
+        acc = {k: np.zeros((d, d)) for k in ("n", "sx", "sxx", "sxy")}
+        for pdf in batches:
+            x = pdf.to_numpy(dtype=float) - shift
+            m = (~np.isnan(x)).astype(float)
+            x0 = np.nan_to_num(x)
+            acc["n"] += m.T @ m
+            acc["sx"] += x0.T @ m
+            acc["sxx"] += (x0 * x0).T @ m
+            acc["sxy"] += x0.T @ x0
+        yield pd.DataFrame({k: [v.ravel().tolist()] for k, v in acc.items()})
+
+    schema = "n array<double>, sx array<double>, sxx array<double>, sxy array<double>"
+    tot = {k: np.zeros((d, d)) for k in ("n", "sx", "sxx", "sxy")}
+    for r in data.mapInPandas(partial, schema).collect():
+        for k in tot:
+            tot[k] += np.array(r[k]).reshape(d, d)
+    n, sx, sxx, sxy = tot["n"], tot["sx"], tot["sxx"], tot["sxy"]
+    sy, syy = sx.T, sxx.T
+    with np.errstate(invalid="ignore", divide="ignore"):
+        cov = sxy - sx * sy / n
+        vx = sxx - sx * sx / n
+        vy = syy - sy * sy / n
+        r = cov / np.sqrt(vx * vy)
+    r[(vx <= 0) | (vy <= 0) | (n < 2)] = np.nan
+    return r

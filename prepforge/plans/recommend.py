@@ -1,27 +1,32 @@
 """Deterministic strategy recommendations from profile statistics.
 
-Each recommender profiles the table on Spark and applies its rule table as column
-expressions over the (small) profile, returning ``(column, ..., strategy)`` rows a
-user can edit and feed back as a strategy map. The first matching rule wins.
-Thresholds are parameters with the defaults below.
+A :class:`TableProfile` is computed once per table on Spark (a handful of
+aggregations over the long form); it holds one row of statistics per column, so it
+is bounded by the schema width. Every rule table then runs over that profile: the
+first matching rule wins, and the result is a ``(column, ..., strategy)`` table a
+user can edit and feed back as a strategy map. Thresholds are module constants.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+import numpy as np
+from pyspark.sql import DataFrame
 
-from prepforge.functions.columns import NUMERICAL, as_double, columns_of_kind, is_id_like, kind_of, string_columns
+from prepforge.functions.columns import NUMERICAL, columns_of_kind, is_id_like, kind_of, string_columns
 from prepforge.operators.balance import class_counts, minority_majority
 from prepforge.operators.profile import distinct_counts, missing_profile, numeric_profile, target_candidates
+from prepforge.operators.reduce import pairwise_correlations
 
 MOSTLY_MISSING_PCT = 60.0
 FEW_MISSING_PCT = 0.1
 MANY_MISSING_PCT = 20.0
 SKEW_LIMIT = 1.0
+MANY_OUTLIERS_PCT = 20.0
+FEW_OUTLIERS_PCT = 2.0
 WIDE_VOCABULARY = 20
 ID_LIKE_SHARE = 0.5
 MIN_COLUMNS_FOR_REDUCTION = 15
+MIN_COLUMNS_FOR_STAGE = 10
 CORRELATION_LIMIT = 0.8
 IMBALANCE_LIMIT = 1.5
 LARGE_MINORITY = 100_000
@@ -29,124 +34,155 @@ SMALL_TABLE = 500
 TINY_MINORITY = 5
 
 
-def _id_like_expr(name_col: Column, key_cols, target) -> Column:
-    cond = (name_col == "id") | name_col.endswith("_id") | name_col.endswith("Id") | name_col.endswith("key")
-    if key_cols:
-        cond = cond | name_col.isin(list(key_cols))
-    return cond
+class TableProfile:
+    """The statistics every rule needs, measured once: rows, missing values per
+    column, numeric moments/quartiles/outliers, exact distinct counts of string
+    columns, and target candidates."""
 
+    def __init__(self, df: DataFrame):
+        self.df = df
+        self.columns = df.columns
+        self.kinds = {f.name: kind_of(f.dataType) for f in df.schema.fields}
+        miss = missing_profile(df, include_complete=True).collect()
+        self.rows = int(miss[0]["rows"]) if miss else df.count()
+        self.missing = {r["column"]: r for r in miss}
+        nums = columns_of_kind(df, NUMERICAL)
+        self.numeric = {r["column"]: r for r in numeric_profile(df, nums).collect()} if nums else {}
+        strs = string_columns(df)
+        self.strings = {r["column"]: r for r in distinct_counts(df, strs).collect()} if strs else {}
+        self._candidates = None
 
-def _is(name_col: Column, value) -> Column:
-    return name_col == F.lit(value) if value is not None else F.lit(False)
+    def position(self, name: str) -> int:
+        return self.columns.index(name) + 1
 
+    def candidates(self) -> list[tuple[int, str, str]]:
+        if self._candidates is None:
+            self._candidates = sorted((r["position"], r["column"], r["kind"]) for r in target_candidates(self.df).collect())
+        return self._candidates
 
-def recommend_imputation(df: DataFrame, target: str | None = None) -> DataFrame:
+    def has_missing(self) -> bool:
+        return any(r["missing_count"] > 0 for r in self.missing.values())
+
+    def has_outliers(self) -> bool:
+        return any((r["iqr_outliers"] or 0) > 0 for r in self.numeric.values())
+
+
+def _profile(df: DataFrame, profile: TableProfile | None) -> TableProfile:
+    return profile if profile is not None else TableProfile(df)
+
+
+def imputation_rule(column: str, kind: str, pct: float, skew, outliers, target) -> tuple[str, str]:
+    if column == target:
+        return "drop_rows", "target"
+    if pct > MOSTLY_MISSING_PCT:
+        return "drop_column", "mostly_missing"
+    if pct < FEW_MISSING_PCT:
+        return "drop_rows", "few_missing"
+    if kind == NUMERICAL and ((skew is not None and abs(skew) > SKEW_LIMIT) or (outliers or 0) > 0):
+        return "median", "skewed"
+    if kind == NUMERICAL:
+        return "mean", "numeric"
+    if pct > MANY_MISSING_PCT:
+        return "constant", "many_missing"
+    return "mode", "categorical"
+
+
+def recommend_imputation(df: DataFrame, target: str | None = None, profile: TableProfile | None = None) -> DataFrame:
     """``(column, position, missing_pct, strategy, reason)`` for each column with missing values."""
-    miss = missing_profile(df)
-    kinds = df.sparkSession.createDataFrame(
-        [(f.name, kind_of(f.dataType)) for f in df.schema.fields], "column string, kind string"
-    )
-    nums = columns_of_kind(df, NUMERICAL)
-    prof = miss.join(F.broadcast(kinds), "column")
-    if nums:
-        stats = numeric_profile(df, nums).select("column", "skew", "iqr_outliers")
-        prof = prof.join(stats, "column", "left")
-    else:
-        prof = prof.withColumn("skew", F.lit(None).cast("double")).withColumn("iqr_outliers", F.lit(None).cast("long"))
-    c, pct = F.col("column"), F.col("missing_pct")
-    numeric = F.col("kind") == NUMERICAL
-    rule = (
-        F.when(_is(c, target), F.array(F.lit("drop_rows"), F.lit("target")))
-        .when(pct > MOSTLY_MISSING_PCT, F.array(F.lit("drop_column"), F.lit("mostly_missing")))
-        .when(pct < FEW_MISSING_PCT, F.array(F.lit("drop_rows"), F.lit("few_missing")))
-        .when(numeric & ((F.abs(F.col("skew")) > SKEW_LIMIT) | (F.col("iqr_outliers") > 0)), F.array(F.lit("median"), F.lit("skewed")))
-        .when(numeric, F.array(F.lit("mean"), F.lit("numeric")))
-        .when(pct > MANY_MISSING_PCT, F.array(F.lit("constant"), F.lit("many_missing")))
-        .otherwise(F.array(F.lit("mode"), F.lit("categorical")))
-    )
-    return prof.select("column", "position", "missing_pct", rule[0].alias("strategy"), rule[1].alias("reason"))
+    p = _profile(df, profile)
+    rows = []
+    for c in p.columns:
+        m = p.missing[c]
+        if m["missing_count"] == 0:
+            continue
+        pct = float(m["missing_pct"])
+        num = p.numeric.get(c)
+        strategy, reason = imputation_rule(c, p.kinds[c], pct, num["skew"] if num else None, num["iqr_outliers"] if num else None, target)
+        rows.append((c, p.position(c), pct, strategy, reason))
+    return df.sparkSession.createDataFrame(rows, "column string, position int, missing_pct double, strategy string, reason string")
+
+
+def outlier_rule(column: str, pct: float, iqr: float, skew, target, key_cols) -> str:
+    if is_id_like(column, key_cols) or column == target or iqr == 0:
+        return "keep"
+    if pct > MANY_OUTLIERS_PCT:
+        return "winsorize"
+    if skew is not None and skew > SKEW_LIMIT:
+        return "log_transform"
+    if pct < FEW_OUTLIERS_PCT:
+        return "drop_rows"
+    return "winsorize"
 
 
-def recommend_outliers(df: DataFrame, target: str | None = None, key_cols=()) -> DataFrame:
+def recommend_outliers(df: DataFrame, target: str | None = None, key_cols=(), profile: TableProfile | None = None) -> DataFrame:
     """``(column, position, outliers, outlier_pct, strategy)`` for numeric columns with IQR outliers."""
-    nums = columns_of_kind(df, NUMERICAL)
-    if not nums:
-        return df.sparkSession.createDataFrame([], "column string, position int, outliers long, outlier_pct double, strategy string")
-    prof = numeric_profile(df, nums).where(F.col("iqr_outliers") > 0)
-    c = F.col("column")
-    pct = 100.0 * F.col("iqr_outliers") / F.col("n")
-    strategy = (
-        F.when(_id_like_expr(c, key_cols, target) | _is(c, target) | (F.col("q3") - F.col("q1") == 0), "keep")
-        .when(pct > 20, "winsorize")
-        .when(F.col("skew") > SKEW_LIMIT, "log_transform")
-        .when(pct < 2, "drop_rows")
-        .otherwise("winsorize")
-    )
-    return prof.select("column", "position", F.col("iqr_outliers").alias("outliers"), pct.alias("outlier_pct"), strategy.alias("strategy"))
+    p = _profile(df, profile)
+    rows = []
+    for c in p.columns:
+        r = p.numeric.get(c)
+        if r is None or not r["iqr_outliers"]:
+            continue
+        pct = 100.0 * r["iqr_outliers"] / r["n"]
+        rows.append((c, p.position(c), int(r["iqr_outliers"]), pct, outlier_rule(c, pct, r["q3"] - r["q1"], r["skew"], target, key_cols)))
+    return df.sparkSession.createDataFrame(rows, "column string, position int, outliers long, outlier_pct double, strategy string")
 
 
-def recommend_encoding(df: DataFrame, target: str | None = None, key_cols=()) -> DataFrame:
+def encoding_rule(column: str, distinct: int, present: int, target, key_cols) -> str:
+    if column in key_cols:
+        return "keep"
+    if column == target or distinct <= 2:
+        return "label"
+    if distinct > WIDE_VOCABULARY and present and distinct / present > ID_LIKE_SHARE:
+        return "drop"
+    if distinct > WIDE_VOCABULARY:
+        return "frequency"
+    return "onehot"
+
+
+def recommend_encoding(df: DataFrame, target: str | None = None, key_cols=(), profile: TableProfile | None = None) -> DataFrame:
     """``(column, position, distinct_count, strategy)`` for each string column."""
-    names = string_columns(df)
-    if not names:
-        return df.sparkSession.createDataFrame([], "column string, position int, distinct_count long, strategy string")
-    rows = df.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    prof = distinct_counts(df, names).withColumn("_v", F.lit(rows) - F.col("missing_count"))
-    c, d = F.col("column"), F.col("distinct_count")
-    keys = list(key_cols)
-    strategy = (
-        F.when(c.isin(keys) if keys else F.lit(False), "keep")
-        .when(_is(c, target) | (d <= 2), "label")
-        .when((d > WIDE_VOCABULARY) & (d / F.col("_v") > ID_LIKE_SHARE), "drop")
-        .when(d > WIDE_VOCABULARY, "frequency")
-        .otherwise("onehot")
-    )
-    return prof.select("column", "position", "distinct_count", strategy.alias("strategy"))
+    p = _profile(df, profile)
+    rows = []
+    for c in p.columns:
+        r = p.strings.get(c)
+        if r is None:
+            continue
+        d = int(r["distinct_count"])
+        present = p.rows - int(r["missing_count"])
+        rows.append((c, p.position(c), d, encoding_rule(c, d, present, target, key_cols)))
+    return df.sparkSession.createDataFrame(rows, "column string, position int, distinct_count long, strategy string")
 
 
-def recommend_scaling(df: DataFrame, objective: str = "", target: str | None = None, key_cols=()) -> DataFrame:
-    """``(column, position, strategy)`` for each numeric column."""
-    nums = columns_of_kind(df, NUMERICAL)
-    if not nums:
-        return df.sparkSession.createDataFrame([], "column string, position int, strategy string")
-    prof = numeric_profile(df, nums)
-    c = F.col("column")
+def scaling_rule(column: str, stats, objective: str, target, key_cols) -> str:
+    only_01 = stats["n"] > 0 and stats["non_binary"] == 0
+    if is_id_like(column, key_cols) or column == target or only_01:
+        return "keep"
+    if (stats["iqr_outliers"] or 0) > 0:
+        return "robust_scaler"
+    if stats["skew"] is not None and stats["skew"] > SKEW_LIMIT:
+        return "log_transform"
     classification = "classification" in (objective or "").lower()
-    only_01 = (F.col("n") > 0) & (F.col("non_binary") == 0)
-    strategy = (
-        F.when(_id_like_expr(c, key_cols, target) | _is(c, target) | only_01, "keep")
-        .when(F.col("iqr_outliers") > 0, "robust_scaler")
-        .when(F.col("skew") > SKEW_LIMIT, "log_transform")
-        .when(F.lit(not classification) & (F.col("min") >= 0) & (F.col("kurtosis") < -1), "minmax_scaler")
-        .otherwise("standard_scaler")
-    )
-    return prof.select("column", "position", strategy.alias("strategy"))
+    if not classification and stats["min"] is not None and stats["min"] >= 0 and stats["kurtosis"] is not None and stats["kurtosis"] < -1:
+        return "minmax_scaler"
+    return "standard_scaler"
+
+
+def recommend_scaling(df: DataFrame, objective: str = "", target: str | None = None, key_cols=(), profile: TableProfile | None = None) -> DataFrame:
+    """``(column, position, strategy)`` for each numeric column."""
+    p = _profile(df, profile)
+    rows = [(c, p.position(c), scaling_rule(c, p.numeric[c], objective, target, key_cols)) for c in p.columns if c in p.numeric]
+    return df.sparkSession.createDataFrame(rows, "column string, position int, strategy string")
 
 
 def correlated_features(df: DataFrame, features: list[str], limit: float = CORRELATION_LIMIT) -> int:
     """Number of features having another feature with |Pearson r| > ``limit``, r over
-    the rows where both are present. One aggregation of pairwise covariances and
-    variances (no division inside Spark, so constant columns cannot fail)."""
+    the rows where both are present (pairwise masked Gram sums, two passes)."""
     if len(features) < 2:
         return 0
-    aggs = []
-    pairs = []
-    for i in range(len(features)):
-        for j in range(i + 1, len(features)):
-            x, y = as_double(df, features[i]), as_double(df, features[j])
-            both = x.isNotNull() & y.isNotNull()
-            xb, yb = F.when(both, x), F.when(both, y)
-            aggs += [F.covar_samp(xb, yb).alias(f"c{i}_{j}"), F.var_samp(xb).alias(f"x{i}_{j}"), F.var_samp(yb).alias(f"y{i}_{j}")]
-            pairs.append((i, j))
-    row = df.agg(*aggs).first()
-    hit = set()
-    for i, j in pairs:
-        cov, vx, vy = row[f"c{i}_{j}"], row[f"x{i}_{j}"], row[f"y{i}_{j}"]
-        if cov is None or not vx or not vy:
-            continue
-        if abs(cov / (vx * vy) ** 0.5) > limit:
-            hit.update((i, j))
-    return len(hit)
+    r = np.abs(pairwise_correlations(df, features))
+    np.fill_diagonal(r, np.nan)
+    with np.errstate(invalid="ignore"):
+        return int(np.sum(np.nanmax(np.where(np.isnan(r), -1.0, r), axis=1) > limit))
 
 
 def recommend_reduction(df: DataFrame, target: str | None = None, key_cols=()) -> DataFrame:
@@ -165,80 +201,73 @@ def recommend_reduction(df: DataFrame, target: str | None = None, key_cols=()) -
     )
 
 
+def sampling_rule(rows: int, minority, ratio, objective: str, unusable: bool) -> str:
+    if "regression" in (objective or "").lower() or ratio is None or ratio <= IMBALANCE_LIMIT:
+        return "none"
+    if minority >= LARGE_MINORITY:
+        return "undersample"
+    if rows < SMALL_TABLE and (minority <= TINY_MINORITY or unusable):
+        return "oversample"
+    return "smote"
+
+
 def recommend_sampling(df: DataFrame, target: str | None, objective: str = "", key_cols=()) -> DataFrame:
     """One row ``(rows, minority_count, majority_count, ratio, strategy)``."""
     rows = df.count()
     counts = class_counts(df, target) if target and target in df.columns else []
+    mn = mx = ratio = None
     if counts:
         (_, mn), (_, mx) = minority_majority(counts)
         ratio = round(mx / mn, 2)
-    else:
-        mn = mx = None
-        ratio = None
     others = [f for f in df.schema.fields if f.name != target and f.name not in key_cols]
     unusable = any(kind_of(f.dataType) != NUMERICAL for f in others)
-    if "regression" in (objective or "").lower() or ratio is None or ratio <= IMBALANCE_LIMIT:
-        strategy = "none"
-    elif mn >= LARGE_MINORITY:
-        strategy = "undersample"
-    elif rows < SMALL_TABLE and (mn <= TINY_MINORITY or unusable):
-        strategy = "oversample"
-    else:
-        strategy = "smote"
+    strategy = sampling_rule(rows, mn, ratio, objective, unusable)
     return df.sparkSession.createDataFrame(
         [(rows, mn, mx, ratio, strategy)], "rows long, minority_count long, majority_count long, ratio double, strategy string"
     )
 
 
-def infer_target(df: DataFrame, objective: str, given: str | None = None) -> tuple[str | None, str]:
+def infer_target(
+    df: DataFrame, objective: str, given: str | None = None, profile: TableProfile | None = None, exclude=()
+) -> tuple[str | None, str]:
     """Choose the target column and the rule that chose it: given, classification,
-    regression, candidate or last. A rule that finds no column passes to the next."""
+    regression, candidate or last. A rule that finds no column passes to the next.
+    Columns in ``exclude`` (identifiers) are never inferred as the target."""
     if given is not None and given in df.columns:
         return given, "given"
     text = (objective or "").lower()
-    cands = sorted(((r["position"], r["column"], r["kind"]) for r in target_candidates(df).collect()))
+    if profile is not None:
+        cands = profile.candidates()
+    else:
+        cands = sorted((r["position"], r["column"], r["kind"]) for r in target_candidates(df).collect())
+    cands = [c for c in cands if c[1] not in exclude]
     if "classification" in text:
         binary = [c for _, c, k in cands if k == "binary"]
         if binary:
             return binary[0], "classification"
     if "regression" in text:
-        nums = [f.name for f in df.schema.fields if kind_of(f.dataType) == NUMERICAL]
+        nums = [f.name for f in df.schema.fields if kind_of(f.dataType) == NUMERICAL and f.name not in exclude]
         if nums:
             return nums[-1], "regression"
     if cands:
         return cands[0][1], "candidate"
-    if df.columns:
-        return df.columns[-1], "last"
+    rest = [c for c in df.columns if c not in exclude]
+    if rest:
+        return rest[-1], "last"
     return None, "none"
 
 
-def table_flags(df: DataFrame) -> dict:
-    """Dataset-level facts the stage routing needs: anything missing, any IQR outlier."""
-    nums = columns_of_kind(df, NUMERICAL)
-    return {
-        "missing": missing_profile(df).limit(1).count() > 0,
-        "outliers": bool(nums) and numeric_profile(df, nums).where(F.col("iqr_outliers") > 0).limit(1).count() > 0,
-    }
-
-
-def stages_needed(df: DataFrame, objective: str, target: str | None, key_cols=(), flags: dict | None = None) -> list[tuple[str, int, bool]]:
+def stages_needed(df: DataFrame, objective: str, target: str | None, key_cols=(), profile: TableProfile | None = None) -> list[tuple[str, int, bool]]:
     """``[(stage, position, needed)]`` for the seven stages, in order."""
-    nums = columns_of_kind(df, NUMERICAL)
-    flags = flags or table_flags(df)
-    miss, outl = flags["missing"], flags["outliers"]
-    enc = bool(string_columns(df))
+    p = _profile(df, profile)
+    nums = [c for c in p.columns if p.kinds[c] == NUMERICAL]
     sca = any(c != target and c not in key_cols for c in nums)
-    red = len(df.columns) >= 10
     samp = False
     if "regression" not in (objective or "").lower() and target and target in df.columns:
         counts = class_counts(df, target)
         if counts:
             (_, mn), (_, mx) = minority_majority(counts)
             samp = round(mx / mn, 2) > IMBALANCE_LIMIT
-    flags = [True, miss, outl, enc, sca, red, samp]
+    flags = [True, p.has_missing(), p.has_outliers(), bool(p.strings), sca, len(p.columns) >= MIN_COLUMNS_FOR_STAGE, samp]
     names = ["profiling", "imputation", "outliers", "encoding", "scaling", "reduction", "sampling"]
     return [(n, i + 1, f) for i, (n, f) in enumerate(zip(names, flags))]
-
-
-def is_id_column(name: str, key_cols=()) -> bool:
-    return is_id_like(name, key_cols)

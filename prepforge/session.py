@@ -30,11 +30,12 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/prepforge/{name}/{uuid.uuid4().hex}"
 
 
-def local_session(app: str = "prepforge", cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
+def local_session(app: str = "prepforge", cores: int = 8, shuffle_partitions: int = 8, memory: str = "12g") -> SparkSession:
     """A local session with the settings the library expects (UTC, AQE on, UI off)."""
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
+        .config("spark.driver.memory", memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
