@@ -6,19 +6,17 @@ column (and every group, when ``keys`` holds grouping columns) at once.
 
 Exact quantiles have two plans:
 
-- ``buffer``: Spark's ``percentile`` aggregate. Its buffer is a map from each distinct
-  value to its count, merged per (group, column) in one task. Fast when the number of
-  distinct values per group is moderate.
-- ``sorted``: weighted order statistics over the distinct values. Values are first
-  counted per (group, column, value), which collapses hot values, then range
-  partitioned and given running counts; each requested rank is found by a join
-  against those running counts. Nothing per group has to fit in one task.
-
-``auto`` (the default) measures the distinct values per group with
-``approx_count_distinct`` and takes ``buffer`` below
-``spark.prepforge.quantile.bufferLimit`` distinct values (2,000,000 by default), else
-``sorted``. Both interpolate linearly between order statistics, like pandas and
-DuckDB's ``quantile_cont``.
+- ``sorted`` (the default): weighted order statistics over the distinct values.
+  Values are first counted per (group, column, value), which collapses hot values,
+  then range partitioned and given running counts; each requested rank is found by
+  a join against those running counts, and the two neighbouring order statistics
+  are interpolated with NumPy's linear formula, so results equal pandas' bit for bit.
+  Nothing per group has to fit in one task.
+- ``buffer``: Spark's ``percentile`` aggregate, whose buffer maps each distinct value
+  to its count, merged per (group, column) in one task. Fewer stages, but its
+  interpolation formula can differ from pandas in the last bit, which matters when
+  a fence is rounded at exactly half a unit. Chosen with
+  ``spark.prepforge.quantile.method=buffer``.
 """
 
 from __future__ import annotations
@@ -27,8 +25,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 METHOD_CONF = "spark.prepforge.quantile.method"
-LIMIT_CONF = "spark.prepforge.quantile.bufferLimit"
-DEFAULT_BUFFER_LIMIT = 2_000_000
 APPROX_ACCURACY = 10_000
 
 
@@ -84,10 +80,6 @@ def _method(spark) -> str:
     return spark.conf.get(METHOD_CONF, "auto")
 
 
-def _buffer_limit(spark) -> int:
-    return int(spark.conf.get(LIMIT_CONF, str(DEFAULT_BUFFER_LIMIT)))
-
-
 def quantile_names(probs) -> list[str]:
     return [f"q{i}" for i in range(len(probs))]
 
@@ -137,9 +129,11 @@ def _sorted_quantiles(long_df: DataFrame, keys, probs) -> DataFrame:
     lo_v = hits.select(*kc, "_qi", F.col("_k").alias("_lo"), F.col("value").alias("_lov"))
     hi_v = hits.select(*kc, "_qi", F.col("_k").alias("_hi"), F.col("value").alias("_hiv"))
     res = targets.join(lo_v, on=[*keys, "_qi", "_lo"]).join(hi_v, on=[*keys, "_qi", "_hi"])
-    q = F.when(F.col("_lo") == F.col("_hi"), F.col("_lov")).otherwise(
-        (F.col("_hi") - F.col("_pos")) * F.col("_lov") + (F.col("_pos") - F.col("_lo")) * F.col("_hiv")
-    )
+    # NumPy's linear interpolation (as pandas uses it), bit for bit
+    t = F.col("_pos") - F.col("_lo")
+    diff = F.col("_hiv") - F.col("_lov")
+    lerp = F.when(t >= 0.5, F.col("_hiv") - diff * (1 - t)).otherwise(F.col("_lov") + diff * t)
+    q = F.when(F.col("_lo") == F.col("_hi"), F.col("_lov")).otherwise(lerp)
     res = res.select(*kc, "_qi", q.alias("_q"))
     return res.groupBy(*kc).agg(
         *[F.max(F.when(F.col("_qi") == i, F.col("_q"))).alias(n) for i, n in enumerate(quantile_names(probs))]
@@ -155,8 +149,7 @@ def exact_quantiles(long_df: DataFrame, keys, probs, method: str | None = None)
     long_df = long_df.where(F.col("value").isNotNull())
     method = method or _method(spark)
     if method == "auto":
-        widest = long_df.groupBy(*_keys(keys)).agg(F.approx_count_distinct("value").alias("d")).agg(F.max("d")).first()[0]
-        method = "buffer" if (widest or 0) <= _buffer_limit(spark) else "sorted"
+        method = "sorted"
     if method == "buffer":
         return _buffer_quantiles(long_df, keys, probs)
     if method == "sorted":

@@ -231,10 +231,10 @@ def _air_quality_sql(train_filter: str = "TRUE", apply_filter: str | None = None
         "f2": "SELECT quantile_cont(co, 0.5) AS co_fill FROM train WHERE aqi_band IS NOT NULL",
         "imp_train": f"SELECT {cols.replace('city', 'coalesce(city, \'Unknown\') AS city').replace('pm25, pm10', 'coalesce(pm25, pm25_fill) AS pm25, coalesce(pm10, pm10_fill) AS pm10').replace(' co,', ' coalesce(co, co_fill) AS co,')} FROM train, f1, f2 WHERE aqi_band IS NOT NULL",
         "imp": f"SELECT {cols.replace('city', 'coalesce(city, \'Unknown\') AS city').replace('pm25, pm10', 'coalesce(pm25, pm25_fill) AS pm25, coalesce(pm10, pm10_fill) AS pm10').replace(' co,', ' coalesce(co, co_fill) AS co,')} FROM target, f1, f2 WHERE aqi_band IS NOT NULL",
-        "q": f"""SELECT round(quantile_cont(pm25, 0.25) - 1.5 * (quantile_cont(pm25, 0.75) - quantile_cont(pm25, 0.25)), 4) AS p_lo,
-                      round(quantile_cont(pm25, 0.75) + 1.5 * (quantile_cont(pm25, 0.75) - quantile_cont(pm25, 0.25)), 4) AS p_hi,
-                      round(quantile_cont(t, 0.25) - 1.5 * (quantile_cont(t, 0.75) - quantile_cont(t, 0.25)), 4) AS t_lo,
-                      round(quantile_cont(t, 0.75) + 1.5 * (quantile_cont(t, 0.75) - quantile_cont(t, 0.25)), 4) AS t_hi,
+        "q": f"""SELECT CAST(round(CAST(quantile_cont(pm25, 0.25) - 1.5 * (quantile_cont(pm25, 0.75) - quantile_cont(pm25, 0.25)) AS DECIMAL(38, 18)), 4) AS DOUBLE) AS p_lo,
+                      CAST(round(CAST(quantile_cont(pm25, 0.75) + 1.5 * (quantile_cont(pm25, 0.75) - quantile_cont(pm25, 0.25)) AS DECIMAL(38, 18)), 4) AS DOUBLE) AS p_hi,
+                      CAST(round(CAST(quantile_cont(t, 0.25) - 1.5 * (quantile_cont(t, 0.75) - quantile_cont(t, 0.25)) AS DECIMAL(38, 18)), 4) AS DOUBLE) AS t_lo,
+                      CAST(round(CAST(quantile_cont(t, 0.75) + 1.5 * (quantile_cont(t, 0.75) - quantile_cont(t, 0.25)) AS DECIMAL(38, 18)), 4) AS DOUBLE) AS t_hi,
                       CASE WHEN min(co) > 0 THEN 0.0 ELSE abs(min(co)) + 1 END AS co_shift
                FROM (SELECT *, {_nan('temperature')} AS t FROM imp_train)""",
         "out_train": """SELECT * REPLACE (CASE WHEN pm25 < p_lo THEN p_lo WHEN pm25 > p_hi THEN p_hi ELSE pm25 END AS pm25,
@@ -286,10 +286,10 @@ REMAINING_MISSING_SQL = _with(
 OUTLIER_MIXED_SQL = """
 WITH r AS (SELECT * REPLACE (CASE WHEN isnan(pm25) THEN NULL ELSE pm25 END AS pm25,
                              CASE WHEN isnan(co) THEN NULL ELSE co END AS co) FROM sensor_readings),
-q AS (SELECT round(quantile_cont(pm25, 0.25) - 1.5 * (quantile_cont(pm25, 0.75) - quantile_cont(pm25, 0.25)), 4) AS p_lo,
-             round(quantile_cont(pm25, 0.75) + 1.5 * (quantile_cont(pm25, 0.75) - quantile_cont(pm25, 0.25)), 4) AS p_hi,
-             round(quantile_cont(t, 0.25) - 1.5 * (quantile_cont(t, 0.75) - quantile_cont(t, 0.25)), 4) AS t_lo,
-             round(quantile_cont(t, 0.75) + 1.5 * (quantile_cont(t, 0.75) - quantile_cont(t, 0.25)), 4) AS t_hi,
+q AS (SELECT CAST(round(CAST(quantile_cont(pm25, 0.25) - 1.5 * (quantile_cont(pm25, 0.75) - quantile_cont(pm25, 0.25)) AS DECIMAL(38, 18)), 4) AS DOUBLE) AS p_lo,
+             CAST(round(CAST(quantile_cont(pm25, 0.75) + 1.5 * (quantile_cont(pm25, 0.75) - quantile_cont(pm25, 0.25)) AS DECIMAL(38, 18)), 4) AS DOUBLE) AS p_hi,
+             CAST(round(CAST(quantile_cont(t, 0.25) - 1.5 * (quantile_cont(t, 0.75) - quantile_cont(t, 0.25)) AS DECIMAL(38, 18)), 4) AS DOUBLE) AS t_lo,
+             CAST(round(CAST(quantile_cont(t, 0.75) + 1.5 * (quantile_cont(t, 0.75) - quantile_cont(t, 0.25)) AS DECIMAL(38, 18)), 4) AS DOUBLE) AS t_hi,
              CASE WHEN min(co) > 0 THEN 0.0 ELSE abs(min(co)) + 1 END AS co_shift
       FROM (SELECT *, CASE WHEN isnan(temperature) THEN NULL ELSE temperature END AS t FROM r))
 SELECT r.* REPLACE (CASE WHEN pm25 < p_lo THEN p_lo WHEN pm25 > p_hi THEN p_hi ELSE pm25 END AS pm25,
@@ -321,10 +321,10 @@ f AS (SELECT quantile_cont(age, 0.5) AS age_fill,
       FROM p0),
 imp AS (SELECT passenger_id, survived, pclass, name, sex, coalesce(age, age_fill) AS age, sibsp, parch, ticket, fare,
                coalesce(embarked, emb_fill) AS embarked FROM p0, f),
-q AS (SELECT round(quantile_cont(fare, 0.25) - 1.5 * (quantile_cont(fare, 0.75) - quantile_cont(fare, 0.25)), 4) AS f_lo,
-             round(quantile_cont(fare, 0.75) + 1.5 * (quantile_cont(fare, 0.75) - quantile_cont(fare, 0.25)), 4) AS f_hi,
-             round(quantile_cont(sibsp, 0.25) - 1.5 * (quantile_cont(sibsp, 0.75) - quantile_cont(sibsp, 0.25)), 4) AS s_lo,
-             round(quantile_cont(sibsp, 0.75) + 1.5 * (quantile_cont(sibsp, 0.75) - quantile_cont(sibsp, 0.25)), 4) AS s_hi
+q AS (SELECT CAST(round(CAST(quantile_cont(fare, 0.25) - 1.5 * (quantile_cont(fare, 0.75) - quantile_cont(fare, 0.25)) AS DECIMAL(38, 18)), 4) AS DOUBLE) AS f_lo,
+             CAST(round(CAST(quantile_cont(fare, 0.75) + 1.5 * (quantile_cont(fare, 0.75) - quantile_cont(fare, 0.25)) AS DECIMAL(38, 18)), 4) AS DOUBLE) AS f_hi,
+             CAST(round(CAST(quantile_cont(sibsp, 0.25) - 1.5 * (quantile_cont(sibsp, 0.75) - quantile_cont(sibsp, 0.25)) AS DECIMAL(38, 18)), 4) AS DOUBLE) AS s_lo,
+             CAST(round(CAST(quantile_cont(sibsp, 0.75) + 1.5 * (quantile_cont(sibsp, 0.75) - quantile_cont(sibsp, 0.25)) AS DECIMAL(38, 18)), 4) AS DOUBLE) AS s_hi
       FROM imp),
 outl AS (SELECT imp.* REPLACE (CASE WHEN fare < f_lo THEN f_lo WHEN fare > f_hi THEN f_hi ELSE fare END AS fare,
                                CAST(CASE WHEN sibsp < s_lo THEN s_lo WHEN sibsp > s_hi THEN s_hi ELSE sibsp END AS DOUBLE) AS sibsp)

@@ -191,7 +191,7 @@ def outlier_winsorize(spark: SparkSession, tables_dir: str) -> DataFrame:
 OUTLIER_WINSORIZE_SQL = """
 WITH p AS (SELECT passenger_id, CASE WHEN isnan(fare) THEN NULL ELSE fare END AS fare FROM passengers),
 q AS (SELECT quantile_cont(fare, 0.25) AS q1, quantile_cont(fare, 0.75) AS q3 FROM p),
-f AS (SELECT round(q1 - 1.5 * (q3 - q1), 4) AS lo, round(q3 + 1.5 * (q3 - q1), 4) AS hi FROM q)
+f AS (SELECT CAST(round(CAST(q1 - 1.5 * (q3 - q1) AS DECIMAL(38, 18)), 4) AS DOUBLE) AS lo, CAST(round(CAST(q3 + 1.5 * (q3 - q1) AS DECIMAL(38, 18)), 4) AS DOUBLE) AS hi FROM q)
 SELECT passenger_id, CASE WHEN fare < lo THEN lo WHEN fare > hi THEN hi ELSE fare END AS fare FROM p, f
 """
 
@@ -212,6 +212,6 @@ def outlier_drop_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 OUTLIER_DROP_ROWS_SQL = """
 WITH p AS (SELECT application_id, CASE WHEN isnan(annual_income) THEN NULL ELSE annual_income END AS x FROM loan_applications),
 q AS (SELECT quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.75) AS q3 FROM p),
-f AS (SELECT round(q1 - 1.5 * (q3 - q1), 4) AS lo, round(q3 + 1.5 * (q3 - q1), 4) AS hi FROM q)
+f AS (SELECT CAST(round(CAST(q1 - 1.5 * (q3 - q1) AS DECIMAL(38, 18)), 4) AS DOUBLE) AS lo, CAST(round(CAST(q3 + 1.5 * (q3 - q1) AS DECIMAL(38, 18)), 4) AS DOUBLE) AS hi FROM q)
 SELECT application_id, x AS annual_income FROM p, f WHERE x BETWEEN lo AND hi
 """
