@@ -185,18 +185,25 @@ def nearest_neighbours(points: DataFrame, seeds: DataFrame, d: int, k: int, grou
     seeds_r = seeds_pos.join(radius, on="_sid", how="left").withColumn(
         "_r", F.when(F.col("_c") >= k, F.col("_r")).otherwise(F.lit(float("inf")))
     )
-    seeds_r = seeds_r.persist()
-    bounds = blocked.groupBy(group, "_block").agg(F.min("_p").alias("_lo"), F.max("_p").alias("_hi")).persist()
+    work = run_dir(points.sparkSession, "neighbours")
+    seeds_r = write_and_read(seeds_r, f"{work}/seeds")
+    bounds = write_and_read(blocked.groupBy(group, "_block").agg(F.min("_p").alias("_lo"), F.max("_p").alias("_hi")), f"{work}/bounds")
     # round 2: walk outwards block by block while the next block's projection range
     # still meets [p - r, p + r]; ranges are ordered, so the first miss ends the walk
     near = bounds.withColumnRenamed("_block", "_other")
     visit_parts = []
     for step in (1, -1):
         cur = seeds_r.select(group, "_sid", "_x", "_p", "_r", (F.col("_block") + step).alias("_other"))
+        hop = 0
         while True:
-            hit = cur.join(near, on=[group, "_other"]).where(
-                (F.col("_lo") <= F.col("_p") + F.col("_r")) & (F.col("_hi") >= F.col("_p") - F.col("_r"))
-            ).select(group, "_sid", "_x", "_p", "_r", "_other").persist()
+            hop += 1
+            # each frontier is written out, so the walk's plans stay one join deep
+            hit = write_and_read(
+                cur.join(near, on=[group, "_other"]).where(
+                    (F.col("_lo") <= F.col("_p") + F.col("_r")) & (F.col("_hi") >= F.col("_p") - F.col("_r"))
+                ).select(group, "_sid", "_x", "_p", "_r", "_other"),
+                f"{work}/walk_{step}_{hop}",
+            )
             if hit.isEmpty():
                 break
             visit_parts.append(hit)
