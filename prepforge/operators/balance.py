@@ -174,7 +174,7 @@ def nearest_neighbours(points: DataFrame, seeds: DataFrame, d: int, k: int, grou
     ranked = rank_sorted(pts, "_p", group_cols=[group])
     blocked = ranked.withColumn("_block", F.floor(F.col("_rank") / block_rows)).drop("_rank")
     seed_ids = seeds.select(group, "_rid").distinct().withColumn("_is_seed", F.lit(True))
-    # round 1: each seed against its own block
+    # first pass: each seed against its own block
     own = blocked.join(seed_ids, on=[group, "_rid"], how="left").select(
         group, "_block", "_rid", "_x", "_p", F.lit(True).alias("_is_point"), F.coalesce("_is_seed", F.lit(False)).alias("_is_seed")
     )
@@ -188,7 +188,7 @@ def nearest_neighbours(points: DataFrame, seeds: DataFrame, d: int, k: int, grou
     work = run_dir(points.sparkSession, "neighbours")
     seeds_r = write_and_read(seeds_r, f"{work}/seeds")
     bounds = write_and_read(blocked.groupBy(group, "_block").agg(F.min("_p").alias("_lo"), F.max("_p").alias("_hi")), f"{work}/bounds")
-    # round 2: walk outwards block by block while the next block's projection range
+    # second pass: walk outwards block by block while the next block's projection range
     # still meets [p - r, p + r]; ranges are ordered, so the first miss ends the walk
     near = bounds.withColumnRenamed("_block", "_other")
     visit_parts = []
