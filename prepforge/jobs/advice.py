@@ -4,7 +4,6 @@ the submitted preparation requests (the ``prep_jobs`` table)."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from prepforge.plans import recommend
 from prepforge.sources.tables import read_table

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from prepforge.functions.columns import CATEGORICAL, NUMERICAL, columns_of_kind
 from prepforge.operators import quality
 from prepforge.operators.impute import fit_imputation
-from prepforge.operators.outliers import fit_outliers
 from prepforge.operators.profile import missing_profile, numeric_histogram
 from prepforge.operators.scale import fit_scaling
 from prepforge.plans.prepare import PrepRun, missing_cells, run_stages, total_iqr_outliers, write_and_read

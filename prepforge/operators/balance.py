@@ -19,7 +19,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from prepforge.functions.columns import as_double, col
 from prepforge.functions.ranking import draw_with_replacement, number_by_hash, rank_sorted
