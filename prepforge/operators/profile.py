@@ -82,27 +82,31 @@ def duplicate_count(df: DataFrame) -> DataFrame:
 
 
 def dataset_summary(df: DataFrame) -> DataFrame:
-    """One row: shape, column counts by kind, missing cells and columns, duplicate rows."""
+    """One row: shape, column counts by kind, missing cells and columns, duplicate rows.
+
+    Two aggregations (missing counts, duplicate groups); their single-row results and
+    the schema counts are put together on the driver.
+    """
     kinds = [kind_of(f.dataType) for f in df.schema.fields]
     miss = missing_profile(df, include_complete=True).agg(
-        F.sum("missing_count").alias("missing_cells"),
-        F.count_if(F.col("missing_count") > 0).cast("int").alias("missing_columns"),
+        F.coalesce(F.sum("missing_count"), F.lit(0)).alias("missing_cells"),
+        F.count_if(F.col("missing_count") > 0).alias("missing_columns"),
+    ).first()
+    dup = duplicate_count(df).first()
+    row = (
+        int(dup["rows"]),
+        len(df.columns),
+        kinds.count(NUMERICAL),
+        kinds.count(CATEGORICAL),
+        kinds.count(OTHER),
+        int(miss["missing_cells"]),
+        int(miss["missing_columns"]),
+        int(dup["duplicate_rows"]),
     )
-    dup = duplicate_count(df)
-    shape = df.sparkSession.createDataFrame(
-        [(len(df.columns), kinds.count(NUMERICAL), kinds.count(CATEGORICAL), kinds.count(OTHER))],
-        "columns int, numeric_columns int, categorical_columns int, other_columns int",
-    )
-    out = dup.crossJoin(shape).crossJoin(miss)
-    return out.select(
-        "rows",
-        "columns",
-        "numeric_columns",
-        "categorical_columns",
-        "other_columns",
-        F.coalesce(F.col("missing_cells"), F.lit(0)).cast("bigint").alias("missing_cells"),
-        "missing_columns",
-        "duplicate_rows",
+    return df.sparkSession.createDataFrame(
+        [row],
+        "rows bigint, columns int, numeric_columns int, categorical_columns int, other_columns int, "
+        "missing_cells bigint, missing_columns int, duplicate_rows bigint",
     )
 
 

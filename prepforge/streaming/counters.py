@@ -8,7 +8,7 @@ restart writes the same snapshot again instead of counting twice).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -39,13 +39,14 @@ def class_counts(stream: DataFrame, target: str) -> DataFrame:
 
 
 def balance_snapshot(counts: DataFrame) -> DataFrame:
-    """``(class, count, percent, ratio, imbalanced)`` from the running class counts."""
-    total = counts.agg(F.sum("count").alias("rows"))
-    classes = counts.where(F.col("class").isNotNull())
-    ext = classes.agg(F.max("count").alias("mx"), F.min("count").alias("mn"))
-    out = classes.crossJoin(total).crossJoin(ext)
+    """``(class, count, percent, ratio, imbalanced)`` from the running class counts
+    (one row per class, so the windows below run over a handful of rows)."""
+    everything = Window.partitionBy()
+    with_total = counts.withColumn("rows", F.sum("count").over(everything))
+    classes = with_total.where(F.col("class").isNotNull())
+    ext = classes.withColumn("mx", F.max("count").over(everything)).withColumn("mn", F.min("count").over(everything))
     ratio = F.round(F.col("mx") / F.col("mn"), 2)
-    return out.select(
+    return ext.select(
         "class",
         F.col("count").cast("bigint").alias("count"),
         F.round(100.0 * F.col("count") / F.col("rows"), 2).alias("percent"),

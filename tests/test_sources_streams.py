@@ -74,3 +74,11 @@ def test_stream_counts_survive_restart(spark, sf_small):
     final = {r["column"]: (r["missing_count"], r["rows"]) for r in streams.missing_profile_stream(spark, landing, schema, work).collect()}
     batch = {r["column"]: (r["missing_count"], r["rows"]) for r in profile.missing_profile(spark.read.parquet(src), include_complete=True).collect()}
     assert final == batch
+
+
+def test_stream_class_balance_equals_batch(spark, sf_small):
+    from prepforge.jobs import profiling
+
+    streamed = {r["class"]: (r["count"], r["percent"], r["ratio"], r["imbalanced"]) for r in streams.stream_class_balance(spark, sf_small).collect()}
+    batch = {r["class"]: (r["count"], r["percent"], r["ratio"], r["imbalanced"]) for r in profiling.class_balance(spark, sf_small).collect()}
+    assert streamed == batch
