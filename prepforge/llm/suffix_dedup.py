@@ -5,11 +5,12 @@ ranks at growing offsets (8, 16, 18) are sorted across the cluster, so that in t
 positions with equal ranks start equal strings of 50 bytes. Positions whose rank is
 unique drop out in each round.
 
-Two steps before the sort keep it small without changing its result. Texts are cut into
+Steps before the sort keep it small without changing its result. Texts are cut into
 pieces at content-defined places; a piece that stands with the same 49 bytes behind it in
 an earlier document is repeated whole, and only its first copy is ranked. Of the rest,
-a position can only repeat if the smallest 16-byte hash within its 50 bytes also occurs
-in another document's pieces; all others are unique already.
+a position can only repeat if the smallest 32-byte hash within its 50 bytes, its mark,
+also occurs in another document; all others are unique already. Runs of positions with
+the same mark are compared as finer pieces before their positions are ranked one by one.
 """
 
 from __future__ import annotations
@@ -26,14 +27,16 @@ from pyspark.sql import functions as F
 from prepforge.llm.tables import stored
 
 LENGTH = 50
-GRAM = 16
+GRAM = 32
+#: Bytes that a position's first rank looks at.
+FIRST = 16
 PIECE_BITS = 7
 SEGMENT = 1 << 21
-_ODD = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93], np.uint64)
+_ODD = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 
 
 def _gram_hashes(data: np.ndarray) -> np.ndarray:
-    """A hash of the 16 bytes from each position on, each built from two of half the width."""
+    """A hash of the 32 bytes from each position on, each built from two of half the width."""
     values, width = data.astype(np.uint64) + np.uint64(1), 1
     for odd in _ODD:
         values = values[:-width] * odd + (values[width:] ^ values[width:] >> np.uint64(29))
@@ -52,7 +55,7 @@ def _least_within(values: np.ndarray, span: int) -> np.ndarray:
 
 
 def _segments(data: bytes) -> Iterator[tuple[int, np.ndarray, np.ndarray, list[int]]]:
-    """Stretches of a text: offset, bytes, 16-byte hashes, and where its pieces start and end.
+    """Stretches of a text: offset, bytes, 32-byte hashes, and where its pieces start and end.
 
     Only positions that start a string of 50 bytes belong to a piece.
     """
@@ -86,7 +89,7 @@ def _fresh(data: bytes, known: set[int]) -> Iterator[tuple[int, int, np.ndarray]
 
 
 def _marks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The different smallest hashes in the fresh pieces of each text."""
+    """The different marks in the fresh pieces of each text, as rows for ``_ranked``."""
     for batch in batches:
         ids, marks = [], []
         for key, text, known in zip(batch["id"], batch["text"], batch["known"]):
@@ -95,31 +98,39 @@ def _marks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 marks.append(np.unique(np.concatenate(found)))
                 ids.append(np.full(len(marks[-1]), key))
         if ids:
-            yield pd.DataFrame({"mark": np.concatenate(marks), "id": np.concatenate(ids)})
+            found = np.concatenate(marks)
+            yield pd.DataFrame({"id": np.concatenate(ids), "run": 0, "at": found, "a": found, "b": 0})
 
 
 def _as_set(numbers) -> set[int]:
     return set() if numbers is None else set(numbers)
 
 
-def _positions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Positions that may start a repeated string, and those within it, with their first 16 bytes as two numbers."""
+def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Runs of positions in fresh pieces whose mark is shared, with the bytes that their strings cover."""
     for batch in batches:
+        rows = []
         for key, text, known, marks in zip(batch["id"], batch["text"], batch["known"], batch["marks"]):
-            data = (text or "").encode()
-            wanted, marks = np.zeros(len(data) + LENGTH, bool), np.sort(np.asarray(marks, np.int64))
+            data, marks = (text or "").encode(), set(marks)
             for start, size, least in _fresh(data, _as_set(known)):
-                place = np.minimum(np.searchsorted(marks, least), len(marks) - 1)
-                wanted[start : start + size] = marks[place] == least
-            starts = np.flatnonzero(wanted)
-            for more in (16, 18, 34):
-                wanted[starts + more] = True
-            at = np.flatnonzero(wanted)
-            raw = np.frombuffer(data, np.uint8)
-            for low in range(0, len(at), SEGMENT):
-                some = at[low : low + SEGMENT]
-                eight = lambda shift: raw[some[:, None] + np.arange(shift, shift + 8)].copy().view(">i8").ravel().astype(np.int64)
-                yield pd.DataFrame({"id": key, "at": some, "a": eight(0), "b": eight(8)})
+                cuts = [0, *(np.flatnonzero(np.diff(least)) + 1).tolist(), size]
+                for a, b, mark in zip(cuts, cuts[1:], least[cuts[:-1]].tolist()):
+                    if mark in marks:
+                        rows.append((key, start + a, b - a, mark, data[start + a : start + b + LENGTH - 1]))
+        yield pd.DataFrame(rows, columns=["id", "start", "size", "mark", "bytes"])
+
+
+def _positions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Positions of each run, with the first 16 bytes from there on as two numbers."""
+    for batch in batches:
+        sizes = batch["size"].to_numpy() + LENGTH - FIRST
+        row = np.repeat(np.arange(len(batch)), sizes)
+        within = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        raw = np.frombuffer(b"".join(batch["bytes"]), np.uint8)
+        first = (within + (np.cumsum(sizes + FIRST - 1) - sizes - FIRST + 1)[row])[:, None]
+        eight = lambda shift: raw[first + np.arange(shift, shift + 8)].copy().view(">i8").ravel().astype(np.int64)
+        run = batch["start"].to_numpy()[row]
+        yield pd.DataFrame({"id": batch["id"].to_numpy()[row], "run": run, "at": run + within, "a": eight(0), "b": eight(8)})
 
 
 def _ranked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -135,10 +146,10 @@ def _ranked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ranks = rank + np.concatenate([[0], np.cumsum(~same)])
         before = np.concatenate([[repeats], same])
         keep = np.flatnonzero(before[:-1] | same)
-        yield pd.DataFrame({"id": rows["id"].to_numpy()[keep], "at": rows["at"].to_numpy()[keep], "rank": ranks[keep]})
+        yield rows.iloc[keep][["id", "run", "at"]].assign(rank=ranks[keep])
         rank, last, repeats = int(ranks[-1]), rows.iloc[-1:], bool(before[-1])
     if repeats:
-        yield pd.DataFrame({"id": last["id"], "at": last["at"], "rank": rank})
+        yield last[["id", "run", "at"]].assign(rank=rank)
 
 
 def _later(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -158,9 +169,15 @@ def _later(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _pairs(ranks: DataFrame, offset: int) -> DataFrame:
-    """Each position's rank beside the rank ``offset`` bytes on."""
-    ahead = ranks.select("id", (F.col("at") - offset).alias("at"), F.col("rank").alias("b"))
-    return ranks.join(ahead, ["id", "at"]).select("id", "at", F.col("rank").alias("a"), "b")
+    """Each position's rank beside the rank ``offset`` bytes on in the same run."""
+    ahead = ranks.select("id", "run", (F.col("at") - offset).alias("at"), F.col("rank").alias("b"))
+    return ranks.join(ahead, ["id", "run", "at"]).select("id", "run", "at", F.col("rank").alias("a"), "b")
+
+
+def _repeated_whole(pieces: DataFrame, content: str) -> DataFrame:
+    """The pieces whose content also stands in a document with a smaller id."""
+    firsts = pieces.groupBy(content).agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    return pieces.join(firsts, content).where("id > first").select("id", "start", "size")
 
 
 def repeated_positions(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -170,22 +187,24 @@ def repeated_positions(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     positions (id, at); a string of 50 bytes starts at each position of both.
     """
     kind = docs.schema["id"].dataType.simpleString()
-    pieces = stored(docs.mapInPandas(_pieces, f"id {kind}, start int, size int, digest binary"), "suffix-pieces")
-    firsts = pieces.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    whole = stored(pieces.join(firsts, "digest").where("id > first").select("id", "start", "size"), "suffix-whole")
+    place, pair = f"id {kind}, run long, at long", f"id {kind}, run long, at long, a long, b long"
+    pieces = stored(docs.mapInPandas(_pieces, f"id {kind}, start long, size int, digest binary"), "suffix-pieces")
+    whole = stored(_repeated_whole(pieces, "digest"), "suffix-whole")
     known = whole.groupBy("id").agg(F.collect_list("start").alias("known"))
-    rest = docs.join(known, "id", "left").select("id", "text", "known")
-    marks = stored(rest.mapInPandas(_marks, f"mark long, id {kind}"), "suffix-marks")
-    shared = marks.groupBy("mark").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("mark")
-    wanted = stored(marks.join(shared, "mark").groupBy("id").agg(F.collect_list("mark").alias("marks")), "suffix-shared")
-    starts = docs.join(wanted, "id").join(known, "id", "left").select("id", "text", "known", "marks")
-    pairs = starts.mapInPandas(_positions, f"id {kind}, at int, a long, b long")
-    schema = f"id {kind}, at int, rank long"
+    marks = docs.join(known, "id", "left").select("id", "text", "known").mapInPandas(_marks, pair)
+    shared = marks.repartition("a").sortWithinPartitions("a").mapInPandas(_ranked, f"{place}, rank long")
+    wanted = stored(shared.groupBy("id").agg(F.collect_list("at").alias("marks")), "suffix-shared")
+    fresh = docs.join(wanted, "id").join(known, "id", "left").select("id", "text", "known", "marks")
+    runs = stored(fresh.mapInPandas(_runs, f"id {kind}, start long, size int, mark long, bytes binary"), "suffix-runs")
+    finer = stored(_repeated_whole(runs, "bytes"), "suffix-finer")
+    rest = runs.join(finer.select("id", "start"), ["id", "start"], "left_anti")
+    still = rest.groupBy("mark").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("mark")
+    pairs = stored(rest.join(still, "mark"), "suffix-rest").mapInPandas(_positions, pair)
     for offset in (16, 18):
-        ranks = stored(pairs.repartitionByRange("a", "b").sortWithinPartitions("a", "b").mapInPandas(_ranked, schema), "suffix-ranks")
-        pairs = _pairs(ranks, offset)
-    again = pairs.repartitionByRange("a", "b").sortWithinPartitions("a", "b", "id").mapInPandas(_later, f"id {kind}, at int")
-    return whole, stored(again, "suffix-repeats")
+        ranks = pairs.repartitionByRange("a", "b").sortWithinPartitions("a", "b").mapInPandas(_ranked, f"{place}, rank long")
+        pairs = _pairs(stored(ranks, "suffix-ranks"), offset)
+    again = pairs.repartitionByRange("a", "b").sortWithinPartitions("a", "b", "id").mapInPandas(_later, f"id {kind}, at long")
+    return whole.unionByName(finer), stored(again, "suffix-repeats")
 
 
 def _keep(text: str | None, starts, sizes, single) -> tuple[int, int, int, bytes]:
