@@ -17,6 +17,7 @@ import json
 from array import array
 from functools import lru_cache
 
+import ahocorasick
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame
@@ -25,8 +26,6 @@ from pyspark.sql import functions as F
 #: How byte-level tokenizers split a text before merging.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 CACHED_WORDS = 400_000
-#: Beside the 256 bytes, the key of a node's own arc in the tree of spellings.
-ARC = 256
 
 
 def _byte_characters() -> dict[str, int]:
@@ -47,12 +46,11 @@ class Automaton:
         self.labels = {i: spell(t) for t, i in model["vocab"].items() if t not in self.special}
         self.labels |= {i: t.encode() for t, i in self.special.items()}
         self.arcs = {label: i for i, label in self.labels.items() if i not in self.special.values()}
-        self.spelling: dict = {}
+        self.spelled = [self.labels.get(i, b"") for i in range(max(self.labels) + 1)]
+        self.labelled = ahocorasick.Automaton()
         for label, arc in self.arcs.items():
-            node = self.spelling
-            for byte in label:
-                node = node.setdefault(byte, {})
-            node[ARC] = arc
+            self.labelled.add_word(label.decode("latin-1"), (len(label), arc))
+        self.labelled.make_automaton()
         self.step, self.halves, self.lost = {}, {}, {}
         for step, merge in enumerate(model["merges"], 1):
             self._merge(step, *(merge.split(" ") if isinstance(merge, str) else merge), model["vocab"])
@@ -89,41 +87,25 @@ class Automaton:
             else:
                 until, arc = born_arc + 1, self.halves[arc][0]
 
-    def _arcs_at(self, word: bytes, at: int) -> list[tuple[int, int]]:
-        """Arcs whose label stands in ``word`` at ``at``, with their ends, shortest first."""
-        found, node = [], self.spelling
-        for end in range(at, len(word)):
-            node = node.get(word[end])
-            if node is None:
-                break
-            if ARC in node:
-                found.append((end + 1, node[ARC]))
-        return found
-
     def path(self, word: bytes) -> list[int]:
-        """The arcs that spell ``word``, longest arcs tried first.
+        """The arcs that spell ``word``.
 
-        Each prefix of a word has one path only, so a position that has led nowhere is
-        never entered again.
+        Each prefix of a word has one path, so the last arc of that path is its state,
+        and a longer prefix is reached from exactly one shorter one.
         """
-        size, at, last, known = len(word), 0, -1, self.open
-        taken, left, dead = [], [], set()
-        options = self._arcs_at(word, 0)
-        while at < size:
-            while options:
-                end, arc = options.pop()
-                key = last << 32 | arc
-                if end not in dead and (last < 0 or (known[key] if key in known else self.follows(last, arc))):
-                    taken.append(arc)
-                    left.append((at, options))
-                    at, last, options = end, arc, self._arcs_at(word, end)
-                    break
-            else:
-                dead.add(at)
-                taken.pop()
-                at, options = left.pop()
-                last = taken[-1] if taken else -1
-        return taken
+        state, start, known = [-1] * (len(word) + 1), [0] * (len(word) + 1), self.open
+        for last, (size, arc) in self.labelled.iter(word.decode("latin-1")):
+            end = last + 1
+            if state[end] < 0:
+                at = end - size
+                key = state[at] << 32 | arc
+                if not at or (known[key] if key in known else self.follows(state[at], arc)):
+                    state[end], start[end] = arc, at
+        taken, end = [], len(word)
+        while end:
+            taken.append(state[end])
+            end = start[end]
+        return taken[::-1]
 
     def encode(self, text: str) -> bytes:
         """Token ids of a text as little-endian unsigned 32-bit integers."""
@@ -143,7 +125,7 @@ class Automaton:
 
     def decode(self, ids: bytes) -> str:
         """The text whose bytes the arcs' labels spell."""
-        return b"".join(map(self.labels.__getitem__, memoryview(ids).cast("I"))).decode("utf-8", "replace")
+        return b"".join(map(self.spelled.__getitem__, memoryview(ids).cast("I"))).decode("utf-8", "replace")
 
 
 @lru_cache(2)
