@@ -120,11 +120,12 @@ def judge(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str =
     texts. For each language, the limits are the quantiles 1 - ``kept`` and ``kept`` of
     the trusted documents' perplexity: text above them is unlike the language, text
     below them repeats itself. A language without trusted documents, or null, takes the
-    limits of all. Empty and null texts are kept, and so is all if nothing is trusted.
+    limits of all. The trusted keys grow with the documents, so they are never
+    broadcast. Empty and null texts are kept, and so is all if nothing is trusted.
     """
     rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"), F.col(lang).alias("lang"))
     good = trusted.select(F.col(key).alias("id")).distinct()
-    model = train(rows.join(good, "id", "left_semi"))
+    model = train(rows.join(good.hint("merge"), "id", "left_semi"))
     scored = stored(with_perplexity(rows, model).select("id", "lang", "perplexity", (F.length(F.coalesce("text", F.lit(""))) == 0).alias("empty")), "quality-scores")
     sample = scored.join(good, "id", "left_semi").where("not empty")
     limits = lambda: F.percentile_approx("perplexity", F.array(F.lit(1 - kept), F.lit(kept)), F.lit(10000))
