@@ -19,9 +19,9 @@ from prepforge.llm.tables import stored
 #: Words that mark a text's topic, by how its lower-cased text matches; the first that fits counts.
 TOPICS = {
     "licence": r"all rights reserved|copyright|licen[cs]e",
-    "contact": r"[a-z0-9._]+@[a-z0-9.]+|https?://",
+    "contact": r"[a-z0-9._]@[a-z0-9.]|https?://",
     "code": r"[{};]\s*\n|password|token\s*[:=]",
-    "figures": r"\d{3,}",
+    "figures": r"\d{3}",
 }
 DIMENSIONS = ("source", "lang", "topic")
 POWER = 0.7
@@ -38,8 +38,7 @@ def topic_of(text: str) -> Column:
 
 def tokens_of(text: str) -> Column:
     """Number of words between blanks; null and empty texts have none."""
-    trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(" \t\n\x0b\x0c\r"))
-    return F.when(trimmed == "", 0).otherwise(F.size(F.split(trimmed, "[ \\t-\\r]+"))).cast("long")
+    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(r"[^ \t-\r]+")).cast("long")
 
 
 def _with_targets(cells: DataFrame, targets: Mapping[str, Mapping[str, float]], power: float) -> DataFrame:
@@ -90,11 +89,12 @@ def mix(
     weight and take the probability of their combination, or are left out if it has no words.
     """
     kept = [c for c in docs.columns if c not in ("n_tokens", "topic", "probability")]
-    rows = docs.select(*kept, tokens_of(text).alias("n_tokens"), topic_of(text).alias("topic"))
-    cells = rows.groupBy(F.col(source).alias("source"), F.col(lang).alias("lang"), "topic").agg(F.sum("n_tokens").alias("tokens"))
+    rows = docs.select(*kept, topic_of(text).alias("topic"))
+    cells = rows.groupBy(F.col(source).alias("source"), F.col(lang).alias("lang"), "topic").agg(F.sum(tokens_of(text)).alias("tokens"))
     fitted = rake(stored(cells, "mix-tokens"), targets, power).where("tokens > 0").withColumn("ratio", F.col("weight") / F.col("tokens"))
     most = fitted.agg(F.max("ratio")).first()[0] or 1.0
     chances = stored(fitted.select(F.struct(*DIMENSIONS).alias("_cell"), (F.col("ratio") / most).alias("probability")), "mix-chances")
     own = F.struct(F.col(source).alias("source"), F.col(lang).alias("lang"), F.col("topic"))
     draw = F.shiftrightunsigned(F.xxhash64(F.col(key), F.lit(seed)), 11) / float(1 << 53)
-    return rows.join(chances, own.eqNullSafe(F.col("_cell"))).where(draw < F.col("probability")).drop("_cell")
+    drawn = rows.join(chances, own.eqNullSafe(F.col("_cell"))).where(draw < F.col("probability")).drop("_cell")
+    return drawn.withColumn("n_tokens", tokens_of(text))
