@@ -17,15 +17,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from prepforge.functions.columns import col
+from prepforge.session import run_dir
 
 ROWS_PER_BUCKET = 1_000_000
 MAX_BUCKET_BITS = 24
 
 
 def row_hash(df: DataFrame, seed: int, names: list[str] | None = None) -> Column:
-    """A 64-bit hash of the row's values and ``seed``; equal rows hash equally."""
+    """A 64-bit hash of the row's values and ``seed``; equal rows hash equally.
+
+    The hash skips nulls, so each column also says whether it is null.
+    """
     names = names if names is not None else df.columns
-    return F.xxhash64(F.lit(int(seed)), *[col(n) for n in names])
+    return F.xxhash64(F.lit(int(seed)), *[x for n in names for x in (col(n), col(n).isNull())])
 
 
 def bucket_bits(rows: int) -> int:
@@ -123,18 +127,21 @@ def rank_sorted(df: DataFrame, order_col: str, group_cols: list[str] | tuple = (
     """0-based rank of each row in ``order_col`` order (per group), without a
     single-task window.
 
-    Rows are range partitioned on (group, order column); each partition's row count
-    per group gives its offset, and rows are numbered only inside their partition.
-    The offset table has one row per (partition, group).
+    Rows are range partitioned on (group, order column) and written with their
+    partition, as a second partitioning could draw other bounds. Each partition's row
+    count per group gives its offset, and rows are numbered only inside their
+    partition. The offset table has one row per (partition, group).
     """
     spark = df.sparkSession
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     gcols = [col(g) for g in group_cols]
-    ranged = df.repartitionByRange(parts, *gcols, col(order_col)).withColumn("_pid", F.spark_partition_id())
+    path = run_dir(spark, "ranges")
+    df.repartitionByRange(parts, *gcols, col(order_col)).withColumn("_pid", F.spark_partition_id()).write.parquet(path)
+    ranged = spark.read.parquet(path)
     sizes = ranged.groupBy("_pid", *gcols).agg(F.count(F.lit(1)).alias("_pn"))
     before = Window.partitionBy(*gcols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_off", F.coalesce(F.sum("_pn").over(before), F.lit(0))).drop("_pn")
     inner = Window.partitionBy("_pid", *gcols).orderBy(col(order_col))
-    joined = ranged.join(F.broadcast(offsets), on=["_pid", *group_cols])
+    joined = ranged.join(offsets, on=["_pid", *group_cols])
     out = joined.withColumn(rank_col, F.col("_off") + F.row_number().over(inner) - 1)
     return out.drop("_pid", "_off")

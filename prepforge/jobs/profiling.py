@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prepforge.functions import stats
-from prepforge.functions.columns import cardinality_class, numeric_columns, numeric_long
+from prepforge.functions.columns import as_double, cardinality_class, numeric_columns, numeric_long
 from prepforge.operators import profile
 from prepforge.session import run_dir
 from prepforge.sources.tables import read_table
@@ -479,12 +479,36 @@ def approx_category_cardinality(spark: SparkSession, tables_dir: str) -> DataFra
 def approx_outlier_fences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """IQR fences from approximate quartiles (rank error at most n/10000) and exact counts."""
     df = read_table(spark, tables_dir, "sensor_readings")
-    long_df = numeric_long(df, SENSOR_MEASURES)
+    long_df = numeric_long(df, SENSOR_MEASURES, keep_null=True)
     gk = ["column", "position"]
-    n = long_df.groupBy(*gk).agg(F.count(F.lit(1)).alias("n"))
+    n = long_df.groupBy(*gk).agg(F.count("value").alias("n"))
+    long_df = long_df.where("value is not null")
     qs = stats.approx_quantiles(long_df, gk, (0.25, 0.75)).select(*gk, F.col("q0").alias("q1"), F.col("q1").alias("q3"))
     lower, upper = stats.fences(F.col("q1"), F.col("q3"))
     qs = qs.withColumn("lower", lower).withColumn("upper", upper)
     counts = stats.count_outside(long_df, F.broadcast(qs), gk)
-    out = n.join(qs, gk).join(counts, gk)
-    return out.select("column", "n", "q1", "q3", "lower", "upper", "outliers")
+    out = n.join(qs, gk, "left").join(counts, gk, "left")
+    return out.select("column", "n", "q1", "q3", "lower", "upper", F.coalesce("outliers", F.lit(0)).cast("bigint").alias("outliers"))
+
+
+def profile_loans_by_grade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Numeric profile of every loan feature within each grade, against the grade's own fences."""
+    df = read_table(spark, tables_dir, "loan_applications")
+    names = [c for c in numeric_columns(df) if c != "application_id"]
+    return profile.numeric_profile(df, names, keys=["grade"]).select(
+        "grade", "column", "n", "missing", "mean", "median", "std", "min", "max", "skew", "kurtosis", "iqr_outliers"
+    )
+
+
+def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pearson correlation of every ordered pair of sensor measurements, over the rows that have both."""
+    df = read_table(spark, tables_dir, "sensor_readings")
+    value = {c: as_double(df, c) for c in SENSOR_MEASURES}
+    found = []
+    for i, a in enumerate(SENSOR_MEASURES):
+        for b in SENSOR_MEASURES[i:]:
+            r = F.nanvl(F.corr(value[a], value[b]), F.lit(None).cast("double"))
+            r = F.when(r.isNotNull(), F.lit(1.0)) if a == b else F.greatest(F.least(r, F.lit(1.0)), F.lit(-1.0))
+            n = F.count(F.when(value[a].isNotNull() & value[b].isNotNull(), 1))
+            found += [F.struct(F.lit(x).alias("column_a"), F.lit(y).alias("column_b"), n.alias("n"), r.alias("r")) for x, y in {(a, b), (b, a)}]
+    return df.agg(F.array(*found).alias("pairs")).select(F.inline("pairs"))

@@ -95,6 +95,12 @@ def impute_drop_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 IMPUTE_DROP_ROWS_SQL = "SELECT application_id, dti FROM loan_applications WHERE dti IS NOT NULL AND NOT isnan(dti)"
 
 
+def encode_onehot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace the port of embarkation by one 0/1 column per port."""
+    df = read_table(spark, tables_dir, "passengers").select("passenger_id", "embarked")
+    return fit_encoding(df, [("embarked", "onehot")]).apply(df)
+
+
 def encode_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace each loan grade by its rank among the distinct grades."""
     return _one(read_table(spark, tables_dir, "loan_applications"), fit_encoding, "grade", "label", "application_id")

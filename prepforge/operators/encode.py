@@ -28,7 +28,6 @@ from prepforge.session import run_dir
 
 MENU = {"onehot", "label", "frequency", "drop", "keep"}
 LITERAL_LIMIT = 1000
-MAX_ONEHOT = 1000
 
 
 def _literal_map(pairs) -> F.Column:
@@ -93,7 +92,7 @@ class EncodingModel(StageModel):
         return out
 
 
-def fit_encoding(df: DataFrame, strategies, max_onehot: int = MAX_ONEHOT, store_dir: str | None = None) -> EncodingModel:
+def fit_encoding(df: DataFrame, strategies, store_dir: str | None = None) -> EncodingModel:
     """Fit an encoding map on ``df``; vocabularies of every encoded column in one grouping."""
     entries = entries_from(strategies, df.columns, MENU)
     active = [e for e in entries if e.status == APPLIED and e.strategy in ("onehot", "label", "frequency")]
@@ -102,7 +101,8 @@ def fit_encoding(df: DataFrame, strategies, max_onehot: int = MAX_ONEHOT, store_
     cols = sorted({e.column for e in active})
     counts = string_long(df, cols).groupBy("column", "value").agg(F.count(F.lit(1)).alias("count"))
     sizes = {r["column"]: (r["d"], r["n"]) for r in counts.groupBy("column").agg(F.count(F.lit(1)).alias("d"), F.sum("count").alias("n")).collect()}
-    small = [c for c in cols if sizes.get(c, (0, 0))[0] <= LITERAL_LIMIT]
+    wide = {e.column for e in active if e.strategy == "onehot"}
+    small = [c for c in cols if c in wide or sizes.get(c, (0, 0))[0] <= LITERAL_LIMIT]
     vocab = {}
     if small:
         for r in counts.where(F.col("column").isin(small)).collect():
@@ -113,8 +113,6 @@ def fit_encoding(df: DataFrame, strategies, max_onehot: int = MAX_ONEHOT, store_
         c = e.column
         d, n = sizes.get(c, (0, 0))
         if e.strategy == "onehot":
-            if d > max_onehot:
-                raise ValueError(f"one-hot encoding of {c!r} would add {d} columns (limit {max_onehot})")
             values = sorted(v for v, _ in vocab.get(c, []))
             e.params.update(values=values, names=onehot_names(c, values, taken))
         elif c in vocab:

@@ -121,7 +121,8 @@ def numeric_profile(df: DataFrame, names: list[str] | None = None, keys: list[st
     keys = list(keys)
     if not names:
         return df.sparkSession.createDataFrame([], "column string, position int")
-    long_all = numeric_long(df, names, keys, keep_null=True)
+    # joins match structs with equal nulls inside, so a null key is a group of its own
+    long_all = numeric_long(df, names, keys, keep_null=True).withColumns({k: F.struct(col(k).alias("key")) for k in keys})
     gk = [*keys, "column", "position"]
     moments = stats.with_shape_stats(long_all.groupBy(*gk).agg(*stats.moment_aggs()))
     present = long_all.where(F.col("value").isNotNull())
@@ -132,6 +133,7 @@ def numeric_profile(df: DataFrame, names: list[str] | None = None, keys: list[st
     qs = qs.withColumn("lower", lower).withColumn("upper", upper)
     outl = stats.count_outside(present, qs, gk)
     prof = moments.join(qs, on=gk, how="left").join(outl, on=gk, how="left")
+    prof = prof.withColumns({k: col(k)["key"] for k in keys})
     return prof.withColumn("iqr_outliers", F.coalesce(F.col("outliers"), F.lit(0)).cast("bigint")).drop("outliers")
 
 
@@ -141,7 +143,7 @@ def zscore_outliers(df: DataFrame, names: list[str] | None = None, threshold: fl
     Zero when the sample std is 0 or undefined. Reported only; nothing is changed.
     """
     names = names if names is not None else numeric_columns(df)
-    long_df = numeric_long(df, names)
+    long_df = numeric_long(df, names, keep_null=True)
     gk = ["column", "position"]
     mom = long_df.groupBy(*gk).agg(F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"))
     joined = long_df.join(F.broadcast(mom), on=gk)

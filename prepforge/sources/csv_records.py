@@ -24,9 +24,10 @@ NA_TOKENS = [
 
 # one field, preceded by the comma that ends the previous one (a comma is prepended
 # to every record): a quoted field with doubled quotes inside, or an unquoted run.
+# Text behind a closing quote belongs to the field.
 # Written as possessive runs of character classes, so long fields do not recurse.
-FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
-INTEGER_PATTERN = r"^[+-]?[0-9]{1,18}$"
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"[^,]*+|[^,]*+)'
+INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 BOM = "﻿"
 
@@ -109,12 +110,13 @@ def parse_strings(records: DataFrame, names: list[str] | None = None, positional
 
 
 def infer_types(strings: DataFrame, names: list[str]) -> dict[str, str]:
-    """bigint if every non-null value is an optional sign and digits, else double if
-    every one is a decimal number (optional exponent), else string; one aggregation."""
+    """bigint if every non-null value is an optional sign and digits and fits 64 bits,
+    else double if every one is a decimal number (optional exponent), else string; one
+    aggregation."""
     aggs = []
     for i, n in enumerate(names):
         v = F.col(n)
-        aggs.append(F.count_if(v.isNotNull() & ~v.rlike(INTEGER_PATTERN)).alias(f"i{i}"))
+        aggs.append(F.count_if(v.isNotNull() & (~v.rlike(INTEGER_PATTERN) | v.try_cast("bigint").isNull())).alias(f"i{i}"))
         aggs.append(F.count_if(v.isNotNull() & ~v.rlike(DECIMAL_PATTERN)).alias(f"d{i}"))
     row = strings.agg(*aggs).first()
     types = {}
