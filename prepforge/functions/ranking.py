@@ -19,23 +19,35 @@ from pyspark.sql import functions as F
 from prepforge.functions.columns import col
 from prepforge.session import run_dir
 
-ROWS_PER_BUCKET = 1_000_000
+ROWS_PER_BUCKET = 65_536
 MAX_BUCKET_BITS = 24
+#: Copies of a row that one task writes out.
+COPIES_TOGETHER = 65_536
 
 
-def row_hash(df: DataFrame, seed: int, names: list[str] | None = None) -> Column:
+def row_hash(df: DataFrame, seed: int) -> Column:
     """A 64-bit hash of the row's values and ``seed``; equal rows hash equally.
 
     The hash skips nulls, so each column also says whether it is null.
     """
-    names = names if names is not None else df.columns
-    return F.xxhash64(F.lit(int(seed)), *[x for n in names for x in (col(n), col(n).isNull())])
+    return F.xxhash64(F.lit(int(seed)), *[x for n in df.columns for x in (col(n), col(n).isNull())])
 
 
 def bucket_bits(rows: int) -> int:
-    if rows <= ROWS_PER_BUCKET:
-        return 0
-    return min(MAX_BUCKET_BITS, math.ceil(math.log2(rows / ROWS_PER_BUCKET)))
+    return min(MAX_BUCKET_BITS, max(1, math.ceil(math.log2(max(rows, 1) / ROWS_PER_BUCKET))))
+
+
+def _numbered_copies(df: DataFrame) -> DataFrame:
+    """The rows of ``df`` with ``_copy``, which tells equal rows apart.
+
+    Equal rows are counted and written out again in blocks, so that one row which is
+    repeated very often is spread over many tasks.
+    """
+    counted = df.groupBy(*[col(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
+    blocks = counted.withColumn("_block", F.explode(F.sequence(F.lit(0), F.floor((F.col("_n") - 1) / COPIES_TOGETHER))))
+    spread = blocks.repartition(row_hash(df, 0), F.col("_block"))
+    first = F.col("_block") * COPIES_TOGETHER
+    return spread.withColumn("_copy", F.explode(F.sequence(first, F.least(first + COPIES_TOGETHER, F.col("_n")) - 1))).drop("_n", "_block")
 
 
 def number_by_hash(
@@ -44,13 +56,12 @@ def number_by_hash(
     group_cols: list[str] | tuple = (),
     largest_group: int | None = None,
     rank_col: str = "_rank",
-    hash_names: list[str] | None = None,
 ) -> DataFrame:
     """Add ``rank_col``: 0-based place of each row in a seeded random order per group.
 
     The order depends only on the seed and the row values, not on partitioning or
-    file order. Copies of a row get consecutive ranks. ``largest_group`` (rows in the
-    biggest group) sizes the buckets; it is counted when not given.
+    file order. Copies of a row are placed independently. ``largest_group`` (rows in
+    the biggest group) sizes the buckets; it is counted when not given.
     """
     group_cols = list(group_cols)
     if largest_group is None:
@@ -59,13 +70,9 @@ def number_by_hash(
         else:
             largest_group = df.count()
     bits = bucket_bits(int(largest_group))
-    h = row_hash(df, seed, hash_names)
-    h2 = row_hash(df, seed + 7919, hash_names)
-    with_h = df.withColumn("_h", h).withColumn("_h2", h2)
-    if bits == 0:
-        with_h = with_h.withColumn("_bucket", F.lit(0))
-    else:
-        with_h = with_h.withColumn("_bucket", F.shiftrightunsigned(F.col("_h"), 64 - bits))
+    draw = lambda s: F.xxhash64(row_hash(df, s), F.col("_copy"))
+    with_h = _numbered_copies(df).withColumn("_h", draw(seed)).withColumn("_h2", draw(seed + 7919))
+    with_h = with_h.withColumn("_bucket", F.shiftrightunsigned(F.col("_h"), 64 - bits))
     gcols = [col(g) for g in group_cols]
     counts = with_h.groupBy(*gcols, "_bucket").agg(F.count(F.lit(1)).alias("_bn"))
     before = Window.partitionBy(*gcols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

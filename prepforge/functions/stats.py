@@ -182,11 +182,3 @@ def count_outside(long_df: DataFrame, bounds: DataFrame, keys, lower: str = "low
     return joined.groupBy(*_keys(keys)).agg(
         F.count_if((v < F.col(lower)) | (v > F.col(upper))).alias("outliers")
     )
-
-
-def numeric_summary(long_df: DataFrame, keys, probs=(0.25, 0.5, 0.75), method: str | None = None) -> DataFrame:
-    """Moments, skew, kurtosis and quantiles per keys (one row per group with values)."""
-    keys = list(keys)
-    stats = with_shape_stats(long_df.groupBy(*_keys(keys)).agg(*moment_aggs()))
-    qs = exact_quantiles(long_df, keys, probs, method)
-    return stats.join(qs, on=keys, how="left")

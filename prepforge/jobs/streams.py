@@ -2,8 +2,8 @@
 
 Each job reads its table as a file stream, keeps its progress and state in a
 checkpoint folder under the shared folder, runs until everything available has
-been processed, and returns the resulting table. Starting the same job again with
-the same checkpoint continues where it stopped.
+been processed, and returns the resulting table. The folder belongs to the job and its
+tables, so starting the same job again continues where it stopped.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from prepforge.jobs.recipes import TRAIN_CUTOFF, fit_air_quality_recipe
 from prepforge.plans.recipe import Recipe
-from prepforge.session import run_dir
+from prepforge.session import job_dir
 from prepforge.sources.tables import read_table, table_path
 from prepforge.streaming import counters, pipelines
 
@@ -52,7 +52,7 @@ def missing_profile_stream(spark: SparkSession, source: str, schema, work: str,
 def stream_missing_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running missing counts per sensor_readings column over a stream."""
     schema = read_table(spark, tables_dir, "sensor_readings").schema
-    snap = missing_profile_stream(spark, table_path(tables_dir, "sensor_readings"), schema, run_dir(spark, "stream_missing_profile"))
+    snap = missing_profile_stream(spark, table_path(tables_dir, "sensor_readings"), schema, job_dir(spark, "stream_missing_profile", tables_dir))
     return snap.select("column", "missing_count", "rows", "missing_pct")
 
 
@@ -67,7 +67,7 @@ def class_balance_stream(spark: SparkSession, source: str, schema, target: str,
 def stream_class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running class counts of the air-quality band over streamed sensor readings."""
     schema = read_table(spark, tables_dir, "sensor_readings").schema
-    return class_balance_stream(spark, table_path(tables_dir, "sensor_readings"), schema, "aqi_band", run_dir(spark, "stream_class_balance"))
+    return class_balance_stream(spark, table_path(tables_dir, "sensor_readings"), schema, "aqi_band", job_dir(spark, "stream_class_balance", tables_dir))
 
 
 def csv_ingest_stream(spark: SparkSession, source: str, schema, work: str, trigger: dict | None = None) -> tuple[DataFrame, DataFrame]:
@@ -83,7 +83,7 @@ def csv_ingest_stream(spark: SparkSession, source: str, schema, work: str, trigg
 def stream_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed rows of CSV records arriving as a stream; too-wide records go to a quarantine output."""
     schema = read_table(spark, tables_dir, "csv_records").schema
-    rows, _ = csv_ingest_stream(spark, table_path(tables_dir, "csv_records"), schema, run_dir(spark, "stream_csv_ingest"))
+    rows, _ = csv_ingest_stream(spark, table_path(tables_dir, "csv_records"), schema, job_dir(spark, "stream_csv_ingest", tables_dir))
     return rows
 
 
@@ -97,8 +97,10 @@ def apply_recipe_stream(spark: SparkSession, source: str, schema, recipe: Recipe
 
 def stream_apply_recipe(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Request 3's frozen training recipe applied to sensor readings arriving as a stream."""
-    work = run_dir(spark, "stream_apply_recipe")
-    _, path = fit_air_quality_recipe(spark, tables_dir, f"{work}/fit")
+    work = job_dir(spark, "stream_apply_recipe", tables_dir)
+    path = f"{work}/fit/recipe"
+    if not _is_file(spark, f"{path}/_SUCCESS"):  # a restarted stream keeps its recipe
+        fit_air_quality_recipe(spark, tables_dir, f"{work}/fit")
     recipe = Recipe.load(spark, path)
     schema = read_table(spark, tables_dir, "sensor_readings").schema
     return apply_recipe_stream(spark, table_path(tables_dir, "sensor_readings"), schema, recipe, work)

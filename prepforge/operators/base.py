@@ -72,6 +72,3 @@ class StageModel:
 
     def to_dict(self) -> dict:
         return {"stage": self.stage, "entries": [e.to_dict() for e in self.entries]}
-
-    def is_noop(self) -> bool:
-        return not self.applied()

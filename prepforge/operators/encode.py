@@ -83,14 +83,6 @@ class EncodingModel(StageModel):
             df = df.select("*", *[expr.alias(name) for name, expr in appended])
         return df.drop(*[d for d in drops if d in df.columns])
 
-    def output_columns(self, input_columns: list[str]) -> list[str]:
-        drops = {e.column for e in self.applied() if e.strategy in ("drop", "onehot")}
-        out = [c for c in input_columns if c not in drops]
-        for e in self.applied():
-            if e.strategy == "onehot":
-                out.extend(e.params["names"])
-        return out
-
 
 def fit_encoding(df: DataFrame, strategies, store_dir: str | None = None) -> EncodingModel:
     """Fit an encoding map on ``df``; vocabularies of every encoded column in one grouping."""

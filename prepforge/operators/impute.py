@@ -117,15 +117,3 @@ def _long(df: DataFrame, items: list[tuple[int, Column]]) -> DataFrame:
 def impute(df: DataFrame, strategies) -> DataFrame:
     """Fit and apply an imputation map in one call."""
     return fit_imputation(df, strategies).apply(df)
-
-
-def fill_constant(df: DataFrame, column: str, value: str = CONSTANT_FILL) -> DataFrame:
-    """Replace nulls of ``column`` by a text constant; other values stay as they are."""
-    return df.withColumn(column, F.coalesce(col(column).cast("string"), F.lit(value)))
-
-
-def entry_for(model: ImputationModel, column: str) -> Entry | None:
-    for e in model.entries:
-        if e.column == column:
-            return e
-    return None

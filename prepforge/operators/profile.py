@@ -40,11 +40,6 @@ def select_by_kind(df: DataFrame, kind: str | None = None) -> DataFrame:
     return df.sparkSession.createDataFrame(rows, "column string, position int, data_type string, kind string")
 
 
-def project_kind(df: DataFrame, kind: str) -> DataFrame:
-    """Only the columns of one kind."""
-    return df.select(*[col(f.name) for f in df.schema.fields if kind_of(f.dataType) == kind])
-
-
 def missing_profile(df: DataFrame, include_complete: bool = False) -> DataFrame:
     """``(column, position, missing_count, rows, missing_pct)``; NaN counts as missing.
 

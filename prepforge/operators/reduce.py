@@ -1,15 +1,15 @@
 """Dimensionality reduction: ANOVA and regression F scores, k-best selection, PCA.
 
 Scores come from grouped moments on the long form, so every feature is scored in
-one aggregation. PCA gathers the covariance matrix from per-partition centred Gram
-sums (combined with the parallel-variance formula), so only a d x d matrix per
-partition reaches the driver, whatever the row count; the eigen-decomposition runs
+one aggregation. PCA adds up centred products on the executors, so only one d x d
+matrix reaches the driver, whatever the size of the table; the eigen-decomposition runs
 on that small matrix and the projection is plain column arithmetic.
 """
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from prepforge.functions.columns import as_double, col, numeric_long
+from prepforge.operators.base import Entry, StageModel
 
 MAX_DOUBLE = sys.float_info.max
 
@@ -111,50 +112,40 @@ class PCAModel:
             pcs.append(expr.alias(f"{prefix}{j + 1}"))
         return df.select(*[col(c) for c in keep], *pcs, *[col(c) for c in last])
 
-    def to_dict(self) -> dict:
-        return self.__dict__.copy()
+
+def _summed(data: DataFrame, sums: Callable[[np.ndarray], dict[str, np.ndarray]], names: list[str]) -> dict[str, np.ndarray]:
+    """Add up the d x d matrices that ``sums`` makes of the rows.
+
+    Each partition adds up its own, and Spark those of all partitions, cell by cell, so
+    the driver gets d^2 rows whatever the number of partitions.
+    """
+    d = len(data.columns)
+
+    def cells(batches):
+        total = {k: np.zeros((d, d)) for k in names}
+        for batch in batches:
+            for k, part in sums(batch.to_numpy(dtype=float)).items():
+                total[k] += part
+        yield pd.DataFrame({"cell": np.arange(d * d), **{k: m.ravel() for k, m in total.items()}})
+
+    schema = ", ".join(["cell int", *(f"{k} double" for k in names)])
+    out = {k: np.zeros(d * d) for k in names}
+    for r in data.mapInPandas(cells, schema).groupBy("cell").agg(*[F.sum(k).alias(k) for k in names]).collect():
+        for k in names:
+            out[k][r["cell"]] = r[k]
+    return {k: m.reshape(d, d) for k, m in out.items()}
 
 
 def gram_moments(df: DataFrame, features: list[str]) -> tuple[int, np.ndarray, np.ndarray]:
     """Row count, mean vector and centred sum-of-squares matrix of ``features``.
 
-    Each partition reduces its rows to (n, mean, M2) in pandas; the driver merges the
-    per-partition results with the parallel formula, so its input is bounded by the
-    partition count times d^2. Rows with a missing feature are skipped.
+    One pass for the means, one for the products of centred values. Rows with a missing
+    feature are skipped.
     """
-    d = len(features)
     data = df.select(*[as_double(df, f).alias(f"f{i}") for i, f in enumerate(features)]).dropna()
-
-    def partial(batches):
-        n, mean, m2 = 0, np.zeros(d), np.zeros((d, d))
-        for pdf in batches:
-            x = pdf.to_numpy(dtype=float)
-            nb = x.shape[0]
-            if nb == 0:
-                continue
-            mb = x.mean(axis=0)
-            xc = x - mb
-            delta = mb - mean
-            tot = n + nb
-            m2 = m2 + xc.T @ xc + np.outer(delta, delta) * (n * nb / tot)
-            mean = mean + delta * (nb / tot)
-            n = tot
-        yield pd.DataFrame({"n": [n], "mean": [mean.tolist()], "m2": [m2.ravel().tolist()]})
-
-    parts = data.mapInPandas(partial, "n long, mean array<double>, m2 array<double>").collect()
-    n, mean, m2 = 0, np.zeros(d), np.zeros((d, d))
-    for p in parts:
-        nb = p["n"]
-        if nb == 0:
-            continue
-        mb = np.array(p["mean"])
-        m2b = np.array(p["m2"]).reshape(d, d)
-        delta = mb - mean
-        tot = n + nb
-        m2 = m2 + m2b + np.outer(delta, delta) * (n * nb / tot)
-        mean = mean + delta * (nb / tot)
-        n = tot
-    return n, mean, m2
+    n, *means = data.agg(F.count(F.lit(1)), *[F.avg(c) for c in data.columns]).first()
+    mean = np.array([m or 0.0 for m in means])
+    return n, mean, _summed(data, lambda x: {"m2": (x - mean).T @ (x - mean)}, ["m2"])["m2"]
 
 
 def fit_pca(df: DataFrame, features: list[str], n_components: float | int = 0.95) -> PCAModel:
@@ -189,34 +180,19 @@ def fit_pca(df: DataFrame, features: list[str], n_components: float | int = 0.95
 def pairwise_correlations(df: DataFrame, features: list[str]) -> np.ndarray:
     """Pearson r of every feature pair over the rows where both are present.
 
-    One pass for the means (used as shifts against cancellation) and one
-    ``mapInPandas`` pass in which every partition returns its d x d masked sums
-    (pair counts, sums, sums of squares and cross products); the driver adds the
-    per-partition matrices. Constant pairs give NaN.
+    One pass for the means (used as shifts against cancellation) and one for the pair
+    counts, sums, sums of squares and cross products. Constant pairs give NaN.
     """
-    d = len(features)
-    cols = [as_double(df, f).alias(f"f{i}") for i, f in enumerate(features)]
-    data = df.select(*cols)
-    means = data.agg(*[F.avg(f"f{i}").alias(f"f{i}") for i in range(d)]).first()
-    shift = np.array([0.0 if means[f"f{i}"] is None else float(means[f"f{i}"]) for i in range(d)])
-
-    def partial(batches):
-        acc = {k: np.zeros((d, d)) for k in ("n", "sx", "sxx", "sxy")}
-        for pdf in batches:
-            x = pdf.to_numpy(dtype=float) - shift
-            m = (~np.isnan(x)).astype(float)
-            x0 = np.nan_to_num(x)
-            acc["n"] += m.T @ m
-            acc["sx"] += x0.T @ m
-            acc["sxx"] += (x0 * x0).T @ m
-            acc["sxy"] += x0.T @ x0
-        yield pd.DataFrame({k: [v.ravel().tolist()] for k, v in acc.items()})
-
-    schema = "n array<double>, sx array<double>, sxx array<double>, sxy array<double>"
-    tot = {k: np.zeros((d, d)) for k in ("n", "sx", "sxx", "sxy")}
-    for r in data.mapInPandas(partial, schema).collect():
-        for k in tot:
-            tot[k] += np.array(r[k]).reshape(d, d)
+    data = df.select(*[as_double(df, f).alias(f"f{i}") for i, f in enumerate(features)])
+    shift = np.array([m or 0.0 for m in data.agg(*[F.avg(c) for c in data.columns]).first()])
+
+    def sums(x):
+        x = x - shift
+        m = (~np.isnan(x)).astype(float)
+        x0 = np.nan_to_num(x)
+        return {"n": m.T @ m, "sx": x0.T @ m, "sxx": (x0 * x0).T @ m, "sxy": x0.T @ x0}
+
+    tot = _summed(data, sums, ["n", "sx", "sxx", "sxy"])
     n, sx, sxx, sxy = tot["n"], tot["sx"], tot["sxx"], tot["sxy"]
     sy, syy = sx.T, sxx.T
     with np.errstate(invalid="ignore", divide="ignore"):
@@ -226,3 +202,39 @@ def pairwise_correlations(df: DataFrame, features: list[str]) -> np.ndarray:
         r = cov / np.sqrt(vx * vy)
     r[(vx <= 0) | (vy <= 0) | (n < 2)] = np.nan
     return r
+
+
+class ReductionModel(StageModel):
+    """A fitted reduction. Its one entry holds the features it replaces, the target, and
+    either the principal components or the names of the features that stay."""
+
+    stage = "reduction"
+
+    def apply(self, df: DataFrame) -> DataFrame:
+        """Other columns first, then components or chosen features, then the target if ``df`` has it."""
+        for entry in self.applied():
+            fitted = entry.params
+            last = [c for c in df.columns if c == fitted["target"]]
+            keep = [c for c in df.columns if c not in fitted["features"] and c not in last]
+            if entry.strategy == "pca":
+                df = PCAModel(fitted["features"], **fitted["components"]).project(df, keep, last)
+            else:
+                df = df.select(*[col(c) for c in [*keep, *fitted["selected"], *last]])
+        return df
+
+
+def fit_reduction(df: DataFrame, strategy: str, features: list[str], target: str, regression: bool = False) -> ReductionModel:
+    """Fit ``pca`` (95 % of the variance) or ``select_k_best`` to ``features``."""
+    fitted = {"features": list(features), "target": target}
+    if strategy == "pca":
+        components = dict(fit_pca(df, features, 0.95).__dict__)
+        del components["features"]
+        fitted["components"] = components
+    elif strategy == "select_k_best":
+        scores = (f_regression if regression else f_classif)(df, features, target)
+        best = select_k_best(scores, default_k(len(features) + 1, len(features))).where("selected").collect()
+        chosen = {r["feature"] for r in best}
+        fitted["selected"] = [c for c in df.columns if c in chosen]
+    else:
+        raise ValueError(f"unknown reduction {strategy!r}")
+    return ReductionModel([Entry("all", strategy, 1, params=fitted)])

@@ -2,7 +2,7 @@
 
 A recipe is an ordered list of fitted stage models. Applying it repeats the run on
 other data (new batches, a stream) without refitting: the same fills, fences, log
-shifts, vocabularies and scalings. It is saved as one JSON document inside a Parquet
+shifts, vocabularies, scalings and components. It is saved as one JSON document inside a Parquet
 file, so it can live on any file system Spark writes to.
 """
 
@@ -16,6 +16,7 @@ from prepforge.operators.base import Entry, StageModel
 from prepforge.operators.encode import EncodingModel
 from prepforge.operators.impute import ImputationModel
 from prepforge.operators.outliers import OutlierModel
+from prepforge.operators.reduce import ReductionModel
 from prepforge.operators.scale import ScalingModel
 
 MODEL_TYPES = {
@@ -23,6 +24,7 @@ MODEL_TYPES = {
     "outliers": OutlierModel,
     "encoding": EncodingModel,
     "scaling": ScalingModel,
+    "reduction": ReductionModel,
 }
 
 

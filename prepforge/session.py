@@ -30,6 +30,12 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/prepforge/{name}/{uuid.uuid4().hex}"
 
 
+def job_dir(spark: SparkSession, name: str, source: str) -> str:
+    """The folder of the job ``name`` over ``source``, the same for each run, where a
+    restarted stream finds its checkpoint."""
+    return f"{shared_dir(spark)}/prepforge/{name}/{uuid.uuid5(uuid.NAMESPACE_URL, source).hex}"
+
+
 def local_session(app: str = "prepforge", cores: int = 8, shuffle_partitions: int = 8, memory: str = "12g") -> SparkSession:
     """A local session with the settings the library expects (UTC, AQE on, UI off)."""
     return (

@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from prepforge.functions.columns import col
+from prepforge.sources.csv_records import cast_to, infer_types, null_tokens
+
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -36,3 +39,16 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool
     partition.
     """
     return spark.read.options(**CSV_OPTIONS).option("multiLine", str(multiline).lower()).schema(schema).csv(path)
+
+
+def scan_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+    """Read a CSV file or folder with a header, from any URI that Spark reads, and infer its types.
+
+    The common missing-value tokens are null. A column is bigint if all its values are
+    whole numbers of 64 bits, else double if all are numbers, else string. Without
+    ``multiline``, quoted fields hold no line breaks and large files are read in parallel.
+    """
+    reader = spark.read.options(**CSV_OPTIONS).option("emptyValue", "").option("multiLine", str(multiline).lower())
+    text = reader.csv(path)
+    text = text.select(*[null_tokens(col(c)).alias(c) for c in text.columns])
+    return cast_to(text, infer_types(text, text.columns))

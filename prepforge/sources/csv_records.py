@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from prepforge.functions.columns import col
+
 # The 19 missing-value tokens recognised by default (empty string included).
 NA_TOKENS = [
     "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
@@ -85,19 +87,10 @@ def column_names(records: DataFrame) -> list[str]:
     return list(first["names"])
 
 
-def parse_strings(records: DataFrame, names: list[str] | None = None, positional: bool = False) -> DataFrame:
-    """Kept data records as text: ``(upload_id, record_no, *names)``, tokens as null.
-
-    Values are taken by header name (``positional`` takes them by position instead,
-    for streams where a header may arrive after its records).
-    """
+def parse_strings(records: DataFrame, names: list[str] | None = None) -> DataFrame:
+    """Kept data records as text: ``(upload_id, record_no, *names)``, taken by header name, tokens as null."""
     names = names if names is not None else column_names(records)
     tok = tokenize(records).where(~F.col("is_header"))
-    width = len(names)
-    if positional:
-        data = tok.where(F.col("n_fields") <= width)
-        values = [null_tokens(unquote(F.try_element_at(F.col("fields"), F.lit(i + 1)))).alias(n) for i, n in enumerate(names)]
-        return data.select("upload_id", "record_no", *values)
     hdr = headers(tokenize(records))
     data = tok.join(hdr, "upload_id").where(F.col("n_fields") <= F.col("header_fields"))
     pos = {n: F.array_position(F.col("names"), F.lit(n)) for n in names}
@@ -115,7 +108,7 @@ def infer_types(strings: DataFrame, names: list[str]) -> dict[str, str]:
     aggregation."""
     aggs = []
     for i, n in enumerate(names):
-        v = F.col(n)
+        v = col(n)
         aggs.append(F.count_if(v.isNotNull() & (~v.rlike(INTEGER_PATTERN) | v.try_cast("bigint").isNull())).alias(f"i{i}"))
         aggs.append(F.count_if(v.isNotNull() & ~v.rlike(DECIMAL_PATTERN)).alias(f"d{i}"))
     row = strings.agg(*aggs).first()
@@ -130,7 +123,7 @@ def cast_to(strings: DataFrame, types: dict[str, str], strict: bool = False) ->
     cols = []
     for c in strings.columns:
         t = types.get(c)
-        v = F.col(c)
+        v = col(c)
         if t == "bigint":
             cols.append(F.when(v.rlike(INTEGER_PATTERN), v.try_cast("bigint")).alias(c))
         elif t == "double":

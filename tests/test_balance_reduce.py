@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from prepforge.operators import balance, reduce
+from prepforge.plans.recipe import Recipe
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +49,27 @@ def test_sampling_does_not_depend_on_partitioning(classes):
     assert sorted(r["shuffle_rank"] for r in s1) == list(range(classes.count()))
 
 
+def test_copies_of_a_row_are_placed_apart(spark):
+    # made-up rows: one value a thousand times among a thousand others
+    df = spark.createDataFrame([("same",)] * 1000 + [(str(i),) for i in range(1000)], "x string")
+    ranks = sorted(r["shuffle_rank"] for r in balance.shuffle_rows(df).where("x = 'same'").collect())
+    assert len(set(ranks)) == 1000 and 350 < sum(r < 1000 for r in ranks) < 650
+    kept = balance.undersample(df.selectExpr("x", "x = 'same' or x < '5' as y"), "y").where("x = 'same'").count()
+    assert 0 < kept < 1000
+
+
+def test_saved_reduction_repeats_on_new_rows(spark):
+    # made-up rows with two informative features and one that is constant
+    rows = [(i, float(i % 7), float(i % 7) * 2 + i % 3, 1.0, i % 2) for i in range(60)]
+    df = spark.createDataFrame(rows, "id long, a double, b double, c double, y int")
+    for strategy in ("pca", "select_k_best"):
+        recipe = Recipe([reduce.fit_reduction(df, strategy, ["a", "b", "c"], "y")])
+        again = Recipe.from_json(recipe.to_json())
+        assert sorted(again.apply(df).collect()) == sorted(recipe.apply(df).collect())
+        assert again.apply(df).columns[0] == "id" and again.apply(df).columns[-1] == "y"
+        assert again.apply(df.drop("y")).columns == again.apply(df).columns[:-1]
+
+
 def test_smote_sizes_and_segments(classes):
     out = balance.smote(classes, "cls", ["x"], k=2, keep=["id"])
     assert sizes(out) == {"a": 10, "b": 10, "c": 10, None: 1}

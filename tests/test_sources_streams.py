@@ -7,10 +7,11 @@ import tempfile
 
 import pyarrow.parquet as pq
 
-from prepforge.jobs import csv_jobs, streams
+from prepforge.jobs import csv_jobs, recipes, streams
 from prepforge.operators import profile
 from prepforge.session import run_dir
 from prepforge.sources import csv_records
+from prepforge.sources.csv_files import scan_csv
 
 
 def test_fields_match_python_csv(spark, sf_mid):
@@ -50,6 +51,30 @@ def test_csv_round_trip(spark, sf_mid):
     assert back.exceptAll(orig).count() == 0 and orig.exceptAll(back).count() == 0
 
 
+def test_csv_file_is_typed_by_its_values(spark, tmp_path):
+    # made-up file: a long integer, a number with a missing value, quoted text with a line break
+    path = tmp_path / "people.csv"
+    path.write_text('big,part,note.text\n1234567890123456789,1.5,"a ""b"",\nc"\n-2,NA," d "\n', encoding="utf-8")
+    out = scan_csv(spark, str(path))
+    assert [t for _, t in out.dtypes] == ["bigint", "double", "string"]
+    assert sorted(map(tuple, out.collect())) == [(-2, None, " d "), (1234567890123456789, 1.5, 'a "b",\nc')]
+
+
+def test_exported_csv_reads_back_typed(spark, sf_small):
+    back = csv_jobs.csv_file_scan(spark, sf_small)
+    orig = spark.read.parquet(os.path.join(sf_small, "passengers.parquet"))
+    assert back.columns == orig.columns and back.count() == orig.count()
+    assert dict(back.dtypes)["fare"] == "double" and dict(back.dtypes)["passenger_id"] == "bigint"
+
+
+def test_repeated_stream_jobs_neither_lose_nor_repeat_rows(spark, sf_small):
+    rows = csv_jobs.csv_scan(spark, sf_small).count()
+    applied = sorted(map(str, recipes.apply_recipe_readings(spark, sf_small).collect()))
+    for _ in range(2):
+        assert streams.stream_csv_ingest(spark, sf_small).count() == rows
+        assert sorted(map(str, streams.stream_apply_recipe(spark, sf_small).collect())) == applied
+
+
 def _split_by_load_time(src: str, dst: str, parts: int) -> None:
     table = pq.read_table(src).sort_by("loaded_at")
     step = (table.num_rows + parts - 1) // parts
