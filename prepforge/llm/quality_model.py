@@ -1,136 +1,178 @@
 """Text quality by the perplexity of a Kneser-Ney n-gram model of trusted text.
 
-The model predicts each byte of a text from the two bytes before it, so it needs no word
-list and reads every language. N-grams of all trusted text are counted across the
-cluster, and joins of the counts with the totals of their contexts give the shares of an
-interpolated model with modified Kneser-Ney discounts. There are at most 256 ** 3
-n-grams, whatever the input; this bounds the table that scores the documents.
+The model predicts each word from the one before it, with interpolation and modified
+Kneser-Ney discounts. Its tables hold every word and word pair of the trusted text that
+it is fitted to, so they grow with it; they are spread over the cluster and never gathered.
+
+The logarithm of a text's chance is a sum of one value for each of its words and pairs:
+a known word adds its own chance and the weight it leaves to unseen followers, a known
+pair adds what it gains over that. Documents are therefore scored by one join of their
+n-gram counts with the model and a sum for each document. Very frequent n-grams, of
+which there can only be few, are looked up before that join, so no key of it is hot.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prepforge.llm.tables import stored
 
-ORDER = 3
-START, END = b"\x02\x02", b"\x03"
-#: Share of trusted documents of a language that lie within the limits on either side.
+#: Share of trusted documents of a language that lie within the limit on either side.
 KEPT = 0.998
+#: N-grams that make up one in so many are frequent; there are at most so many words and pairs each.
+FREQUENT = 1 << 16
+START, END = 1, 2
+_MIX = np.uint64(0x9E3779B97F4A7C15)
 _PIECE = 1 << 22
 
 
-def _grams(text: str | None) -> Iterator[np.ndarray]:
-    """Numbers of the byte trigrams of a text, in pieces."""
-    data = np.frombuffer(START + (text or "").encode() + END, np.uint8)
-    for low in range(0, len(data) - 2, _PIECE):
-        part = data[low : low + _PIECE + 2].astype(np.int32)
-        yield part[:-2] << 16 | part[1:-1] << 8 | part[2:]
+def _words(text: str | None) -> np.ndarray:
+    """Hashes of the words between blanks, with a start and an end."""
+    words = (text or "").encode().split()
+    return np.fromiter((START, *map(xxhash.xxh3_64_intdigest, words), END), np.uint64, len(words) + 2)
+
+
+def _pairs(words: np.ndarray) -> np.ndarray:
+    return (words[:-1] * _MIX) ^ words[1:]
 
 
 def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Word pairs (gram, a, b) of the texts and how often they occur."""
+
+    def count(parts: list[np.ndarray]) -> pd.DataFrame:
+        grams, a, b = (np.concatenate(x) for x in zip(*((_pairs(w), w[:-1], w[1:]) for w in parts)))
+        gram, place, n = np.unique(grams, return_index=True, return_counts=True)
+        return pd.DataFrame({"gram": gram.view(np.int64), "a": a[place].view(np.int64), "b": b[place].view(np.int64), "n": n})
+
     for batch in batches:
         parts, size = [], 0
         for text in batch["text"]:
-            for grams in _grams(text):
-                parts.append(grams)
-                size += len(grams)
-                if size > _PIECE:
-                    gram, n = np.unique(np.concatenate(parts), return_counts=True)
-                    yield pd.DataFrame({"gram": gram, "n": n})
-                    parts, size = [], 0
+            parts.append(_words(text))
+            size += len(parts[-1])
+            if size > _PIECE:
+                yield count(parts)
+                parts, size = [], 0
         if parts:
-            gram, n = np.unique(np.concatenate(parts), return_counts=True)
-            yield pd.DataFrame({"gram": gram, "n": n})
+            yield count(parts)
 
 
-def _shares(counts: DataFrame, order: int) -> DataFrame:
-    """Discounted share of each n-gram (gram, n) within its context, and the weight left for shorter ones."""
+def _discount(counts: DataFrame) -> Column:
+    """What modified Kneser-Ney smoothing takes from a count ``n``: one amount each for 1, 2, and more."""
     seen = counts.agg(*(F.count(F.when(F.col("n") == k, 1)) for k in range(1, 5))).first()
     ratio = seen[0] / (seen[0] + 2 * seen[1]) if seen[0] and seen[1] else 0.5
     steps = [k - (k + 1) * ratio * seen[k] / seen[k - 1] if seen[k - 1] and seen[k] else 0.5 * k for k in (1, 2, 3)]
     one, two, more = (min(max(s, 0.05), k - 0.05) for k, s in enumerate(steps, 1))
-    taken = F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
-    marked = counts.select("gram", "n", F.shiftright("gram", 8).alias("context"), taken.alias("taken"))
-    totals = marked.groupBy("context").agg(F.sum("n").alias("total"), F.sum("taken").alias("left"))
-    return marked.join(totals, "context").select(
-        F.lit(order).alias("order"), "gram", "context", ((F.col("n") - F.col("taken")) / F.col("total")).alias("share"), (F.col("left") / F.col("total")).alias("rest")
+    return F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
+
+
+def train(texts: DataFrame) -> tuple[DataFrame, float]:
+    """Fit the model to all rows of a column ``text``.
+
+    Returns the value of each word and pair (gram, value, frequent), and the logarithm
+    of an unknown word's chance. A text's logarithm is that for each of its words and
+    its end, plus the values of all its n-grams. Without texts, the table is empty.
+    """
+    counted = texts.select("text").mapInPandas(_counted, "gram long, a long, b long, n long")
+    pairs = stored(counted.groupBy("gram", "a", "b").agg(F.sum("n").alias("n")), "quality-pairs")
+    taken = _discount(pairs)
+    contexts = pairs.groupBy("a").agg(F.sum("n").alias("total"), (F.sum(taken) / F.sum("n")).alias("rest"))
+    words = stored(pairs.groupBy("b").agg(F.count("*").alias("n")), "quality-words")
+    less = _discount(words)
+    kinds, total, left = words.agg(F.count("*"), F.sum("n"), F.sum(less)).first()
+    unknown = (left / total if total else 1.0) / (kinds + 1)
+    chances = words.select("b", ((F.col("n") - less) / float(total or 1) + unknown).alias("chance"))
+    tokens = pairs.agg(F.sum("n")).first()[0] or 0
+    frequent = lambda n: (F.coalesce(n, F.lit(0)) * FREQUENT >= tokens).alias("frequent")
+    single = chances.join(contexts, F.col("a") == F.col("b"), "full").select(
+        F.coalesce("a", "b").alias("gram"),
+        (F.coalesce(F.log("chance") - float(np.log(unknown)), F.lit(0.0)) + F.coalesce(F.log("rest"), F.lit(0.0))).alias("value"), frequent(F.col("total")),
+    )
+    backed = F.col("rest") * F.col("chance")
+    double = pairs.join(contexts, "a").join(chances, "b").select(
+        "gram", F.log(((F.col("n") - taken) / F.col("total") + backed) / backed).alias("value"), frequent(F.col("n"))
     )
+    return stored(single.unionByName(double), "quality-model"), float(np.log(unknown))
+
 
+def _looked_up(known, unknown: float, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """N-grams of each document that aren't frequent; its first row holds the sum of all others and its size."""
+    grams, values = known.value
 
-def train(texts: DataFrame) -> DataFrame:
-    """Fit the model to a column ``text``: rows (order, gram, context, share, rest).
+    def joined(rows: list[tuple], kind: np.dtype) -> pd.DataFrame:
+        ids, *columns = zip(*rows)
+        gram, n, score, size = map(np.concatenate, columns)
+        return pd.DataFrame({"id": pd.Series(ids, dtype=kind).repeat(list(map(len, columns[0]))).array, "gram": gram, "n": n, "score": score, "size": size})
 
-    All texts are counted. Shorter n-grams are counted once for each different byte
-    before them, as Kneser-Ney smoothing asks.
+    for batch in batches:
+        rows, held = [], 0
+        for key, text in zip(batch["id"], batch["text"]):
+            words = _words(text)
+            gram, n = np.unique(np.concatenate([words, _pairs(words)]).view(np.int64), return_counts=True)
+            place = np.minimum(np.searchsorted(grams, gram), len(grams) - 1)
+            found = grams[place] == gram
+            total = n[found] @ values[place[found]] + unknown * (len(words) - 1)
+            gram, n = (gram[~found], n[~found]) if not found.all() else (gram[:1], np.zeros(1, np.int64))
+            score, size = np.zeros(len(gram)), np.zeros(len(gram), np.int64)
+            score[0], size[0] = total, len(words) - 1
+            rows.append((key, gram, n, score, size))
+            held += len(gram)
+            if held > _PIECE // 8:
+                yield joined(rows, batch["id"].dtype)
+                rows, held = [], 0
+        if rows:
+            yield joined(rows, batch["id"].dtype)
+
+
+def perplexities(docs: DataFrame, model: tuple[DataFrame, float]) -> DataFrame:
+    """Perplexity for each word of whole texts (id, text), as (id, perplexity, size).
+
+    Size counts the words and the end. Rows with the same id are scored as one text.
     """
-    counts = stored(texts.select("text").mapInPandas(_counted, "gram int, n long").groupBy("gram").agg(F.sum("n").alias("n")), "quality-counts")
-    levels = [_shares(counts, ORDER)]
-    for order in (2, 1):
-        counts = counts.groupBy(F.col("gram").bitwiseAND(F.lit((1 << 8 * order) - 1)).alias("gram")).agg(F.count("*").alias("n"))
-        levels.append(_shares(counts, order))
-    return stored(levels[0].unionByName(levels[1]).unionByName(levels[2]), "quality-model")
-
-
-@lru_cache(1)
-def _table(packed: bytes) -> np.ndarray:
-    """Logarithm of the chance of each byte after any two others, from the packed rows of the model."""
-    rows = np.frombuffer(packed, [("order", "i4"), ("gram", "i4"), ("context", "i4"), ("share", "f4"), ("rest", "f4")])
-    chance = np.full(1, 1 / 256, np.float32)
-    for order in range(1, ORDER + 1):
-        own = rows[rows["order"] == order]
-        rest = np.ones(256 ** (order - 1), np.float32)
-        rest[own["context"]] = own["rest"]
-        chance = (rest.reshape(256, -1)[:, :, None] * chance.reshape(1, -1, 256) if order > 1 else np.full((1, 256), rest[0] * chance[0])).reshape(-1)
-        chance[own["gram"]] += own["share"]
-    return np.log(chance)
-
-
-def with_perplexity(docs: DataFrame, model: DataFrame, text: str = "text", to: str = "perplexity") -> DataFrame:
-    """Add the perplexity per byte of each whole text; null and empty texts have only an end to predict."""
-    rows = model.select("order", "gram", "context", F.col("share").cast("float"), F.col("rest").cast("float")).toPandas()
-    kinds = {"order": "i4", "gram": "i4", "context": "i4", "share": "f4", "rest": "f4"}
-    packed = docs.sparkSession.sparkContext.broadcast(rows.to_records(index=False, column_dtypes=kinds).tobytes())
-
-    @F.pandas_udf("double")
-    def perplexity(texts: pd.Series) -> pd.Series:
-        table = _table(packed.value)
-        out = []
-        for text in texts:
-            total = size = 0
-            for grams in _grams(text):
-                total += float(table[grams].sum(dtype=np.float64))
-                size += len(grams)
-            out.append(np.exp(-total / size))
-        return pd.Series(out, dtype="float64")
-
-    return docs.withColumn(to, perplexity(F.col(text)))
+    table, unknown = model
+    head = table.where("frequent").select("gram", "value").toPandas().sort_values("gram")
+    arrays = (head["gram"].to_numpy(), head["value"].to_numpy()) if len(head) else (np.zeros(1, np.int64), np.zeros(1))
+    known = docs.sparkSession.sparkContext.broadcast(arrays)
+    kind = docs.schema["id"].dataType.simpleString()
+    grams = docs.select("id", "text").mapInPandas(partial(_looked_up, known, unknown), f"id {kind}, gram long, n int, score double, size long")
+    valued = grams.join(table.where("not frequent").select("gram", "value").hint("merge"), "gram", "left")
+    sums = valued.groupBy("id").agg(F.sum(F.col("score") + F.col("n") * F.coalesce("value", F.lit(0.0))).alias("score"), F.sum("size").alias("size"))
+    return sums.select("id", F.exp(-F.col("score") / F.col("size")).alias("perplexity"), "size")
 
 
 def judge(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", kept: float = KEPT) -> DataFrame:
     """Score documents and say which to keep: ``key``, ``lang``, perplexity and keep.
 
-    ``trusted`` holds the keys of trusted documents; the model is fitted to all of their
-    texts. For each language, the limits are the quantiles 1 - ``kept`` and ``kept`` of
-    the trusted documents' perplexity: text above them is unlike the language, text
-    below them repeats itself. A language without trusted documents, or null, takes the
-    limits of all. The trusted keys grow with the documents, so they are never
-    broadcast. Empty and null texts are kept, and so is all if nothing is trusted.
+    ``trusted`` holds the keys of trusted documents. The model is fitted to the whole
+    texts of one half of them, chosen by a hash of the key. The other half, which it has
+    not seen, sets the upper limit for each language: the ``kept`` quantile of their
+    perplexity. Text above it is unlike the language. The lower limit, the quantile
+    1 - ``kept`` of all trusted documents, finds text that only repeats common words. A
+    language without such documents, or null, takes the limits of all.
+
+    The trusted keys grow with the documents, so they are never broadcast. Texts
+    without words are kept, and so is all if nothing is trusted. Rows with the same
+    key are scored as one text and each returned.
     """
     rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"), F.col(lang).alias("lang"))
     good = trusted.select(F.col(key).alias("id")).distinct()
-    model = train(rows.join(good.hint("merge"), "id", "left_semi"))
-    scored = stored(with_perplexity(rows, model).select("id", "lang", "perplexity", (F.length(F.coalesce("text", F.lit(""))) == 0).alias("empty")), "quality-scores")
-    sample = scored.join(good, "id", "left_semi").where("not empty")
-    limits = lambda: F.percentile_approx("perplexity", F.array(F.lit(1 - kept), F.lit(kept)), F.lit(10000))
-    overall = sample.agg(limits()).first()[0] or [0.0, float("inf")]
+    unseen = F.pmod(F.xxhash64("id"), F.lit(2)) == 1
+    model = train(rows.where(~unseen).join(good.hint("merge"), "id", "left_semi"))
+    found = stored(perplexities(rows, model), "quality-scores").withColumnRenamed("id", "scored")
+    scored = rows.select("id", "lang").join(found, F.col("id").eqNullSafe(F.col("scored"))).drop("scored")
+    sample = scored.join(good, "id", "left_semi").where("size > 1")
+    limits = lambda: F.array(
+        F.coalesce(F.percentile_approx("perplexity", F.lit(1 - kept), F.lit(10000)), F.lit(0.0)),
+        F.coalesce(F.percentile_approx(F.when(unseen, F.col("perplexity")), F.lit(kept), F.lit(10000)), F.lit(float("inf"))),
+    )
+    overall = sample.agg(limits()).first()[0]
     by_lang = sample.where("lang is not null").groupBy("lang").agg(limits().alias("limits"))
     bound = F.coalesce("limits", F.array(*map(F.lit, overall)))
     inside = F.col("perplexity").between(bound[0], bound[1])
-    return scored.join(by_lang, "lang", "left").select(F.col("id").alias(key), F.col("lang").alias(lang), "perplexity", (F.col("empty") | inside).alias("keep"))
+    return scored.join(by_lang, "lang", "left").select(F.col("id").alias(key), F.col("lang").alias(lang), "perplexity", ((F.col("size") == 1) | inside).alias("keep"))

@@ -63,13 +63,55 @@ def test_quality_keeps_text_like_the_trusted_and_drops_junk(spark):
     assert all(r.keep for r in quality_model.judge(docs, trusted.limit(0)).collect())
 
 
-def test_model_shares_sum_to_one(spark):
-    import numpy as np
-
-    model = quality_model.train(spark.createDataFrame([("abracadabra abracadabra",), ("a banana",), (None,)], "text string")).toPandas()
-    kinds = {"order": "i4", "gram": "i4", "context": "i4", "share": "f4", "rest": "f4"}
-    table = quality_model._table(model[list(kinds)].astype(kinds).to_records(index=False).tobytes())
-    assert np.allclose(np.exp(table).reshape(-1, 256).sum(1), 1, atol=1e-3)
+def _word_chance(texts, word, before):
+    """Interpolated modified Kneser-Ney chance of a word after another, straight from its definition."""
+    from collections import Counter
+
+    def discounts(counts):
+        kinds = Counter(counts.values())
+        n1, n2, n3, n4 = (kinds[k] for k in range(1, 5))
+        y = n1 / (n1 + 2 * n2) if n1 and n2 else 0.5
+        raw = [k - (k + 1) * y * b / a if a and b else 0.5 * k for k, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
+        return [min(max(d, 0.05), k - 0.05) for k, d in enumerate(raw, 1)]
+
+    pairs = Counter(p for t in texts for w in [["<s>", *(t or "").split(), "</s>"]] for p in zip(w, w[1:]))
+    single = Counter(b for _, b in pairs)
+    cut, less = discounts(pairs), discounts(single)
+    total = sum(single.values())
+    low = sum(less[min(n, 3) - 1] for n in single.values()) / total / (len(single) + 1)
+    chance = low + (single[word] - less[min(single[word], 3) - 1]) / total if single[word] else low
+    after = {b: n for (a, b), n in pairs.items() if a == before}
+    if not after:
+        return chance
+    rest = sum(cut[min(n, 3) - 1] for n in after.values()) / sum(after.values())
+    own = (after[word] - cut[min(after[word], 3) - 1]) / sum(after.values()) if word in after else 0
+    return own + rest * chance
+
+
+def test_perplexity_equals_its_definition_with_and_without_frequent_ngrams(spark, monkeypatch):
+    import math
+
+    fitted = ["a b a c a b d", "b a b a", "e f a b\n a", "d d d d", "c", None, "a b c d e f g"]
+    texts = [*fitted, "x y z", "a x b", "", "b b b b a b", "g"]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id long, text string")
+    vocabulary = {w for t in fitted for w in (t or "").split()} | {"</s>", "unseen"}
+    for before in ("<s>", "a", "unseen"):
+        assert abs(sum(_word_chance(fitted, w, before) for w in vocabulary) - 1) < 1e-9
+    for frequent in (0, 8, 1 << 16):
+        monkeypatch.setattr(quality_model, "FREQUENT", frequent)
+        model = quality_model.train(docs.where(f"id < {len(fitted)}"))
+        for row in quality_model.perplexities(docs, model).collect():
+            words = ["<s>", *(texts[row.id] or "").split(), "</s>"]
+            want = math.exp(-sum(math.log(_word_chance(fitted, b, a)) for a, b in zip(words, words[1:])) / (len(words) - 1))
+            assert math.isclose(row.perplexity, want, rel_tol=1e-9), (frequent, texts[row.id])
+
+
+def test_quality_scores_rows_without_key_and_repeated_ones(spark):
+    rows = [(None, "a b", "en"), (1, "a b", None), (1, "a b", None), (2, None, "en"), (3, "a b a", "en"), (4, "b a", "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    trusted = docs.select("doc_id")
+    assert quality_model.judge(docs, trusted).count() == 6
+    assert quality_model.judge(docs.limit(0), trusted).count() == 0
 
 
 def test_mixing_reaches_given_shares(spark):
