@@ -2,7 +2,9 @@
 
 import random
 import re
+from dataclasses import replace
 
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from prepforge.llm import bpe, html_text, mixing, quality_model, secrets
@@ -88,7 +90,7 @@ def _word_chance(texts, word, before):
     return own + rest * chance
 
 
-def test_perplexity_equals_its_definition_with_and_without_frequent_ngrams(spark, monkeypatch):
+def test_perplexity_equals_its_definition_with_and_without_frequent_ngrams(spark):
     import math
 
     fitted = ["a b a c a b d", "b a b a", "e f a b\n a", "d d d d", "c", None, "a b c d e f g"]
@@ -97,15 +99,19 @@ def test_perplexity_equals_its_definition_with_and_without_frequent_ngrams(spark
     vocabulary = {w for t in fitted for w in (t or "").split()} | {"</s>", "unseen"}
     for before in ("<s>", "a", "unseen"):
         assert abs(sum(_word_chance(fitted, w, before) for w in vocabulary) - 1) < 1e-9
-    for frequent in (0, 8, 1 << 16):
-        monkeypatch.setattr(quality_model, "FREQUENT", frequent)
-        model = quality_model.train(docs.where(f"id < {len(fitted)}"))
+    model = quality_model.train(docs.where(f"id < {len(fitted)}"))
+    for frequent in (True, False):
+        model = replace(model, values=model.values.withColumn("frequent", F.lit(frequent)))
         for row in quality_model.perplexities(docs, model).collect():
             words = ["<s>", *(texts[row.id] or "").split(), "</s>"]
             want = math.exp(-sum(math.log(_word_chance(fitted, b, a)) for a, b in zip(words, words[1:])) / (len(words) - 1))
             assert math.isclose(row.perplexity, want, rel_tol=1e-9), (frequent, texts[row.id])
 
 
+def test_rare_words_stand_for_their_shape():
+    assert quality_model.shape("Then, he paid 1200 to  ÉCOLE-x!!".encode()).split() == [b"Xx,", b"x", b"x", b"9", b"x", b"xX-x!"]
+
+
 def test_quality_scores_rows_without_key_and_repeated_ones(spark):
     rows = [(None, "a b", "en"), (1, "a b", None), (1, "a b", None), (2, None, "en"), (3, "a b a", "en"), (4, "b a", "en")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
