@@ -29,8 +29,10 @@ from prepforge.llm.tables import stored
 
 #: Share of trusted documents of a language that lie within the limit on either side.
 KEPT = 0.998
-#: Words and pairs that make up one in so many are frequent; there are at most so many of each.
-FREQUENT = 1 << 18
+#: Words that make up one in so many are common, so there are at most so many; all others stand for their shape.
+COMMON = 1 << 16
+#: N-grams that make up one in so many are frequent, and there are at most so many pairs of them.
+FREQUENT = 1 << 20
 START, END = 1, 2
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _PIECE = 1 << 22
@@ -122,7 +124,7 @@ def train(texts: DataFrame) -> Model:
     texts = stored(texts.select("text"), "quality-texts")
     counts = stored(texts.mapInPandas(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "quality-vocabulary")
     size = counts.agg(F.sum("n")).first()[0] or 0
-    common = counts.where(F.col("n") * FREQUENT >= size).select("word").toPandas()["word"].to_numpy(np.int64).view(np.uint64)
+    common = counts.where(F.col("n") * COMMON >= size).select("word").toPandas()["word"].to_numpy(np.int64).view(np.uint64)
     vocabulary = context.broadcast(np.sort(common) if len(common) else np.zeros(1, np.uint64))
     counted = texts.mapInPandas(partial(_pair_counts, vocabulary), "gram long, a long, b long, n long")
     pairs = stored(counted.groupBy("gram", "a", "b").agg(F.sum("n").alias("n")), "quality-pairs")
