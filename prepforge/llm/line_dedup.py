@@ -1,60 +1,62 @@
-"""Repeated passages of lines, found as content-defined chunks.
+"""Repeated passages of lines.
 
-A rolling hash over the last two line hashes decides where a chunk of lines ends. The
-boundaries therefore move with the text: a passage is cut alike wherever it stands.
-Chunks of several lines that occur more than once are compared byte by byte with their
-first occurrence, and all others are removed.
+A passage is found by its parts: each two successive lines of it, and each long line.
+All parts of a repeated passage are repeated too, so together they cover it from its first
+line to its last, wherever it stands and however short it is. Parts are compared by a
+cryptographic digest; each one that stood earlier is removed. Blank lines belong to the
+line before them and are not compared.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
-import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import StringType
 
 from prepforge.llm.tables import stored
 
-LINES_PER_CHUNK = 3
-_MIX = np.uint64(0x9E3779B97F4A7C15)
+#: Characters from which a line is a passage of its own.
+LONG_LINE = 50
 
 
 def line_chunks(text: str | None) -> list[list[str]]:
-    """Cut the lines of a text into chunks; in order, they hold all its lines."""
-    lines = (text or "").split("\n")
-    if len(lines) < 3:
-        return [lines]
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, lines), np.uint64, len(lines))
-    rolled = (hashes[1:] * _MIX + hashes[:-1]) * _MIX >> np.uint64(32)
-    ends = np.flatnonzero(rolled % np.uint64(LINES_PER_CHUNK) == 0) + 2
-    cuts = [0, *ends[ends < len(lines)].tolist(), len(lines)]
-    return [lines[a:b] for a, b in zip(cuts, cuts[1:])]
+    """Each line that isn't blank, with the blank ones after it; in order, they hold all lines."""
+    chunks: list[list[str]] = [[]]
+    filled = False
+    for line in (text or "").split("\n"):
+        if line.strip():
+            if filled:
+                chunks.append([])
+            filled = True
+        chunks[-1].append(line)
+    return chunks
+
+
+def _parts(text: str | None) -> Iterator[tuple[int, bytes]]:
+    """Number and digest of each part: 2 n for line n if it is long, 2 n + 1 for lines n and n + 1 unless both are."""
+    lines = [line for line in (text or "").split("\n") if line.strip()]
+    for n, line in enumerate(lines):
+        long = len(line) >= LONG_LINE
+        if long:
+            yield 2 * n, blake2b(line.encode(), digest_size=16).digest()
+        if n + 1 < len(lines) and not (long and len(lines[n + 1]) >= LONG_LINE):
+            yield 2 * n + 1, blake2b(f"{line}\n{lines[n + 1]}".encode(), digest_size=16).digest()
 
 
 def _hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The chunks of several lines, by number, with their hashes."""
+    """The parts of each text by number; those that repeat an earlier one of the same text have no digest."""
     for batch in batches:
-        rows = [
-            (key, nth, xxhash.xxh64_intdigest("\n".join(chunk)) - (1 << 63))
-            for key, text in zip(batch["id"], batch["text"])
-            for nth, chunk in enumerate(line_chunks(text))
-            if len(chunk) > 1 and any(chunk)
-        ]
-        yield pd.DataFrame(rows, columns=["id", "nth", "hash"])
-
-
-@F.pandas_udf(ArrayType(StringType()))
-def _chosen(texts: pd.Series, numbers: pd.Series) -> pd.Series:
-    """The chunks with the given numbers."""
-    out = []
-    for text, wanted in zip(texts, numbers):
-        chunks = line_chunks(text)
-        out.append(["\n".join(chunks[n]) for n in wanted])
-    return pd.Series(out, dtype=object)
+        rows = []
+        for key, text in zip(batch["id"], batch["text"]):
+            seen: set[bytes] = set()
+            for nth, digest in _parts(text):
+                rows.append((key, nth, None if digest in seen else digest))
+                seen.add(digest)
+        yield pd.DataFrame(rows, columns=["id", "nth", "digest"])
 
 
 @F.pandas_udf(StringType())
@@ -63,29 +65,27 @@ def _without(texts: pd.Series, numbers: pd.Series) -> pd.Series:
     out = []
     for text, gone in zip(texts, numbers):
         gone = set(gone)
-        out.append("\n".join(line for n, chunk in enumerate(line_chunks(text)) if n not in gone for line in chunk))
+        out.append("\n".join(line for n, chunk in enumerate(line_chunks(text)) if n not in gone for line in chunk) if gone else text)
     return pd.Series(out, dtype=object)
 
 
 def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Remove passages of two or more lines that stood earlier, in this or another document.
+    """Remove passages of two or more lines, or of one long line, that stood earlier, in this or another document.
 
     Returns all rows and columns of ``docs`` with ``text`` shortened and the number of
-    removed chunks added as n_removed. The first occurrence, by ``key`` and then by
-    place, stays; so do single lines and blank passages. Null and empty texts are
-    returned as they are, a text that repeats whole becomes empty. ``key`` must be unique.
+    removed lines added as n_removed, blank ones not counted. Earlier means in a row with
+    a smaller ``key`` or further up in the same text. The first occurrence of every line
+    stays; so do repeated short lines between others. Null and empty texts are returned as
+    they are, a text that repeats whole becomes empty. ``key`` must be unique.
     """
     extra = [c for c in docs.columns if c != "n_removed"]
     rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    chunks = stored(rows.mapInPandas(_hashed, f"id {docs.schema[key].dataType.simpleString()}, nth int, hash long"), "line-chunks")
-    firsts = chunks.groupBy("hash").agg(F.min(F.struct("id", "nth")).alias("first"), F.count("*").alias("n")).where("n > 1").select("hash", "first")
-    marked = chunks.join(firsts, "hash").select("id", F.struct("nth", "hash", (F.struct("id", "nth") == F.col("first")).alias("first")).alias("chunk"))
-    wanted = marked.groupBy("id").agg(F.sort_array(F.collect_list("chunk")).alias("chunks"))
-    found = rows.join(wanted, "id").select("id", F.explode(F.arrays_zip("chunks", _chosen("text", "chunks.nth").alias("text"))).alias("c"))
-    found = stored(found.select("id", "c.chunks.nth", "c.chunks.hash", "c.chunks.first", "c.text"), "line-passages")
-    first = found.where("first").select("hash", F.col("text").alias("before"))
-    repeats = found.where("not first").join(first, "hash").where("text = before")
-    gone = stored(repeats.groupBy("id").agg(F.collect_list("nth").alias("gone")), "line-repeats")
-    joined = docs.select(*extra).join(gone.withColumnRenamed("id", "_gone_id"), F.col(key) == F.col("_gone_id"), "left")
+    parts = stored(rows.mapInPandas(_hashed, f"id {docs.schema[key].dataType.simpleString()}, nth int, digest binary"), "line-parts")
+    known = parts.where("digest is not null")
+    firsts = stored(known.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").select("digest", "first"), "line-firsts")
+    repeats = known.join(firsts.hint("merge"), "digest").where("id > first").select("id", "nth").unionByName(parts.where("digest is null").select("id", "nth"))
+    lines = repeats.select("id", F.explode(F.expr("sequence(shiftright(nth, 1), shiftright(nth + 1, 1))")).alias("line"))
+    gone = stored(lines.groupBy("id").agg(F.collect_set("line").alias("gone")), "line-repeats")
+    joined = docs.select(*extra).join(gone.withColumnRenamed("id", "_gone_id").hint("merge"), F.col(key) == F.col("_gone_id"), "left")
     kept = F.when(F.col("gone").isNull(), F.col(text)).otherwise(_without(F.col(text), F.coalesce("gone", F.array().cast("array<int>"))))
     return joined.select(*(kept.alias(c) if c == text else F.col(c) for c in extra), F.coalesce(F.size("gone"), F.lit(0)).alias("n_removed"))

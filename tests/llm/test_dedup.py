@@ -92,6 +92,24 @@ def test_repeated_passages_of_lines_go_and_first_ones_stay(spark):
     assert len(rows[3].text) < len(passage) / 2 and rows[3].n_removed > 0
 
 
+def test_short_repeated_passages_and_long_lines_go_whole(spark):
+    rnd = random.Random(8)
+    long = "a line that is long enough to be a passage of its own"
+    texts = ["\n".join(rnd.choice([*"abcdefghijkl", "", f"{long} {rnd.randint(1, 30)}"]) for _ in range(rnd.randint(1, 12))) for _ in range(80)]
+    texts += ["one\ntwo\n\nthree", "new\ntwo\n\nthree\nother", f"x1\n{long}\nx2", f"y1\n{long}\n\ny2", f"{long}\n{long}"]
+    rows = {r.doc_id: r for r in line_dedup.drop_repeated_lines(_table(spark, texts)).collect()}
+    seen = set()
+    for i, text in enumerate(texts):
+        lines, gone = [x for x in text.split("\n") if x], set()
+        for n, line in enumerate(lines):
+            for part in [(line,)] * (len(line) >= 50) + [(line, x) for x in lines[n + 1 : n + 2]]:
+                gone |= set(range(n, n + len(part))) if part in seen else set()
+                seen.add(part)
+        assert [x for x in rows[i].text.split("\n") if x] == [x for n, x in enumerate(lines) if n not in gone], i
+        assert rows[i].n_removed == len(gone)
+    assert [rows[i].text for i in range(81, 85)] == ["new\nother", f"x1\n{long}\nx2", "y1\ny2", ""]
+
+
 def test_line_chunks_hold_all_lines():
     for text in ("", "a", "a\n", "\n\n\n", "\n".join("abcdefgh" * 4)):
         assert "\n".join(line for chunk in line_dedup.line_chunks(text) for line in chunk) == text
