@@ -36,7 +36,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Sample documents to flatter shares of sources, languages and topics."""
+    """Sample and repeat documents to flatter shares of sources, languages and topics; a repeated one keeps its doc_id."""
     return mixing.mix(docs).select(*COLUMNS)
 
 

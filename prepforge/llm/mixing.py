@@ -2,7 +2,8 @@
 
 Tokens are summed for each combination of source, language and topic. Iterative
 proportional fitting then scales these weights until they match the target shares of all
-three at once, and each document is sampled with the probability of its combination.
+three at once, and each document is drawn at the rate of its combination: sampled, or
+repeated where the combination has fewer tokens than its share of the budget.
 All work is done by DataFrame functions.
 """
 
@@ -78,23 +79,30 @@ def rake(cells: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = N
 
 def mix(
     docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", lang: str = "lang",
-    targets: Mapping[str, Mapping[str, float]] | None = None, power: float = POWER, seed: int = SEED,
+    targets: Mapping[str, Mapping[str, float]] | None = None, power: float = POWER, seed: int = SEED, budget: int | None = None,
 ) -> DataFrame:
-    """Sample ``docs`` so that their tokens reach the target shares; see ``rake``.
-
-    Returns the sampled rows with all columns and n_tokens, topic and probability added.
-    Probabilities are as large as the shares allow: the scarcest combination is kept
-    whole. A row's draw depends on ``seed`` and ``key`` only, so copies of a row share
-    it. Null sources and languages are values of their own. Texts without words carry no
-    weight and take the probability of their combination, or are left out if it has no words.
+    """Draw rows of ``docs`` so that their tokens reach the target shares and add up to ``budget``; see ``rake``.
+
+    Without ``budget``, as many tokens are drawn as ``docs`` has. Returns the drawn rows
+    with all columns and n_tokens, topic, rate and draw added. The rate is the expected
+    number of draws of each row of a combination: a row is drawn as often as its whole
+    part says, and once more with the rest as probability; draw numbers them from 1. A
+    scarce combination is thus repeated and doesn't lower the others. The last draw
+    depends on ``seed`` and ``key`` only, so copies of a row share it. Null sources and
+    languages are values of their own. Texts without words carry no weight; they take the
+    rate of their combination, 1 at most, or are left out if it has no words.
     """
-    kept = [c for c in docs.columns if c not in ("n_tokens", "topic", "probability")]
+    kept = [c for c in docs.columns if c not in ("n_tokens", "topic", "rate", "draw")]
     rows = docs.select(*kept, topic_of(text).alias("topic"))
     cells = rows.groupBy(F.col(source).alias("source"), F.col(lang).alias("lang"), "topic").agg(F.sum(tokens_of(text)).alias("tokens"))
-    fitted = rake(stored(cells, "mix-tokens"), targets, power).where("tokens > 0").withColumn("ratio", F.col("weight") / F.col("tokens"))
-    most = fitted.agg(F.max("ratio")).first()[0] or 1.0
-    chances = stored(fitted.select(F.struct(*DIMENSIONS).alias("_cell"), (F.col("ratio") / most).alias("probability")), "mix-chances")
+    fitted = rake(stored(cells, "mix-tokens"), targets, power).where("tokens > 0")
+    tokens, weight = fitted.agg(F.sum("tokens"), F.sum("weight")).first()
+    wanted = float((tokens if budget is None else budget) or 0) / (weight or 1.0)
+    rates = stored(fitted.select(F.struct(*DIMENSIONS).alias("_cell"), (F.col("weight") * wanted / F.col("tokens")).alias("rate")), "mix-rates")
     own = F.struct(F.col(source).alias("source"), F.col(lang).alias("lang"), F.col("topic"))
-    draw = F.shiftrightunsigned(F.xxhash64(F.col(key), F.lit(seed)), 11) / float(1 << 53)
-    drawn = rows.join(chances, own.eqNullSafe(F.col("_cell"))).where(draw < F.col("probability")).drop("_cell")
-    return drawn.withColumn("n_tokens", tokens_of(text))
+    chance = F.shiftrightunsigned(F.xxhash64(F.col(key), F.lit(seed)), 11) / float(1 << 53)
+    rate = F.when((F.col("rate") > 1) & ~F.coalesce(F.col(text), F.lit("")).rlike(r"[^ \t-\r]"), 1.0).otherwise(F.col("rate"))
+    placed = rows.join(rates, own.eqNullSafe(F.col("_cell"))).drop("_cell").withColumn("rate", rate)
+    times = (F.floor("rate") + (chance < F.col("rate") - F.floor("rate")).cast("int")).cast("int")
+    drawn = placed.withColumn("draw", times).where("draw > 0").withColumn("n_tokens", tokens_of(text))
+    return drawn.select(*kept, "topic", "rate", "n_tokens", F.explode(F.sequence(F.lit(1), F.col("draw"))).alias("draw"))

@@ -82,5 +82,5 @@ def documents_without_repeated_strings(spark: SparkSession, tables_dir: str) ->
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents sampled to flatter shares of sources, languages and topics."""
-    return mixing.mix(read_table(spark, tables_dir, "documents")).select("doc_id", "source", "lang", "topic", "n_tokens", "probability")
+    """Documents sampled and repeated to flatter shares of sources, languages and topics."""
+    return mixing.mix(read_table(spark, tables_dir, "documents")).select("doc_id", "source", "lang", "topic", "n_tokens", "rate", "draw")

@@ -129,3 +129,14 @@ def test_mixing_reaches_given_shares(spark):
     assert mixing.mix(docs.limit(0)).count() == 0
     again = mixing.mix(docs.repartition(5), targets={"lang": {"en": 0.7, "de": 0.3}}, power=0.0)
     assert set(mixed.doc_id) == {r.doc_id for r in again.select("doc_id").collect()}
+
+
+def test_a_stray_source_is_repeated_and_does_not_shrink_the_others(spark):
+    rows = [(i, "w " * 20, "big" if i % 4 else "mid", "en") for i in range(4000)] + [(4000, "w " * 20, "stray", "en"), (4001, " ", "stray", "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    for budget, tokens in ((None, 80_020), (20_000, 20_000), (200_000, 200_000)):
+        mixed = mixing.mix(docs, budget=budget).toPandas()
+        assert abs(mixed.n_tokens.sum() / tokens - 1) < 0.05
+        times = mixed.groupby("doc_id").agg(n=("draw", "size"), last=("draw", "max"), rate=("rate", "first"))
+        assert (times.n == times["last"]).all() and ((times.n - times.rate).abs() < 1).all()
+        assert times.n[4000] >= 2 and times.n.get(4001, 0) <= 1
