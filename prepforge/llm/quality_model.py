@@ -1,9 +1,8 @@
 """Text quality by the perplexity of a Kneser-Ney n-gram model of trusted text.
 
 The model predicts each word from the one before it, with interpolation and modified
-Kneser-Ney discounts. Rare words stand for their shape: "Then," and "Paris," are both
-"Xx,". The table of word pairs grows with the trusted text that it is fitted to; it is
-spread over the cluster and never gathered.
+Kneser-Ney discounts. Its tables hold every word and word pair of the trusted text that
+it is fitted to, so they grow with it; they are spread over the cluster and never gathered.
 
 The logarithm of a text's chance is a sum of one value for each of its words and pairs:
 a known word adds its own chance and the weight it leaves to unseen followers, a known
@@ -21,7 +20,6 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,72 +27,41 @@ from prepforge.llm.tables import stored
 
 #: Share of trusted documents of a language that lie within the limit on either side.
 KEPT = 0.998
-#: Words that make up one in so many are common, so there are at most so many; all others stand for their shape.
-COMMON = 1 << 16
-#: N-grams that make up one in so many are frequent, and there are at most so many pairs of them.
+#: N-grams that make up one in so many are frequent; there are at most so many words and pairs each.
 FREQUENT = 1 << 20
 START, END = 1, 2
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _PIECE = 1 << 22
 
 
-#: Shape of each byte: letters by case, digits, and other characters as they are.
-_SHAPES = bytes(
-    ord("X") if 65 <= b <= 90 else ord("x") if 97 <= b <= 122 or b >= 128 else ord("9") if 48 <= b <= 57 else b for b in range(256)
-)
-
-
-def shape(text: bytes) -> bytes:
-    """The shapes of the words of a text, each run of equal ones written once."""
-    shapes = np.frombuffer(text.translate(_SHAPES), np.uint8)
-    return shapes[np.diff(shapes, prepend=0) != 0].tobytes()
-
-
-def _hashes(words: list[bytes], seed: int = 0) -> np.ndarray:
-    return np.fromiter(map(partial(xxhash.xxh3_64_intdigest, seed=seed), words), np.uint64, len(words))
-
-
-def _words(text: str | None, vocabulary: np.ndarray) -> np.ndarray:
-    """Hashes of the words between blanks, or of their shapes if not in the sorted ``vocabulary``, with a start and an end."""
-    data = (text or "").encode()
-    words = _hashes(data.split())
-    if len(words):
-        common = vocabulary[np.minimum(np.searchsorted(vocabulary, words), len(vocabulary) - 1)] == words
-        words = np.where(common, words, _hashes(shape(data).split(), 1))
-    return np.concatenate([np.array([START], np.uint64), words, np.array([END], np.uint64)])
+def _words(text: str | None) -> np.ndarray:
+    """Hashes of the words between blanks, with a start and an end."""
+    words = (text or "").encode().split()
+    return np.fromiter((START, *map(xxhash.xxh3_64_intdigest, words), END), np.uint64, len(words) + 2)
 
 
 def _pairs(words: np.ndarray) -> np.ndarray:
     return (words[:-1] * _MIX) ^ words[1:]
 
 
-def _pieces(texts: pd.Series, read) -> Iterator[list[np.ndarray]]:
-    """What ``read`` makes of each text, in lists of bounded size."""
-    parts, size = [], 0
-    for text in texts:
-        parts.append(read(text))
-        size += len(parts[-1])
-        if size > _PIECE:
-            yield parts
-            parts, size = [], 0
-    if parts:
-        yield parts
-
-
-def _word_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for parts in _pieces(batch["text"], lambda text: _hashes((text or "").encode().split())):
-            word, n = np.unique(np.concatenate(parts), return_counts=True)
-            yield pd.DataFrame({"word": word.view(np.int64), "n": n})
+def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Word pairs (gram, a, b) of the texts and how often they occur."""
 
+    def count(parts: list[np.ndarray]) -> pd.DataFrame:
+        grams, a, b = (np.concatenate(x) for x in zip(*((_pairs(w), w[:-1], w[1:]) for w in parts)))
+        gram, place, n = np.unique(grams, return_index=True, return_counts=True)
+        return pd.DataFrame({"gram": gram.view(np.int64), "a": a[place].view(np.int64), "b": b[place].view(np.int64), "n": n})
 
-def _pair_counts(vocabulary, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Word pairs (gram, a, b) of the texts and how often they occur."""
     for batch in batches:
-        for parts in _pieces(batch["text"], partial(_words, vocabulary=vocabulary.value)):
-            grams, a, b = (np.concatenate(x) for x in zip(*((_pairs(w), w[:-1], w[1:]) for w in parts)))
-            gram, place, n = np.unique(grams, return_index=True, return_counts=True)
-            yield pd.DataFrame({"gram": gram.view(np.int64), "a": a[place].view(np.int64), "b": b[place].view(np.int64), "n": n})
+        parts, size = [], 0
+        for text in batch["text"]:
+            parts.append(_words(text))
+            size += len(parts[-1])
+            if size > _PIECE:
+                yield count(parts)
+                parts, size = [], 0
+        if parts:
+            yield count(parts)
 
 
 def _discount(counts: DataFrame) -> Column:
@@ -108,25 +75,18 @@ def _discount(counts: DataFrame) -> Column:
 
 @dataclass(frozen=True)
 class Model:
-    """Values of words and pairs (gram, value, frequent), the common words, and the logarithm of an unknown word's chance.
+    """Values of words and pairs (gram, value, frequent), and the logarithm of an unknown word's chance.
 
     A text's logarithm is that for each of its words and its end, plus the values of all its n-grams.
     """
 
     values: DataFrame
-    vocabulary: Broadcast
     unknown: float
 
 
 def train(texts: DataFrame) -> Model:
     """Fit the model to all rows of a column ``text``. Without texts, it knows no word."""
-    context = texts.sparkSession.sparkContext
-    texts = stored(texts.select("text"), "quality-texts")
-    counts = stored(texts.mapInPandas(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "quality-vocabulary")
-    size = counts.agg(F.sum("n")).first()[0] or 0
-    common = counts.where(F.col("n") * COMMON >= size).select("word").toPandas()["word"].to_numpy(np.int64).view(np.uint64)
-    vocabulary = context.broadcast(np.sort(common) if len(common) else np.zeros(1, np.uint64))
-    counted = texts.mapInPandas(partial(_pair_counts, vocabulary), "gram long, a long, b long, n long")
+    counted = texts.select("text").mapInPandas(_counted, "gram long, a long, b long, n long")
     pairs = stored(counted.groupBy("gram", "a", "b").agg(F.sum("n").alias("n")), "quality-pairs")
     taken = _discount(pairs)
     contexts = pairs.groupBy("a").agg(F.sum("n").alias("total"), (F.sum(taken) / F.sum("n")).alias("rest"))
@@ -141,14 +101,12 @@ def train(texts: DataFrame) -> Model:
         F.coalesce("a", "b").alias("gram"),
         (F.coalesce(F.log("chance") - float(np.log(unknown)), F.lit(0.0)) + F.coalesce(F.log("rest"), F.lit(0.0))).alias("value"), frequent(F.col("total")),
     )
-    backed = F.col("rest") * F.col("chance")
-    double = pairs.join(contexts, "a").join(chances, "b").select(
-        "gram", F.log(((F.col("n") - taken) / F.col("total") + backed) / backed).alias("value"), frequent(F.col("n"))
-    )
-    return Model(stored(single.unionByName(double), "quality-model"), vocabulary, float(np.log(unknown)))
+    gains = pairs.join(contexts, "a").select("gram", "b", ((F.col("n") - taken) / F.col("total") / F.col("rest")).alias("gain"), frequent(F.col("n")))
+    double = gains.join(chances, "b").select("gram", F.log1p(F.col("gain") / F.col("chance")).alias("value"), "frequent")
+    return Model(stored(single.unionByName(double), "quality-model"), float(np.log(unknown)))
 
 
-def _looked_up(known, vocabulary, unknown: float, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _looked_up(known, unknown: float, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """N-grams of each document that aren't frequent; its first row holds the sum of all others and its size."""
     grams, values = known.value
 
@@ -160,7 +118,7 @@ def _looked_up(known, vocabulary, unknown: float, batches: Iterator[pd.DataFrame
     for batch in batches:
         rows, held = [], 0
         for key, text in zip(batch["id"], batch["text"]):
-            words = _words(text, vocabulary.value)
+            words = _words(text)
             gram, n = np.unique(np.concatenate([words, _pairs(words)]).view(np.int64), return_counts=True)
             place = np.minimum(np.searchsorted(grams, gram), len(grams) - 1)
             found = grams[place] == gram
@@ -186,7 +144,7 @@ def perplexities(docs: DataFrame, model: Model) -> DataFrame:
     arrays = (head["gram"].to_numpy(), head["value"].to_numpy()) if len(head) else (np.zeros(1, np.int64), np.zeros(1))
     known = docs.sparkSession.sparkContext.broadcast(arrays)
     kind = docs.schema["id"].dataType.simpleString()
-    grams = docs.select("id", "text").mapInPandas(partial(_looked_up, known, model.vocabulary, model.unknown), f"id {kind}, gram long, n int, score double, size long")
+    grams = docs.select("id", "text").mapInPandas(partial(_looked_up, known, model.unknown), f"id {kind}, gram long, n int, score double, size long")
     valued = grams.join(model.values.where("not frequent").select("gram", "value").hint("merge"), "gram", "left")
     sums = valued.groupBy("id").agg(F.sum(F.col("score") + F.col("n") * F.coalesce("value", F.lit(0.0))).alias("score"), F.sum("size").alias("size"))
     return sums.select("id", F.exp(-F.col("score") / F.col("size")).alias("perplexity"), "size")

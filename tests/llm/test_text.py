@@ -108,8 +108,11 @@ def test_perplexity_equals_its_definition_with_and_without_frequent_ngrams(spark
             assert math.isclose(row.perplexity, want, rel_tol=1e-9), (frequent, texts[row.id])
 
 
-def test_rare_words_stand_for_their_shape():
-    assert quality_model.shape("Then, he paid 1200 to  ÉCOLE-x!!".encode()).split() == [b"Xx,", b"x", b"x", b"9", b"x", b"xX-x!"]
+def test_rare_words_count_on_their_own(spark):
+    fitted = "the " * 70_000 + "quokka"
+    docs = spark.createDataFrame([(0, fitted), (1, "quokka"), (2, "zzxqj")], "id long, text string")
+    found = {r.id: r.perplexity for r in quality_model.perplexities(docs, quality_model.train(docs.where("id = 0"))).collect()}
+    assert found[1] < found[2]
 
 
 def test_quality_scores_rows_without_key_and_repeated_ones(spark):
