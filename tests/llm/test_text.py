@@ -115,6 +115,21 @@ def test_rare_words_count_on_their_own(spark):
     assert found[1] < found[2]
 
 
+def test_toxic_documents_are_not_trusted(spark, tmp_path):
+    import corpus_pipeline
+    from prepforge.llm import queries
+
+    rnd = random.Random(10)
+    # Texts made up for the test; words of their own mark the toxic ones.
+    texts = [" ".join(rnd.choice("the sun was over a small town".split()) if i < 200 else rnd.choice(["vex", "grob", f"q{rnd.random()}"]) for _ in range(60)) for i in range(260)]
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string, n_chars long")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    docs.selectExpr("doc_id", "1 as quality", "int(doc_id >= 200) as toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    kept = {r.doc_id for r in queries.document_quality(spark, str(tmp_path)).where("keep").collect()}
+    assert len(kept) >= 190 and max(kept) < 200
+    assert {r.doc_id for r in corpus_pipeline.keep_good_text(spark, docs, str(tmp_path)).collect()} == kept
+
+
 def test_quality_scores_rows_without_key_and_repeated_ones(spark):
     rows = [(None, "a b", "en"), (1, "a b", None), (1, "a b", None), (2, None, "en"), (3, "a b a", "en"), (4, "b a", "en")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
