@@ -18,8 +18,9 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents whose text is unlike that of well-rated ones."""
-    trusted = read_table(spark, tables_dir, "labels").where("quality = 1 and toxic = 0")
-    rejected = stored(quality_model.judge(docs, trusted).where("not keep").select("doc_id"), "pipeline-rejected")
+    labels = read_table(spark, tables_dir, "labels")
+    good = "quality = 1 and toxic = 0"
+    rejected = stored(quality_model.judge(docs, labels.where(good), labels.where(f"not ({good})")).where("not keep").select("doc_id"), "pipeline-rejected")
     return docs.join(rejected, "doc_id", "left_anti").select(*COLUMNS)
 
 

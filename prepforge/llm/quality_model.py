@@ -25,8 +25,10 @@ from pyspark.sql import functions as F
 
 from prepforge.llm.tables import stored
 
-#: Share of trusted documents of a language that lie within the limit on either side.
+#: Share of trusted documents of a language that lie within the limit on either side if no poor ones are known.
 KEPT = 0.998
+#: Steps of the perplexity's logarithm in which limits are placed.
+STEPS = 100
 #: N-grams that make up one in so many are frequent; there are at most so many words and pairs each.
 FREQUENT = 1 << 20
 START, END = 1, 2
@@ -150,33 +152,64 @@ def perplexities(docs: DataFrame, model: Model) -> DataFrame:
     return sums.select("id", F.exp(-F.col("score") / F.col("size")).alias("perplexity"), "size")
 
 
-def judge(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", kept: float = KEPT) -> DataFrame:
-    """Score documents and say which to keep: ``key``, ``lang``, perplexity and keep.
+def _limits(kept: float, rows: pd.DataFrame) -> pd.DataFrame:
+    """First and last step to keep (lang, low, high), from the counts (lang, step, good, unseen, poor) of one language."""
+    rows = rows.sort_values("step")
+    steps, poor = rows["step"].to_numpy(), rows["poor"].to_numpy()
+
+    def edge(steps: np.ndarray, good: np.ndarray, poor: np.ndarray) -> int:
+        """The first step to keep, if those before it are dropped."""
+        lost = np.concatenate([[0], good.cumsum()]) / good.sum()
+        caught = np.concatenate([[0], poor.cumsum()]) / max(poor.sum(), 1)
+        start = np.argmax(caught - lost) if poor.any() else np.flatnonzero(lost <= 1 - kept)[-1]
+        return steps[start:][good[start:] > 0][0]
+
+    low = edge(steps, rows["good"].to_numpy(), poor)
+    high = edge(steps[::-1], rows["unseen"].to_numpy()[::-1], poor[::-1])
+    return pd.DataFrame({"lang": rows["lang"].iloc[:1], "low": [low], "high": [high]})
 
-    ``trusted`` holds the keys of trusted documents. The model is fitted to the whole
-    texts of one half of them, chosen by a hash of the key. The other half, which it has
-    not seen, sets the upper limit for each language: the ``kept`` quantile of their
-    perplexity. Text above it is unlike the language. The lower limit, the quantile
-    1 - ``kept`` of all trusted documents, finds text that only repeats common words. A
-    language without such documents, or null, takes the limits of all.
 
-    The trusted keys grow with the documents, so they are never broadcast. Texts
-    without words are kept, and so is all if nothing is trusted. Rows with the same
+def judge(
+    docs: DataFrame, trusted: DataFrame, poor: DataFrame | None = None,
+    key: str = "doc_id", text: str = "text", lang: str = "lang", kept: float = KEPT,
+) -> DataFrame:
+    """Score documents and say which to keep: ``key``, ``lang``, perplexity and keep.
+
+    ``trusted`` and ``poor`` hold the keys of documents known as good and as bad. The
+    model is fitted to the whole texts of one half of the trusted ones, chosen by a hash
+    of the key. The limits of each language are placed where the share of poor documents
+    caught exceeds the share of trusted ones lost by most. Text above the upper limit is
+    unlike the language; it is placed by the trusted documents that the model has not
+    seen. Text below the lower one only repeats common words; it is placed by all trusted
+    documents, as copies of those seen score low too. Without poor documents, a share
+    ``kept`` of the trusted ones lies within each limit. A language that lacks unseen
+    trusted documents, or poor ones while others have some, or null, takes the limits of all.
+
+    The known keys grow with the documents, so they are never broadcast. Texts without
+    words are kept, and so is all if no unseen document is trusted. Rows with the same
     key are scored as one text and each returned.
     """
     rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"), F.col(lang).alias("lang"))
     good = trusted.select(F.col(key).alias("id")).distinct()
+    bad = good.limit(0) if poor is None else poor.select(F.col(key).alias("id")).distinct()
     unseen = F.pmod(F.xxhash64("id"), F.lit(2)) == 1
     model = train(rows.where(~unseen).join(good.hint("merge"), "id", "left_semi"))
     found = stored(perplexities(rows, model), "quality-scores").withColumnRenamed("id", "scored")
     scored = rows.select("id", "lang").join(found, F.col("id").eqNullSafe(F.col("scored"))).drop("scored")
-    sample = scored.join(good, "id", "left_semi").where("size > 1")
-    limits = lambda: F.array(
-        F.coalesce(F.percentile_approx("perplexity", F.lit(1 - kept), F.lit(10000)), F.lit(0.0)),
-        F.coalesce(F.percentile_approx(F.when(unseen, F.col("perplexity")), F.lit(kept), F.lit(10000)), F.lit(float("inf"))),
+    scored = scored.withColumn("step", F.floor(F.log("perplexity") * STEPS))
+    known = good.withColumn("good", F.lit(1)).unionByName(bad.withColumn("good", F.lit(0)))
+    sample = scored.where("size > 1").join(known.hint("merge"), "id")
+    counts = stored(sample.groupBy("lang", "step").agg(
+        F.sum("good").alias("good"), F.sum(F.when(unseen, F.col("good")).otherwise(0)).alias("unseen"), F.sum(1 - F.col("good")).alias("poor")
+    ), "quality-steps")
+    total = counts.groupBy("step").agg(*(F.sum(c).alias(c) for c in ("good", "unseen", "poor"))).select(F.lit("").alias("lang"), "*").toPandas()
+    if not total["unseen"].sum():
+        return scored.select(F.col("id").alias(key), F.col("lang").alias(lang), "perplexity", F.lit(True).alias("keep"))
+    overall = _limits(kept, total).iloc[0]
+    kinds = counts.groupBy("lang").agg(F.sum("unseen").alias("u"), F.sum("poor").alias("p")).where(F.col("u") > 0)
+    kinds = kinds.where("p > 0") if total["poor"].any() else kinds
+    by_lang = counts.join(kinds.select("lang"), "lang", "left_semi").groupBy("lang").applyInPandas(
+        lambda rows: _limits(kept, rows), f"lang {docs.schema[lang].dataType.simpleString()}, low long, high long"
     )
-    overall = sample.agg(limits()).first()[0]
-    by_lang = sample.where("lang is not null").groupBy("lang").agg(limits().alias("limits"))
-    bound = F.coalesce("limits", F.array(*map(F.lit, overall)))
-    inside = F.col("perplexity").between(bound[0], bound[1])
+    inside = F.col("step").between(F.coalesce("low", F.lit(int(overall["low"]))), F.coalesce("high", F.lit(int(overall["high"]))))
     return scored.join(by_lang, "lang", "left").select(F.col("id").alias(key), F.col("lang").alias(lang), "perplexity", ((F.col("size") == 1) | inside).alias("keep"))

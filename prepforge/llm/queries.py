@@ -53,8 +53,9 @@ def page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Perplexity of each document under a model of the well-rated ones, and whether to keep it."""
-    trusted = read_table(spark, tables_dir, "labels").where("quality = 1 and toxic = 0")
-    return quality_model.judge(read_table(spark, tables_dir, "documents"), trusted)
+    labels = read_table(spark, tables_dir, "labels")
+    good = "quality = 1 and toxic = 0"
+    return quality_model.judge(read_table(spark, tables_dir, "documents"), labels.where(good), labels.where(f"not ({good})"))
 
 
 def _spelled(spans: Column) -> Column:

@@ -115,6 +115,17 @@ def test_rare_words_count_on_their_own(spark):
     assert found[1] < found[2]
 
 
+def test_limits_are_placed_by_good_and_poor_documents(spark):
+    rnd = random.Random(9)
+    words = "the sun was over a small town and people went to work in their own way every day".split()
+    # Texts made up for the test; every hundredth trusted one is as garbled as the poor ones.
+    garbled = lambda: " ".join(rnd.choice(words) if rnd.random() < 0.5 else f"q{rnd.random()}" for _ in range(80))
+    texts = [garbled() if i % 100 == 1 else " ".join(rnd.choice(words) for _ in range(80)) for i in range(600)] + [garbled() for _ in range(100)]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    keep = {r.doc_id: r.keep for r in quality_model.judge(docs, docs.where("doc_id < 600"), docs.where("doc_id between 600 and 649")).collect()}
+    assert sum(keep[i] for i in range(600)) >= 570 and sum(keep[i] for i in range(650, 700)) <= 2
+
+
 def test_toxic_documents_are_not_trusted(spark, tmp_path):
     import corpus_pipeline
     from prepforge.llm import queries
