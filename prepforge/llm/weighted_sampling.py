@@ -10,15 +10,14 @@ weights over the sum of the larger ones. All work is done by DataFrame functions
 
 from __future__ import annotations
 
-from functools import reduce
-
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from prepforge.llm.tables import stored
 
-SAMPLES = 24
+#: With so many, the standard error of a likeness of 0.8 is 0.035.
+SAMPLES = 128
 #: Samples drawn in one pass over a row; wider rows no longer compile to fast code.
 TOGETHER = 8
 BLANKS = " \t\n\x0b\x0c\r"
@@ -66,7 +65,7 @@ def signatures(texts: DataFrame, samples: int = SAMPLES) -> DataFrame:
 
 def likeness(a: str, b: str, samples: int = SAMPLES) -> Column:
     """Share of equal samples of two signature columns."""
-    return reduce(lambda x, y: x + y, ((F.get(a, n) == F.get(b, n)).cast("int") for n in range(samples))) / float(samples)
+    return F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda same: same)) / float(samples)
 
 
 def spelled(signature: str) -> Column:

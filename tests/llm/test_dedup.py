@@ -144,6 +144,6 @@ def test_weighted_fingerprints_estimate_generalised_jaccard(spark):
         if text.split() and edited.split():
             a, b = Counter(text.split()), Counter(edited.split())
             off.append(rows[i].near_edited - sum((a & b).values()) / sum((a | b).values()))
-    assert abs(np.mean(off)) < 0.04 and np.std(off) < 0.16
+    assert abs(np.mean(off)) < 0.04 and np.std(off) < 0.06
     assert rows[0].fingerprint == rows[30].fingerprint and rows[90].fingerprint == rows[91].fingerprint
     assert weighted_sampling.compare_with_edits(_table(spark, ["a"]).limit(0)).count() == 0
