@@ -23,10 +23,12 @@ HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collap
 #: Elements without content, elements whose content is not markup, and elements never shown.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 RAW = {"script", "style", "textarea", "title"}
-UNSEEN = set("script style head title template noscript datalist object iframe audio video canvas svg math select".split())
+UNSEEN = set("script style head title template noscript datalist object iframe audio video canvas defs desc metadata symbol annotation annotation-xml".split())
 #: Elements on lines of their own, and those with a blank line around them.
 BLOCKS = set("address article aside body center dd details dialog div dt fieldset figcaption figure footer form header html legend li main nav search section summary".split())
 SPACED = set("blockquote dl h1 h2 h3 h4 h5 h6 hr ol p pre table ul menu".split())
+#: What stands in a row; authors also put forms around cells.
+CELLS = {"td", "th", "form"}
 #: What a start tag closes by itself, and the elements it doesn't look beyond.
 IMPLIED_END = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -90,6 +92,8 @@ def parse(html: str) -> Element:
             end = re.compile(f"</{tag}[^>]*>", re.IGNORECASE).search(html, at)
             element.children.append(unescape(html[at : end.start() if end else len(html)]))
             at = end.end() if end else len(html)
+        elif token[3].endswith("/") and any(x.tag in ("svg", "math") for x in path):
+            continue
         elif tag not in VOID and len(path) < MOST_DEPTH:
             path.append(element)
     return root
@@ -144,23 +148,48 @@ def _lines(element: Element, kept: bool = False) -> list[str]:
 
 
 def _table(element: Element, layout: Layout) -> None:
-    """Rows of cells, each column as wide as its widest line; captions stand above."""
+    """Rows of cells, each column as wide as its widest line; captions stand above, and before them what is in no cell."""
     rows: list[list[list[str]]] = []
-    waiting = [c for c in element.children if isinstance(c, Element) and c.seen()][::-1]
+    loose, above = Element("span", {}), []
+    waiting = element.children[::-1]
     while waiting:
         part = waiting.pop()
-        if part.tag in ("thead", "tbody", "tfoot"):
-            waiting += [c for c in part.children if isinstance(c, Element) and c.seen()][::-1]
+        if isinstance(part, str):
+            loose.children.append(part)
+        elif not part.seen():
+            continue
+        elif part.tag in ("thead", "tbody", "tfoot"):
+            waiting += part.children[::-1]
         elif part.tag == "tr":
-            rows.append([_lines(c) for c in part.children if isinstance(c, Element) and c.seen()])
+            rows.append([_lines(c) for c in part.children if isinstance(c, Element) and c.tag in CELLS and c.seen()])
+            loose.children += [c for c in part.children if isinstance(c, str) or c.tag not in CELLS]
         else:
-            layout.block(_lines(part))
+            (above if part.tag in CELLS or part.tag == "caption" else loose.children).append(part)
+    _flow(loose, layout, False)
+    layout.end_line(2)
+    for part in above:
+        layout.block(_lines(part))
     widths = [max((len(line) for cell in column for line in cell), default=0) for column in zip_longest(*rows, fillvalue=[])]
     for row in rows:
         for line in zip_longest(*row, fillvalue=""):
             layout.block(["  ".join(text.ljust(width) for text, width in zip(line, widths)).rstrip()])
 
 
+def _options(element: Element) -> list[Element]:
+    inner = [c for c in element.children if isinstance(c, Element) and c.seen()]
+    return [x for c in inner for x in ([c] if c.tag == "option" else _options(c))]
+
+
+def _select(element: Element, layout: Layout) -> None:
+    """The chosen option of a menu, the first one if none is; all options of a list."""
+    options = _options(element)
+    if "multiple" not in element.attributes and element.attributes.get("size", "1") in ("", "0", "1"):
+        options = [x for x in options if "selected" in x.attributes][-1:] or options[:1]
+    for n, option in enumerate(options):
+        layout.end_line() if n else None
+        _flow(option, layout, False)
+
+
 def _flow(element: Element, layout: Layout, kept: bool) -> None:
     """Write what an element shows."""
     number = int(element.attributes["start"]) if element.attributes.get("start", "").isdecimal() else 1
@@ -170,7 +199,7 @@ def _flow(element: Element, layout: Layout, kept: bool) -> None:
             continue
         if not child.seen():
             continue
-        tag, breaks = child.tag, 2 if child.tag in SPACED else 1 if child.tag in BLOCKS else 0
+        tag, breaks = child.tag, 2 if child.tag in SPACED else 1 if child.tag in BLOCKS or child.tag == "text" else 0
         if tag == "br":
             layout.end_line(min(layout.breaks + 1, 2) if not layout.line else 1)
             continue
@@ -178,6 +207,8 @@ def _flow(element: Element, layout: Layout, kept: bool) -> None:
             layout.end_line(breaks if tag not in ("ul", "ol", "menu") or element.tag != "li" else 1)
         if tag == "table":
             _table(child, layout)
+        elif tag == "select":
+            _select(child, layout)
         elif tag == "li":
             mark = f"{number}. " if element.tag == "ol" else "- "
             number += 1

@@ -31,6 +31,12 @@ def test_page_text_is_laid_out():
     ]
 
 
+def test_text_outside_cells_and_in_drawings_formulas_and_menus_is_kept():
+    page = """<table>loose <b>text</b><tr>more<td>a<td>b</table><p>Pick <select><option>one<option selected>two</select> of
+    <math><mi>x</mi><mo>+</mo><mn>1</mn></math><svg><defs/><title>no</title><path d="M0"/><text>label</text></svg>"""
+    assert html_text.visible_text(page).split("\n") == ["loose textmore", "", "a  b", "", "Pick two of x+1", "label"]
+
+
 def test_odd_pages_do_not_fail(spark):
     odd = [None, "", "<", "<a b='", "</p></table>q", "<div>" * 5000 + "deep", "<!-- open", "<script>never closed", "a<br><br>b", "<table><td>x"]
     rows = html_text.extract_text(spark.createDataFrame([(x,) for x in odd], "html string")).collect()
