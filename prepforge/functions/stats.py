@@ -6,12 +6,11 @@ column (and every group, when ``keys`` holds grouping columns) at once.
 
 Exact quantiles have two plans:
 
-- ``sorted`` (the default): weighted order statistics over the distinct values.
-  Values are first counted per (group, column, value), which collapses hot values,
-  then range partitioned and given running counts; each requested rank is found by
-  a join against those running counts, and the two neighbouring order statistics
+- ``digits`` (the default): selection digit by digit. Values are counted by sign and
+  magnitude first; the bins that hold a wanted rank are then cut into ever finer ones
+  until each holds a single value. Only counts of bins are shuffled, never values, and
+  nothing per group has to fit in one task. The two order statistics next to a quantile
   are interpolated with NumPy's linear formula, so results equal pandas' bit for bit.
-  Nothing per group has to fit in one task.
 - ``buffer``: Spark's ``percentile`` aggregate, whose buffer maps each distinct value
   to its count, merged per (group, column) in one task. Fewer stages, but its
   interpolation formula can differ from pandas in the last bit, which matters when
@@ -21,11 +20,15 @@ Exact quantiles have two plans:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from prepforge.session import stored
+
 METHOD_CONF = "spark.prepforge.quantile.method"
 APPROX_ACCURACY = 10_000
+#: Parts into which a bin that holds a wanted rank is cut.
+FINER_BINS = 4096
 
 
 def _keys(keys) -> list[Column]:
@@ -77,7 +80,7 @@ def with_shape_stats(stats: DataFrame) -> DataFrame:
 
 
 def _method(spark) -> str:
-    return spark.conf.get(METHOD_CONF, "auto")
+    return spark.conf.get(METHOD_CONF, "digits")
 
 
 def quantile_names(probs) -> list[str]:
@@ -90,54 +93,62 @@ def _buffer_quantiles(long_df: DataFrame, keys, probs) -> DataFrame:
     return out.select(*_keys(keys), *[F.col("_qs")[i].alias(n) for i, n in enumerate(quantile_names(probs))])
 
 
-def _sorted_quantiles(long_df: DataFrame, keys, probs) -> DataFrame:
-    spark = long_df.sparkSession
+def _magnitude(v: Column) -> Column:
+    """Bin of a value by sign and size, 16 for each power of two; grows with the value."""
+    size = F.floor(F.least(F.log2(F.abs(v)), F.lit(2000.0)) * 16) + 20_000
+    return F.when(v == 0, F.lit(0)).otherwise(F.signum(v).cast("bigint") * size)
+
+
+def _bins_with_ranks(counts: DataFrame, keys: list[str], within: list[str]) -> DataFrame:
+    """Keep the bins of ``counts`` that hold one of their wanted ``ranks``.
+
+    ``counts`` has ``(*keys, *within, digit, n, lo, hi, size, below, ranks)``; ``within``
+    names the coarser bin that was cut. ``below`` becomes the number of values under the bin.
+    """
+    upto = Window.partitionBy(*_keys(keys), *within).orderBy("digit").rowsBetween(Window.unboundedPreceding, 0)
+    placed = counts.withColumn("_end", F.col("below") + F.sum("n").over(upto)).withColumn("below", F.col("_end") - F.col("n"))
+    held = F.filter("ranks", lambda r: (r >= F.col("below")) & (r < F.col("_end")))
+    return placed.withColumn("ranks", held).where(F.size("ranks") > 0).select(*_keys(keys), "size", "lo", "hi", "below", "ranks")
+
+
+def _digit_quantiles(long_df: DataFrame, keys, probs) -> DataFrame:
     keys = list(keys)
     kc = _keys(keys)
-    weights = long_df.groupBy(*kc, "value").agg(F.count(F.lit(1)).alias("w"))
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    ranged = weights.repartitionByRange(parts, *kc, F.col("value")).withColumn("_pid", F.spark_partition_id())
-    part_totals = ranged.groupBy("_pid", *kc).agg(F.sum("w").alias("_pw"))
-    offset_w = Window.partitionBy(*kc).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = part_totals.withColumn("_off", F.coalesce(F.sum("_pw").over(offset_w), F.lit(0))).drop("_pw")
-    run_w = Window.partitionBy("_pid", *kc).orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    cum = (
-        ranged.join(offsets, on=["_pid", *keys])
-        .withColumn("_end", F.col("_off") + F.sum("w").over(run_w))
-        .withColumn("_start", F.col("_end") - F.col("w"))
-        .select(*kc, "value", "_start", "_end")
-    )
-    counts = weights.groupBy(*kc).agg(F.sum("w").alias("_n"))
-    targets = counts.select(
-        *kc,
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(i).alias("_qi"),
-                        ((F.col("_n") - 1) * F.lit(float(p))).alias("_pos"),
-                    )
-                    for i, p in enumerate(probs)
-                ]
-            )
-        ).alias("_t"),
-    ).select(*kc, "_t._qi", "_t._pos")
-    targets = targets.withColumn("_lo", F.floor("_pos")).withColumn("_hi", F.ceil("_pos"))
-    ranks = targets.select(*kc, "_qi", F.explode(F.array(F.col("_lo"), F.col("_hi"))).alias("_k")).distinct()
-    hits = ranks.join(cum, on=keys).where((F.col("_start") <= F.col("_k")) & (F.col("_k") < F.col("_end")))
-    hits = hits.select(*kc, "_qi", "_k", "value")
-    lo_v = hits.select(*kc, "_qi", F.col("_k").alias("_lo"), F.col("value").alias("_lov"))
-    hi_v = hits.select(*kc, "_qi", F.col("_k").alias("_hi"), F.col("value").alias("_hiv"))
-    res = targets.join(lo_v, on=[*keys, "_qi", "_lo"]).join(hi_v, on=[*keys, "_qi", "_hi"])
-    # NumPy's linear interpolation (as pandas uses it), bit for bit
-    t = F.col("_pos") - F.col("_lo")
-    diff = F.col("_hiv") - F.col("_lov")
-    lerp = F.when(t >= 0.5, F.col("_hiv") - diff * (1 - t)).otherwise(F.col("_lov") + diff * t)
-    q = F.when(F.col("_lo") == F.col("_hi"), F.col("_lov")).otherwise(lerp)
-    res = res.select(*kc, "_qi", q.alias("_q"))
-    return res.groupBy(*kc).agg(
-        *[F.max(F.when(F.col("_qi") == i, F.col("_q"))).alias(n) for i, n in enumerate(quantile_names(probs))]
-    )
+    v = F.col("value")
+    bounds = [F.count(F.lit(1)).alias("n"), F.min(v).alias("lo"), F.max(v).alias("hi")]
+    counts = long_df.groupBy(*kc, _magnitude(v).alias("digit")).agg(*bounds)
+    places = [(F.col("size") - 1) * F.lit(float(p)) for p in probs]
+    ranks = F.array_distinct(F.array(*[f(x) for x in places for f in (F.floor, F.ceil)]))
+    counts = counts.withColumn("size", F.sum("n").over(Window.partitionBy(*kc))).withColumns({"below": F.lit(0).cast("bigint"), "ranks": ranks})
+    held, wide = _store_bins(_bins_with_ranks(counts, keys, []))
+    found = held.where("lo = hi")
+    while wide:
+        cut = held.where("lo < hi").withColumnsRenamed({"lo": "_lo", "hi": "_hi"})
+        inside = long_df.join(cut, on=keys).where(v.between(F.col("_lo"), F.col("_hi")))
+        digit = F.floor((v - F.col("_lo")) / (F.col("_hi") - F.col("_lo")) * FINER_BINS)
+        carried = [F.any_value(c).alias(c) for c in ("size", "below", "ranks")]
+        counts = inside.groupBy(*kc, "_lo", digit.alias("digit")).agg(*bounds, *carried)
+        held, wide = _store_bins(_bins_with_ranks(counts, keys, ["_lo"]))
+        found = found.unionByName(held.where("lo = hi"))
+    values = F.map_from_entries(F.collect_list(F.struct("rank", "lo")))
+    ranked = found.select(*kc, "size", "lo", F.explode("ranks").alias("rank"))
+    ranked = ranked.groupBy(*kc).agg(F.any_value("size").alias("size"), values.alias("_at"))
+    return ranked.select(*kc, *[_between(F.col("_at"), x).alias(n) for x, n in zip(places, quantile_names(probs))])
+
+
+def _store_bins(bins: DataFrame) -> tuple[DataFrame, int]:
+    """Write the bins (a few for each group) and say how many hold more than one value."""
+    seen = Observation()
+    written = stored(bins.observe(seen, F.count_if(F.col("lo") < F.col("hi")).alias("wide")), "quantile-bins")
+    return written, seen.get.get("wide", 0)
+
+
+def _between(values: Column, place: Column) -> Column:
+    """NumPy's linear interpolation (as pandas uses it), bit for bit."""
+    low, high = F.element_at(values, F.floor(place)), F.element_at(values, F.ceil(place))
+    t = place - F.floor(place)
+    lerp = F.when(t >= 0.5, high - (high - low) * (1 - t)).otherwise(low + (high - low) * t)
+    return F.when(low == high, low).otherwise(lerp)
 
 
 def exact_quantiles(long_df: DataFrame, keys, probs, method: str | None = None) -> DataFrame:
@@ -148,12 +159,10 @@ def exact_quantiles(long_df: DataFrame, keys, probs, method: str | None = None)
     spark = long_df.sparkSession
     long_df = long_df.where(F.col("value").isNotNull())
     method = method or _method(spark)
-    if method == "auto":
-        method = "sorted"
     if method == "buffer":
         return _buffer_quantiles(long_df, keys, probs)
-    if method == "sorted":
-        return _sorted_quantiles(long_df, keys, probs)
+    if method == "digits":
+        return _digit_quantiles(long_df, keys, probs)
     raise ValueError(f"unknown quantile method {method!r}")
 
 

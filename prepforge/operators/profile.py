@@ -119,17 +119,14 @@ def numeric_profile(df: DataFrame, names: list[str] | None = None, keys: list[st
     # joins match structs with equal nulls inside, so a null key is a group of its own
     long_all = numeric_long(df, names, keys, keep_null=True).withColumns({k: F.struct(col(k).alias("key")) for k in keys})
     gk = [*keys, "column", "position"]
-    moments = stats.with_shape_stats(long_all.groupBy(*gk).agg(*stats.moment_aggs()))
     present = long_all.where(F.col("value").isNotNull())
-    qs = stats.exact_quantiles(present, gk, (0.25, 0.5, 0.75), method).select(
-        *gk, F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3")
-    )
+    qs = stats.exact_quantiles(present, gk, (0.25, 0.5, 0.75), method).toDF(*gk, "q1", "median", "q3")
     lower, upper = stats.fences(F.col("q1"), F.col("q3"))
-    qs = qs.withColumn("lower", lower).withColumn("upper", upper)
-    outl = stats.count_outside(present, qs, gk)
-    prof = moments.join(qs, on=gk, how="left").join(outl, on=gk, how="left")
-    prof = prof.withColumns({k: col(k)["key"] for k in keys})
-    return prof.withColumn("iqr_outliers", F.coalesce(F.col("outliers"), F.lit(0)).cast("bigint")).drop("outliers")
+    fenced = long_all.join(qs.withColumns({"lower": lower, "upper": upper}), on=gk, how="left")
+    outside = F.count_if((F.col("value") < F.col("lower")) | (F.col("value") > F.col("upper"))).cast("bigint")
+    same = [F.any_value(c).alias(c) for c in ("q1", "median", "q3", "lower", "upper")]
+    prof = stats.with_shape_stats(fenced.groupBy(*gk).agg(*stats.moment_aggs(), *same, outside.alias("iqr_outliers")))
+    return prof.withColumns({k: col(k)["key"] for k in keys})
 
 
 def zscore_outliers(df: DataFrame, names: list[str] | None = None, threshold: float = 3.0) -> DataFrame:

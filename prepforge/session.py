@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SHARED_DIR_CONF = "spark.checkpoint.dir"
 
@@ -30,6 +30,17 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/prepforge/{name}/{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder under the shared one and read it back.
+
+    Cuts the lineage at a copy that every executor can reach, and tells the planner
+    the table's true size.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def job_dir(spark: SparkSession, name: str, source: str) -> str:
     """The folder of the job ``name`` over ``source``, the same for each run, where a
     restarted stream finds its checkpoint."""

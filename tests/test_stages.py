@@ -34,7 +34,7 @@ def test_moments_and_quartiles(spark):
     assert z["outliers"] == 0
 
 
-@pytest.mark.parametrize("method", ["sorted", "buffer"])
+@pytest.mark.parametrize("method", ["digits", "buffer"])
 def test_quantile_plans_agree_with_numpy(spark, method):
     rng = np.random.default_rng(7)
     vals = np.round(rng.lognormal(2, 1, 3001), 2).tolist() + [5.0] * 400
@@ -45,9 +45,9 @@ def test_quantile_plans_agree_with_numpy(spark, method):
         assert got[f"q{i}"] == pytest.approx(w, rel=1e-12)
 
 
-def test_sorted_quantiles_are_exact_like_pandas(spark, odd_dir):
+def test_selected_quantiles_are_exact_like_pandas(spark, odd_dir):
     df = spark.read.parquet(f"{odd_dir}/passengers.parquet")
-    got = stats.exact_quantiles(numeric_long(df, ["fare"]), ["column"], (0.25, 0.75), "sorted").first()
+    got = stats.exact_quantiles(numeric_long(df, ["fare"]), ["column"], (0.25, 0.75), "digits").first()
     s = pd.read_parquet(f"{odd_dir}/passengers.parquet")["fare"].dropna()
     assert (got["q0"], got["q1"]) == (s.quantile(0.25), s.quantile(0.75))
 
@@ -162,3 +162,26 @@ def test_quality_example(spark):
     assert dims["class_balance"] == (12.0, 22.0)
     tot = quality.quality_total(quality.quality_dimensions(spark, q)).first()
     assert (tot["total_before"], tot["grade_before"], tot["total_after"], tot["grade_after"]) == (74.4, "Fair", 97.0, "Excellent")
+
+
+@pytest.mark.parametrize("cached", [False, True])
+def test_quartiles_equal_pandas_on_cached_tables_and_groups(spark, odd_dir, cached):
+    df = spark.read.parquet(f"{odd_dir}/loan_applications.parquet").repartition(13)
+    df = df.persist() if cached else df
+    table = pd.read_parquet(f"{odd_dir}/loan_applications.parquet")
+    for r in profile.numeric_profile(df).collect():
+        assert (r.q1, r.median, r.q3) == tuple(table[r.column].dropna().quantile([0.25, 0.5, 0.75])), r.column
+    by_grade = profile.numeric_profile(df, ["annual_income", "dti"], ["grade"]).collect()
+    assert len(by_grade) == 2 * table.grade.nunique(dropna=False)
+    for r in by_grade:
+        part = table[table.grade.isna() if r.grade is None else table.grade == r.grade]
+        assert (r.q1, r.median, r.q3) == tuple(part[r.column].dropna().quantile([0.25, 0.5, 0.75]))
+    df.unpersist()
+
+
+def test_quantiles_of_extreme_values(spark):
+    vals = [0.0, -0.0, 5e-324, 1e308, -1e308, -1.5, 2.0, 3.0, 1e-300, 7.0, np.nextafter(7.0, 8.0), np.nextafter(2.0, 0.0)]
+    got = stats.exact_quantiles(numeric_long(one_col(spark, vals), ["x"]), ["column"], (0.0, 0.3, 0.5, 0.77, 1.0)).first()
+    assert [got[f"q{i}"] for i in range(5)] == np.quantile(vals, [0.0, 0.3, 0.5, 0.77, 1.0]).tolist()
+    none = spark.createDataFrame([], "x double")
+    assert stats.exact_quantiles(numeric_long(none, ["x"]), ["column"], (0.5,)).count() == 0
