@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prepforge.llm import bpe, embedding_dedup, html_text, line_dedup, mixing, quality_model, secrets, simhash, suffix_dedup, weighted_sampling
+from prepforge.llm import bpe, decontamination, embedding_dedup, html_text, line_dedup, mixing, quality_model, secrets, simhash, suffix_dedup, weighted_sampling
 from prepforge.llm.tables import read_table
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -85,3 +85,12 @@ def documents_without_repeated_strings(spark: SparkSession, tables_dir: str) ->
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents sampled and repeated to flatter shares of sources, languages and topics."""
     return mixing.mix(read_table(spark, tables_dir, "documents")).select("doc_id", "source", "lang", "topic", "n_tokens", "rate", "draw")
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words and items of benchmark passages in each document."""
+    found = decontamination.find_contamination(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )
