@@ -52,15 +52,19 @@ class ImputationModel(StageModel):
         return df.drop(*[d for d in drops if d in df.columns])
 
 
-def fit_imputation(df: DataFrame, strategies) -> ImputationModel:
+def fit_imputation(df: DataFrame, strategies, known: dict | None = None) -> ImputationModel:
     """Fit an ordered imputation map on ``df``.
 
+    ``known`` may hold rows of the numeric profile of ``df`` by column; means and medians
+    that no earlier row removal changes are taken from it.
+
     ``strategies`` is a dict or a list of ``(column, strategy)`` or
     ``(position, column, strategy)``. Unknown columns and strategies are recorded as
     ignored. The mode of an all-missing column is left null.
     """
     entries = entries_from(strategies, df.columns, MENU)
     keep: Column = F.lit(True)
+    all_rows = True
     means, medians, text_modes, num_modes = [], [], [], []
     for i, e in enumerate(entries):
         if e.status != APPLIED:
@@ -72,6 +76,9 @@ def fit_imputation(df: DataFrame, strategies) -> ImputationModel:
                 e.status = "ignored"
                 e.params["reason"] = "not numeric"
                 continue
+            if all_rows and known and c in known:
+                e.params["fill_number"] = known[c][s]
+                continue
             (means if s == "mean" else medians).append((i, F.when(keep, as_double(df, c))))
         elif s == "mode":
             if numeric:
@@ -81,7 +88,7 @@ def fit_imputation(df: DataFrame, strategies) -> ImputationModel:
         elif s == "constant":
             e.params["fill_text"] = CONSTANT_FILL
         elif s == "drop_rows":
-            keep = keep & ~is_missing(df, c)
+            keep, all_rows = keep & ~is_missing(df, c), False
     if means:
         row = df.agg(*[F.avg(x).alias(f"m{i}") for i, x in means]).first()
         for i, _ in means:

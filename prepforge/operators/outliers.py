@@ -53,8 +53,11 @@ class OutlierModel(StageModel):
         return df
 
 
-def fit_outliers(df: DataFrame, strategies) -> OutlierModel:
-    """Fit an ordered outlier map on ``df`` (fences for every treated column in one pass)."""
+def fit_outliers(df: DataFrame, strategies, known: dict | None = None) -> OutlierModel:
+    """Fit an ordered outlier map on ``df`` (fences for every treated column in one pass).
+
+    ``known`` may hold rows of the numeric profile of ``df`` by column, which have the quartiles.
+    """
     entries = entries_from(strategies, df.columns, MENU)
     for e in entries:
         if e.status == APPLIED and kind_of(df.schema[e.column].dataType) != NUMERICAL:
@@ -62,11 +65,14 @@ def fit_outliers(df: DataFrame, strategies) -> OutlierModel:
             e.params["reason"] = "not numeric"
     fenced = sorted({e.column for e in entries if e.status == APPLIED and e.strategy in ("winsorize", "drop_rows")})
     if fenced:
-        long_df = numeric_long(df, fenced)
-        qs = {r["column"]: r for r in stats.exact_quantiles(long_df, ["column"], (0.25, 0.75)).collect()}
+        if known is not None and all(c in known for c in fenced):
+            qs = {c: (known[c]["q1"], known[c]["q3"]) for c in fenced if known[c]["n"]}
+        else:
+            found = stats.exact_quantiles(numeric_long(df, fenced), ["column"], (0.25, 0.75)).collect()
+            qs = {r["column"]: (r["q0"], r["q1"]) for r in found}
         for e in entries:
             if e.status == APPLIED and e.column in qs:
-                q1, q3 = qs[e.column]["q0"], qs[e.column]["q1"]
+                q1, q3 = qs[e.column]
                 e.params.update(
                     q1=q1, q3=q3, lower=round(q1 - 1.5 * (q3 - q1), 4), upper=round(q3 + 1.5 * (q3 - q1), 4)
                 )

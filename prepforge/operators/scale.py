@@ -40,8 +40,11 @@ class ScalingModel(StageModel):
         return df.withColumns(exprs) if exprs else df
 
 
-def fit_scaling(df: DataFrame, strategies) -> ScalingModel:
-    """Fit a scaling map on ``df``: one aggregate for moments and ranges, one for quantiles."""
+def fit_scaling(df: DataFrame, strategies, known: dict | None = None) -> ScalingModel:
+    """Fit a scaling map on ``df``: one aggregate for moments and ranges, one for quantiles.
+
+    ``known`` may hold rows of the numeric profile of ``df`` by column, which have both.
+    """
     entries = entries_from(strategies, df.columns, MENU)
     for e in entries:
         if e.status == APPLIED and kind_of(df.schema[e.column].dataType) != NUMERICAL:
@@ -51,25 +54,16 @@ def fit_scaling(df: DataFrame, strategies) -> ScalingModel:
     if not active:
         return ScalingModel(entries)
     cols = sorted({e.column for e in active})
-    long_df = numeric_long(df, cols)
-    mom = {
-        r["column"]: r
-        for r in long_df.groupBy("column")
-        .agg(
-            F.avg("value").alias("mean"),
-            F.stddev_pop("value").alias("std"),
-            F.min("value").alias("min"),
-            F.max("value").alias("max"),
-        )
-        .collect()
-    }
     robust = sorted({e.column for e in active if e.strategy == "robust_scaler"})
-    qs = {}
-    if robust:
-        qs = {
-            r["column"]: r
-            for r in stats.exact_quantiles(long_df.where(F.col("column").isin(robust)), ["column"], (0.25, 0.5, 0.75)).collect()
-        }
+    if known is not None and all(c in known for c in cols):
+        mom = {c: {**known[c].asDict(), "std": known[c]["var_pop"] ** 0.5} for c in cols if known[c]["n"]}
+        qs = {c: {"q0": m["q1"], "q1": m["median"], "q2": m["q3"]} for c, m in mom.items()}
+    else:
+        long_df = numeric_long(df, cols)
+        seen = [F.avg("value").alias("mean"), F.stddev_pop("value").alias("std"), F.min("value").alias("min"), F.max("value").alias("max")]
+        mom = {r["column"]: r for r in long_df.groupBy("column").agg(*seen).collect()}
+        wanted = long_df.where(F.col("column").isin(robust))
+        qs = {r["column"]: r for r in stats.exact_quantiles(wanted, ["column"], (0.25, 0.5, 0.75)).collect()} if robust else {}
     for e in active:
         m = mom.get(e.column)
         if e.strategy == "standard_scaler":

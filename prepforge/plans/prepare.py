@@ -9,11 +9,12 @@ and later fits scan columnar files instead of recomputing earlier stages.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from prepforge.functions.columns import CATEGORICAL, NUMERICAL, columns_of_kind, numeric_columns
+from prepforge.functions.columns import CATEGORICAL, NUMERICAL, columns_of_kind, is_missing, numeric_columns
 from prepforge.operators import encode, impute, outliers, scale
 from prepforge.operators.base import APPLIED, StageModel
 from prepforge.operators.profile import missing_profile, numeric_profile
@@ -41,6 +42,7 @@ class StageRun:
     after: DataFrame
     rows_before: int
     rows_after: int
+    missing_after: int
 
 
 @dataclass
@@ -100,28 +102,44 @@ def write_and_read(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def write_counted(df: DataFrame, path: str) -> tuple[DataFrame, int, int]:
+    """Write ``df`` and read it back; its rows and missing cells are counted on the way."""
+    seen = Observation()
+    missing = [F.count_if(is_missing(df, c)) for c in df.columns]
+    cells = reduce(lambda a, b: a + b, missing, F.lit(0))
+    written = write_and_read(df.observe(seen, F.count(F.lit(1)).alias("rows"), cells.alias("missing")), path)
+    return written, int(seen.get.get("rows", 0)), int(seen.get.get("missing", 0))
+
+
 def run_stages(
     df: DataFrame,
     maps: dict,
     out_dir: str,
     stages=("imputation", "outliers", "encoding", "scaling"),
+    rows: int | None = None,
+    known: dict | None = None,
 ) -> PrepRun:
-    """Fit and apply each stage's map in order; stages without a map are skipped."""
+    """Fit and apply each stage's map in order; stages without a map are skipped.
+
+    Rows are counted while each stage is written. ``rows`` of ``df`` and, for a single
+    stage, ``known`` statistics of its numeric columns may be given if measured before.
+    """
     recipe = Recipe()
     current = df
     run = PrepRun(input=df, output=df, recipe=recipe)
-    rows = None
     for stage in stages:
         entries = maps.get(stage)
         if not entries:
             continue
-        rows = current.count() if rows is None else rows
-        model = FITTERS[stage](current, entries)
-        after = write_and_read(model.apply(current), f"{out_dir}/{stage}")
-        rows_after = after.count()
-        run.runs.append(StageRun(stage, model, current, after, rows, rows_after))
+        extra = {"known": known} if known is not None and stage != "encoding" else {}
+        model = FITTERS[stage](current, entries, **extra)
+        entering = Observation()
+        source = current.observe(entering, F.count(F.lit(1)).alias("rows")) if rows is None else current
+        after, rows_after, missing = write_counted(model.apply(source), f"{out_dir}/{stage}")
+        rows = int(entering.get.get("rows", 0)) if rows is None else rows
+        run.runs.append(StageRun(stage, model, current, after, rows, rows_after, missing))
         recipe.add(model)
-        current, rows = after, rows_after
+        current, rows, known = after, rows_after, None
     run.output = current
     return run
 

@@ -32,8 +32,8 @@ class Recipe:
     def __init__(self, stages: list[StageModel] | None = None):
         self.stages = list(stages or [])
 
-    def add(self, model: StageModel) -> None:
-        self.stages.append(model)
+    def add(self, *models: StageModel) -> None:
+        self.stages.extend(models)
 
     def apply(self, df: DataFrame) -> DataFrame:
         """Apply every stage in order; works on batch and streaming DataFrames."""

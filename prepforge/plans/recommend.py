@@ -12,7 +12,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame
 
-from prepforge.functions.columns import NUMERICAL, columns_of_kind, is_id_like, kind_of, string_columns
+from prepforge.functions.columns import NUMERICAL, col, columns_of_kind, is_id_like, kind_of, string_columns
 from prepforge.operators.balance import class_counts, minority_majority
 from prepforge.operators.profile import distinct_counts, missing_profile, numeric_profile, target_candidates
 from prepforge.operators.reduce import pairwise_correlations
@@ -37,21 +37,33 @@ TINY_MINORITY = 5
 class TableProfile:
     """The statistics every rule needs, measured once: rows, missing values per
     column, numeric moments/quartiles/outliers, exact distinct counts of string
-    columns, and target candidates."""
+    columns, and target candidates.
 
-    def __init__(self, df: DataFrame):
+    After a stage, :meth:`after` measures again only the columns that it changed.
+    """
+
+    def __init__(self, df: DataFrame, earlier: TableProfile | None = None, kept: list[str] | tuple = ()):
         self.df = df
         self.columns = df.columns
         self.kinds = {f.name: kind_of(f.dataType) for f in df.schema.fields}
-        miss = missing_profile(df, include_complete=True).collect()
-        self.rows = int(miss[0]["rows"]) if miss else df.count()
-        self.missing = {r["column"]: r for r in miss}
-        nums = columns_of_kind(df, NUMERICAL)
-        self.numeric = {r["column"]: r for r in numeric_profile(df, nums).collect()} if nums else {}
-        strs = string_columns(df)
-        self.strings = {r["column"]: r for r in distinct_counts(df, strs).collect()} if strs else {}
+        new = df.select(*[col(c) for c in df.columns if c not in kept])
+        miss = missing_profile(new, include_complete=True).collect() if new.columns else []
+        self.rows = int(miss[0]["rows"]) if miss else earlier.rows if earlier else df.count()
+        nums, strs = columns_of_kind(new, NUMERICAL), string_columns(new)
+        numeric = numeric_profile(new, nums).collect() if nums else []
+        strings = distinct_counts(new, strs).collect() if strs else []
+        carried = lambda name: {c: r for c, r in getattr(earlier, name).items() if c in kept} if earlier else {}
+        self.missing = carried("missing") | {r["column"]: r for r in miss}
+        self.numeric = carried("numeric") | {r["column"]: r for r in numeric}
+        self.strings = carried("strings") | {r["column"]: r for r in strings}
         self._candidates = None
 
+    def after(self, df: DataFrame, changed: set[str], rows: int) -> TableProfile:
+        """The profile of ``df``, this table after a stage that changed the values of
+        ``changed``. If it has other ``rows`` than before, all columns are measured."""
+        same = [c for c in df.columns if c in self.kinds and c not in changed] if rows == self.rows else []
+        return TableProfile(df, self, same)
+
     def position(self, name: str) -> int:
         return self.columns.index(name) + 1
 
@@ -185,17 +197,18 @@ def correlated_features(df: DataFrame, features: list[str], limit: float = CORRE
         return int(np.sum(np.nanmax(np.where(np.isnan(r), -1.0, r), axis=1) > limit))
 
 
+def reduction_rule(columns: int, features: int, correlated: int, has_target: bool) -> str:
+    if columns < MIN_COLUMNS_FOR_REDUCTION:
+        return "none"
+    return "pca" if (features and correlated >= features / 2) or not has_target else "select_k_best"
+
+
 def recommend_reduction(df: DataFrame, target: str | None = None, key_cols=()) -> DataFrame:
     """One row ``(columns, features, correlated, strategy)``."""
     features = [c for c in columns_of_kind(df, NUMERICAL) if c != target and c not in key_cols]
     columns = len(df.columns)
     correlated = correlated_features(df, features)
-    if columns < MIN_COLUMNS_FOR_REDUCTION:
-        strategy = "none"
-    elif (features and correlated >= len(features) / 2) or target is None or target not in df.columns:
-        strategy = "pca"
-    else:
-        strategy = "select_k_best"
+    strategy = reduction_rule(columns, len(features), correlated, target in df.columns)
     return df.sparkSession.createDataFrame(
         [(columns, len(features), correlated, strategy)], "columns int, features int, correlated int, strategy string"
     )
