@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from prepforge.functions.columns import CATEGORICAL, NUMERICAL, columns_of_kind
 from prepforge.operators import quality
+from prepforge.operators.drift import drift
 from prepforge.operators.impute import fit_imputation
 from prepforge.operators.profile import missing_profile, numeric_histogram
 from prepforge.operators.scale import fit_scaling
@@ -342,3 +343,12 @@ SELECT passenger_id, survived, pclass, sex, (age - a_m) / a_sd AS age, sibsp, pa
        embarked_C, embarked_Q, embarked_S
 FROM enc, s
 """
+
+
+DRIFT_COLUMNS = ["pm25", "pm10", "no2", "o3", "co", "temperature", "humidity", "wind_speed"]
+
+
+def recipe_drift_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far readings since October 2025 have moved from those that the saved cleaning
+    recipe was fitted on; a large distance or many new outliers call for a new fit."""
+    return drift(read_table(spark, tables_dir, "sensor_readings"), F.col("read_at") >= F.lit(TRAIN_CUTOFF), DRIFT_COLUMNS)

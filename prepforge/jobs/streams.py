@@ -17,6 +17,7 @@ from prepforge.session import job_dir
 from prepforge.sources.tables import read_table, table_path
 from prepforge.streaming import counters, pipelines
 
+POLLUTANTS = ["pm25", "pm10", "no2", "o3", "co"]
 CSV_NAMES = ["respondent", "region", "age", "income", "owns_car", "visits", "score", "joined", "comment"]
 CSV_TYPES = {"respondent": "bigint", "age": "bigint", "income": "double", "score": "double"}
 
@@ -70,6 +71,23 @@ def stream_class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return class_balance_stream(spark, table_path(tables_dir, "sensor_readings"), schema, "aqi_band", job_dir(spark, "stream_class_balance", tables_dir))
 
 
+def numeric_profile_stream(
+    spark: SparkSession, source: str, schema, names: list[str], keys: list[str], work: str, trigger: dict | None = None, max_files: int | None = None
+) -> DataFrame:
+    moments = counters.numeric_moments(read_stream(spark, source, schema, max_files), names, keys)
+    out = f"{work}/snapshot"
+    q = counters.start_snapshot(moments, lambda batch: counters.moments_snapshot(batch, keys), out, f"{work}/checkpoint", trigger)
+    q.awaitTermination()
+    return spark.read.parquet(out)
+
+
+def stream_numeric_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running moments of each pollutant per station over streamed sensor readings."""
+    schema = read_table(spark, tables_dir, "sensor_readings").schema
+    work = job_dir(spark, "stream_numeric_profile", tables_dir)
+    return numeric_profile_stream(spark, table_path(tables_dir, "sensor_readings"), schema, POLLUTANTS, ["station"], work)
+
+
 def csv_ingest_stream(spark: SparkSession, source: str, schema, work: str, trigger: dict | None = None) -> tuple[DataFrame, DataFrame]:
     stream = read_stream(spark, source, schema)
     rows, bad = pipelines.parse_stream(stream, CSV_NAMES, CSV_TYPES)

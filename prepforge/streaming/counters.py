@@ -1,6 +1,6 @@
-"""Running counts over a stream: missing values per column and class counts.
+"""Running statistics of a stream: missing values, class counts and numeric moments.
 
-Both are global streaming aggregations in complete mode: Spark keeps the running
+All are global streaming aggregations in complete mode: Spark keeps the running
 totals in its checkpointed state store, and every micro-batch writes the full
 current result as a snapshot table (overwritten, so a replayed batch after a
 restart writes the same snapshot again instead of counting twice).
@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from prepforge.functions.columns import col, is_missing
+from prepforge.functions import stats
+from prepforge.functions.columns import col, is_missing, numeric_long
 
 
 def missing_counts(stream: DataFrame) -> DataFrame:
@@ -55,6 +56,21 @@ def balance_snapshot(counts: DataFrame) -> DataFrame:
     )
 
 
+def numeric_moments(stream: DataFrame, names: list[str], keys: list[str]) -> DataFrame:
+    """Running moments of each numeric column per ``keys``.
+
+    The state holds the count, the mean and the central moments up to the fourth. Spark
+    merges those of a micro-batch into the earlier ones without going back to raw power
+    sums, so no digits are lost however the rows are cut into batches.
+    """
+    return numeric_long(stream, names, keys, keep_null=True).groupBy(*[col(k) for k in keys], "column").agg(*stats.moment_aggs())
+
+
+def moments_snapshot(moments: DataFrame, keys: list[str]) -> DataFrame:
+    """``(*keys, column, n, missing, mean, std, skew, kurtosis)`` from the running moments."""
+    return stats.with_shape_stats(moments).select(*[col(k) for k in keys], "column", "n", "missing", "mean", "std", "skew", "kurtosis")
+
+
 def start_snapshot(aggregated: DataFrame, snapshot, out_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Run a complete-mode aggregation, writing ``snapshot(batch)`` to ``out_path`` each batch."""
 
