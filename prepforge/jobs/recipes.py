@@ -10,18 +10,23 @@ written under the run folder in the shared file system.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prepforge.functions.columns import CATEGORICAL, NUMERICAL, columns_of_kind
+from prepforge.jobs.advice import requests
 from prepforge.operators import quality
 from prepforge.operators.drift import drift
+from prepforge.operators.encode import fit_encoding
 from prepforge.operators.impute import fit_imputation
 from prepforge.operators.profile import missing_profile, numeric_histogram
+from prepforge.operators.reduce import fit_reduction
 from prepforge.operators.scale import fit_scaling
 from prepforge.plans.prepare import PrepRun, missing_cells, run_stages, total_iqr_outliers, write_and_read
 from prepforge.plans.recipe import Recipe
+from prepforge.plans.stage_log import LOG_SCHEMA, run_logged
 from prepforge.plans.strategies import maps_for_job
 from prepforge.session import run_dir
 from prepforge.sources.tables import read_table
@@ -352,3 +357,54 @@ def recipe_drift_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far readings since October 2025 have moved from those that the saved cleaning
     recipe was fitted on; a large distance or many new outliers call for a new fit."""
     return drift(read_table(spark, tables_dir, "sensor_readings"), F.col("read_at") >= F.lit(TRAIN_CUTOFF), DRIFT_COLUMNS)
+
+
+# ---------------------------------------------------------------- all table requests
+
+
+def audit_log_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the passenger and sensor requests with their users' maps alone and log every
+    stage as completed or skipped, with the reason and the table's shape."""
+    out_dir = run_dir(spark, "audit_log_requests")
+    jobs = [j for j in requests(spark, tables_dir) if j["dataset"] in ("passengers", "sensor_readings")]
+
+    def run(job) -> list[tuple]:
+        table, maps = read_table(spark, tables_dir, job["dataset"]), job_maps(spark, tables_dir, job["job_id"])
+        _, log = run_logged(table, maps, job["objective"], job["target"], list(job["key_cols"] or []), f"{out_dir}/job_{job['job_id']}")
+        return [(job["job_id"], *row) for row in log]
+
+    with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
+        rows = [row for log in pool.map(run, jobs) for row in log]
+    return write_and_read(spark.createDataFrame(rows, f"job_id bigint, {LOG_SCHEMA}"), f"{out_dir}/audit")
+
+
+# ---------------------------------------------------------------- loan applications: reduction recipe
+
+
+def fit_loan_reduction(spark: SparkSession, train: DataFrame, out_dir: str) -> Recipe:
+    """Imputation, encoding, scaling and PCA for interest-rate regression, fitted on ``train`` and saved under ``out_dir``."""
+    left_out = ("application_id", "interest_rate", "months_since_last_delinq", "defaulted")
+    numbers = [c for c in columns_of_kind(train, NUMERICAL) if c not in left_out]
+    texts = ["emp_title", "district"]
+    filled = fit_imputation(train, [*((c, "median") for c in numbers), *((c, "constant") for c in texts)])
+    recipe = Recipe([filled])
+    recipe.add(fit_encoding(recipe.apply(train), [(c, "frequency") for c in texts], f"{out_dir}/vocabularies", unseen=0.0))
+    coded = write_and_read(recipe.apply(train), f"{out_dir}/coded")
+    scaling = fit_scaling(coded, [(c, "standard_scaler") for c in numbers + texts])
+    recipe.add(scaling, fit_reduction(scaling.apply(coded), "pca", numbers + texts, "interest_rate"))
+    recipe.save(spark, f"{out_dir}/recipe")
+    return recipe
+
+
+def apply_pca_recipe_loans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit a reduction recipe on applications before October 2025, save it, and reduce later
+    ones with the reloaded recipe. The variance that each component explains is written."""
+    loans, out_dir = read_table(spark, tables_dir, "loan_applications"), run_dir(spark, "apply_pca_recipe_loans")
+    cutoff = F.lit(TRAIN_CUTOFF.date())
+    fit_loan_reduction(spark, loans.where(F.col("applied_on") < cutoff), out_dir)
+    recipe = Recipe.load(spark, f"{out_dir}/recipe")
+    ratios = recipe.stages[-1].entries[0].params["components"]["explained_ratio"]
+    write_and_read(spark.createDataFrame(list(enumerate(ratios, 1)), "component int, explained_ratio double"), f"{out_dir}/explained")
+    reduced = recipe.apply(loans.where(F.col("applied_on") >= cutoff))
+    components = F.array(*[F.col(f"PC{i + 1}") for i in range(len(ratios))])
+    return write_and_read(reduced.select("application_id", components.alias("components"), "interest_rate"), f"{out_dir}/reduced")

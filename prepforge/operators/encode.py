@@ -70,22 +70,26 @@ class EncodingModel(StageModel):
                 drops.append(c)
             elif s in ("label", "frequency"):
                 out_type = "int" if s == "label" else "double"
+                unseen = F.when(col(c).isNotNull(), F.lit(p.get("unseen"))).cast(out_type)
                 if "map" in p:
-                    df = df.withColumn(c, _literal_map(p["map"])[col(c).cast("string")].cast(out_type))
+                    df = df.withColumn(c, F.coalesce(_literal_map(p["map"])[col(c).cast("string")].cast(out_type), unseen))
                 else:
                     vocab = spark.read.parquet(p["vocab_path"]).select(
                         F.col("value").alias("_v"), F.col("code").cast(out_type).alias("_code")
                     )
                     order = df.columns
                     joined = df.join(vocab, col(c).cast("string") == F.col("_v"), "left")
-                    df = joined.select(*[F.col("_code").alias(x) if x == c else col(x) for x in order])
+                    df = joined.select(*[F.coalesce("_code", unseen).alias(x) if x == c else col(x) for x in order])
         if appended:
             df = df.select("*", *[expr.alias(name) for name, expr in appended])
         return df.drop(*[d for d in drops if d in df.columns])
 
 
-def fit_encoding(df: DataFrame, strategies, store_dir: str | None = None) -> EncodingModel:
-    """Fit an encoding map on ``df``; vocabularies of every encoded column in one grouping."""
+def fit_encoding(df: DataFrame, strategies, store_dir: str | None = None, unseen: float | None = None) -> EncodingModel:
+    """Fit an encoding map on ``df``; vocabularies of every encoded column in one grouping.
+
+    ``unseen`` is the frequency of a text that ``df`` does not have; null unless given.
+    """
     entries = entries_from(strategies, df.columns, MENU)
     active = [e for e in entries if e.status == APPLIED and e.strategy in ("onehot", "label", "frequency")]
     if not active:
@@ -123,6 +127,8 @@ def fit_encoding(df: DataFrame, strategies, store_dir: str | None = None) -> Enc
             table.write.mode("overwrite").parquet(path)
             e.params["vocab_path"] = path
         e.params["distinct"] = int(d)
+        if e.strategy == "frequency" and unseen is not None:
+            e.params["unseen"] = unseen
     return EncodingModel(entries)
 
 

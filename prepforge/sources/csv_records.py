@@ -118,6 +118,27 @@ def infer_types(strings: DataFrame, names: list[str]) -> dict[str, str]:
     return types
 
 
+def _type_of(values: Column, not_whole: Column, not_number: Column) -> Column:
+    return F.when(values == 0, F.lit(None)).when(not_whole == 0, "bigint").when(not_number == 0, "double").otherwise("string")
+
+
+def types_by_upload(strings: DataFrame, names: list[str]) -> DataFrame:
+    """``(upload_id, column, values, non_numeric, data_type, table_type, differs)``: the type that
+    each upload's own values have, and that of all uploads together."""
+    v = F.col("value")
+    items = F.array(*[F.struct(F.lit(n).alias("column"), col(n).alias("value")) for n in names])
+    fields = strings.select("upload_id", F.inline(items))
+    whole = v.rlike(INTEGER_PATTERN) & v.try_cast("bigint").isNotNull()
+    own = fields.groupBy("upload_id", "column").agg(
+        F.count(v).alias("values"), F.count_if(v.isNotNull() & ~whole).alias("_parts"), F.count_if(v.isNotNull() & ~v.rlike(DECIMAL_PATTERN)).alias("non_numeric")
+    )
+    counts = ("values", "_parts", "non_numeric")
+    table = own.groupBy("column").agg(_type_of(*[F.sum(c) for c in counts]).alias("table_type"))
+    typed = own.withColumn("data_type", _type_of(*[F.col(c) for c in counts])).join(F.broadcast(table), "column")
+    differs = F.coalesce(F.col("data_type") != F.col("table_type"), F.lit(False))
+    return typed.select("upload_id", "column", "values", "non_numeric", "data_type", "table_type", differs.alias("differs"))
+
+
 def cast_to(strings: DataFrame, types: dict[str, str], strict: bool = False) -> DataFrame:
     """Cast text columns to their types; a value that does not fit becomes null."""
     cols = []
