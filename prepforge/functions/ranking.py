@@ -13,11 +13,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from prepforge.functions.columns import col
-from prepforge.session import run_dir
+from prepforge.session import run_dir, stored
 
 ROWS_PER_BUCKET = 65_536
 MAX_BUCKET_BITS = 24
@@ -37,17 +37,42 @@ def bucket_bits(rows: int) -> int:
     return min(MAX_BUCKET_BITS, max(1, math.ceil(math.log2(max(rows, 1) / ROWS_PER_BUCKET))))
 
 
+DIGEST = ["_digest1", "_digest2"]
+
+
+def with_digest(df: DataFrame) -> DataFrame:
+    """``df`` with a 128-bit digest of each row."""
+    return df.select("*", *[row_hash(df, seed).alias(name) for seed, name in enumerate(DIGEST, 1)])
+
+
+def repeated_digests(df: DataFrame) -> tuple[DataFrame, int]:
+    """The digests that more than one row has, and the number of rows.
+
+    Only digests are shuffled, so this costs the same for narrow and wide rows.
+    """
+    seen = Observation()
+    groups = with_digest(df).groupBy(*DIGEST).agg(F.count(F.lit(1)).alias("_n")).observe(seen, F.sum("_n").alias("rows"))
+    repeated = stored(groups.where("_n > 1").select(*DIGEST), "repeated-rows")
+    return repeated, int(seen.get.get("rows") or 0)
+
+
 def _numbered_copies(df: DataFrame) -> DataFrame:
     """The rows of ``df`` with ``_copy``, which tells equal rows apart.
 
-    Equal rows are counted and written out again in blocks, so that one row which is
-    repeated very often is spread over many tasks.
+    Rows whose digest is their own pass through. The others are grouped as a whole,
+    counted and written out again in blocks, so that one row which is repeated very often
+    is spread over many tasks.
     """
-    counted = df.groupBy(*[col(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
+    repeated, _ = repeated_digests(df)
+    rows = with_digest(df)
+    alone = rows.join(repeated, DIGEST, "left_anti").select(*[col(c) for c in df.columns], F.lit(0).cast("bigint").alias("_copy"))
+    again = rows.join(repeated, DIGEST, "left_semi")
+    counted = again.groupBy(*[col(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
     blocks = counted.withColumn("_block", F.explode(F.sequence(F.lit(0), F.floor((F.col("_n") - 1) / COPIES_TOGETHER))))
     spread = blocks.repartition(row_hash(df, 0), F.col("_block"))
     first = F.col("_block") * COPIES_TOGETHER
-    return spread.withColumn("_copy", F.explode(F.sequence(first, F.least(first + COPIES_TOGETHER, F.col("_n")) - 1))).drop("_n", "_block")
+    copies = F.explode(F.sequence(first, F.least(first + COPIES_TOGETHER, F.col("_n")) - 1))
+    return alone.unionByName(spread.withColumn("_copy", copies).drop("_n", "_block"))
 
 
 def number_by_hash(

@@ -15,14 +15,12 @@ never increases distances, so no closer row can lie elsewhere).
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prepforge.functions.columns import as_double, col
-from prepforge.functions.ranking import draw_with_replacement, number_by_hash, rank_sorted
-from prepforge.operators.reduce import fit_pca
+from prepforge.functions.ranking import draw_with_replacement, number_by_hash
+from prepforge.operators.neighbours import BLOCK_ROWS, nearest_neighbours
 from prepforge.plans.prepare import write_and_read
 from prepforge.session import run_dir
 
@@ -119,112 +117,6 @@ def shuffle_rows(df: DataFrame, seed: int = DEFAULT_SEED, rank_col: str = "shuff
 
 # --------------------------------------------------------------------------- SMOTE
 
-SMOTE_BLOCK_ROWS = 4096
-
-
-def _knn_in_block(k: int, d: int):
-    """pandas function: for the seeds of one block, the k nearest points of the block."""
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pts = pdf[pdf["_is_point"]]
-        seeds = pdf[pdf["_is_seed"]]
-        if len(seeds) == 0 or len(pts) == 0:
-            return pd.DataFrame({"_sid": pd.Series([], dtype="int64"), "_nid": pd.Series([], dtype="int64"), "_dist": pd.Series([], dtype="float64")})
-        px = np.vstack(pts["_x"].to_numpy())
-        sx = np.vstack(seeds["_x"].to_numpy())
-        pid = pts["_rid"].to_numpy()
-        sid = seeds["_rid"].to_numpy()
-        out_s, out_n, out_d = [], [], []
-        step = max(1, 4_000_000 // max(len(px), 1))
-        pn = (px * px).sum(axis=1)
-        for a in range(0, len(sx), step):
-            block = sx[a : a + step]
-            d2 = (block * block).sum(axis=1)[:, None] + pn[None, :] - 2.0 * (block @ px.T)
-            dist = np.sqrt(np.clip(d2, 0.0, None))
-            same = sid[a : a + step][:, None] == pid[None, :]
-            dist[same] = np.inf
-            kk = min(k, dist.shape[1])
-            idx = np.argpartition(dist, kk - 1, axis=1)[:, :kk] if kk > 0 else np.zeros((len(block), 0), dtype=int)
-            rows = np.repeat(np.arange(len(block)), kk)
-            cols = idx.ravel()
-            dd = dist[rows, cols]
-            ok = np.isfinite(dd)
-            out_s.append(sid[a + rows[ok]])
-            out_n.append(pid[cols[ok]])
-            out_d.append(dd[ok])
-        out_s = np.concatenate(out_s) if out_s else np.zeros(0, dtype="int64")
-        out_n = np.concatenate(out_n) if out_n else np.zeros(0, dtype="int64")
-        out_d = np.concatenate(out_d) if out_d else np.zeros(0)
-        return pd.DataFrame({"_sid": np.array(out_s, dtype="int64"), "_nid": np.array(out_n, dtype="int64"), "_dist": np.array(out_d, dtype="float64")})
-
-    return run
-
-
-def nearest_neighbours(points: DataFrame, seeds: DataFrame, d: int, k: int, group: str, direction: list[float], block_rows: int = SMOTE_BLOCK_ROWS) -> DataFrame:
-    """Exact k nearest neighbours (Euclidean, self excluded) of each seed among the
-    points of its group. ``points`` has ``(group, _rid, _x)`` with ``_x`` the feature
-    vector (``d`` doubles); ``seeds`` has ``(group, _rid)`` (seeds are points).
-    Returns ``(_sid, _nid, _dist, _nrank)``."""
-    proj = None
-    for i, w in enumerate(direction):
-        term = F.col("_x")[i] * F.lit(float(w))
-        proj = term if proj is None else proj + term
-    pts = points.select(group, "_rid", "_x", proj.alias("_p"))
-    ranked = rank_sorted(pts, "_p", group_cols=[group])
-    blocked = ranked.withColumn("_block", F.floor(F.col("_rank") / block_rows)).drop("_rank")
-    seed_ids = seeds.select(group, "_rid").distinct().withColumn("_is_seed", F.lit(True))
-    # first pass: each seed against its own block
-    own = blocked.join(seed_ids, on=[group, "_rid"], how="left").select(
-        group, "_block", "_rid", "_x", "_p", F.lit(True).alias("_is_point"), F.coalesce("_is_seed", F.lit(False)).alias("_is_seed")
-    )
-    schema = "_sid long, _nid long, _dist double"
-    first = own.groupBy(group, "_block").applyInPandas(_knn_in_block(k, d), schema)
-    radius = first.groupBy("_sid").agg(F.count(F.lit(1)).alias("_c"), F.max("_dist").alias("_r"))
-    seeds_pos = own.where("_is_seed").select(group, "_block", F.col("_rid").alias("_sid"), "_x", "_p")
-    seeds_r = seeds_pos.join(radius, on="_sid", how="left").withColumn(
-        "_r", F.when(F.col("_c") >= k, F.col("_r")).otherwise(F.lit(float("inf")))
-    )
-    work = run_dir(points.sparkSession, "neighbours")
-    seeds_r = write_and_read(seeds_r, f"{work}/seeds")
-    bounds = write_and_read(blocked.groupBy(group, "_block").agg(F.min("_p").alias("_lo"), F.max("_p").alias("_hi")), f"{work}/bounds")
-    # second pass: walk outwards block by block while the next block's projection range
-    # still meets [p - r, p + r]; ranges are ordered, so the first miss ends the walk
-    near = bounds.withColumnRenamed("_block", "_other")
-    visit_parts = []
-    for step in (1, -1):
-        cur = seeds_r.select(group, "_sid", "_x", "_p", "_r", (F.col("_block") + step).alias("_other"))
-        hop = 0
-        while True:
-            hop += 1
-            # each frontier is written out, so the walk's plans stay one join deep
-            hit = write_and_read(
-                cur.join(near, on=[group, "_other"]).where(
-                    (F.col("_lo") <= F.col("_p") + F.col("_r")) & (F.col("_hi") >= F.col("_p") - F.col("_r"))
-                ).select(group, "_sid", "_x", "_p", "_r", "_other"),
-                f"{work}/walk_{step}_{hop}",
-            )
-            if hit.isEmpty():
-                break
-            visit_parts.append(hit)
-            cur = hit.withColumn("_other", F.col("_other") + step)
-    visitors = None
-    for part in visit_parts:
-        v = part.select(
-            group, F.col("_other").alias("_block"), F.col("_sid").alias("_rid"), "_x", "_p",
-            F.lit(False).alias("_is_point"), F.lit(True).alias("_is_seed"),
-        )
-        visitors = v if visitors is None else visitors.unionByName(v)
-    block_pts = blocked.select(group, "_block", "_rid", "_x", "_p", F.lit(True).alias("_is_point"), F.lit(False).alias("_is_seed"))
-    cands = first
-    if visitors is not None:
-        visited = visitors.select(group, "_block").distinct()
-        pts_visited = block_pts.join(visited, on=[group, "_block"], how="left_semi")
-        second = pts_visited.unionByName(visitors).groupBy(group, "_block").applyInPandas(_knn_in_block(k, d), schema)
-        cands = cands.unionByName(second)
-    w = Window.partitionBy("_sid").orderBy("_dist", "_nid")
-    return cands.withColumn("_nrank", F.row_number().over(w) - 1).where(F.col("_nrank") < k)
-
-
 def smote(
     df: DataFrame,
     target: str,
@@ -232,7 +124,7 @@ def smote(
     k: int = 5,
     seed: int = DEFAULT_SEED,
     keep: list[str] = (),
-    block_rows: int = SMOTE_BLOCK_ROWS,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Raise every class to the size of the largest with synthetic rows
     ``x + u * (y - x)``: x a random row of the class, y one of its ``k`` nearest
@@ -284,9 +176,8 @@ def smote(
         )
         draws = ids if draws is None else draws.unionByName(ids)
     draws = draws.join(F.broadcast(off_df), on="_g").withColumn("_rid", F.col("_off") + F.col("_pick")).drop("_off")
-    direction = fit_pca(complete, features, 1).components[0]
     seeds = draws.select("_g", "_rid").distinct()
-    nn = nearest_neighbours(points, seeds, len(features), k, "_g", direction, block_rows)
+    nn = nearest_neighbours(points, seeds, len(features), k, "_g", block_rows)
     x = points.select("_rid", F.col("_x").alias("_xv"))
     y = points.select(F.col("_rid").alias("_nid"), F.col("_x").alias("_yv"))
     picked = draws.join(x, on="_rid").join(

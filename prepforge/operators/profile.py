@@ -27,7 +27,7 @@ from prepforge.functions.columns import (
     string_columns,
     string_long,
 )
-from prepforge.functions.ranking import top_k
+from prepforge.functions.ranking import DIGEST, repeated_digests, top_k, with_digest
 
 
 def select_by_kind(df: DataFrame, kind: str | None = None) -> DataFrame:
@@ -65,15 +65,14 @@ def missing_profile(df: DataFrame, include_complete: bool = False) -> DataFrame:
 def duplicate_count(df: DataFrame) -> DataFrame:
     """``(rows, duplicate_rows)``: rows minus distinct rows; null equals null, NaN equals null.
 
-    Counted, never removed. A single grouping on all columns, with map-side combining,
-    so hot rows collapse before the shuffle.
+    Counted, never removed. Rows are grouped by digest first; only rows whose digests
+    meet are compared as a whole.
     """
     clean = nan_to_null(df)
-    groups = clean.groupBy(*[col(c) for c in clean.columns]).agg(F.count(F.lit(1)).alias("_c"))
-    return groups.agg(
-        F.coalesce(F.sum("_c"), F.lit(0)).cast("bigint").alias("rows"),
-        F.coalesce(F.sum(F.col("_c") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"),
-    )
+    repeated, rows = repeated_digests(clean)
+    met = with_digest(clean).join(repeated, DIGEST, "left_semi")
+    groups = met.groupBy(*[col(c) for c in clean.columns]).agg(F.count(F.lit(1)).alias("_c"))
+    return groups.agg(F.lit(rows).cast("bigint").alias("rows"), F.coalesce(F.sum(F.col("_c") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"))
 
 
 def dataset_summary(df: DataFrame) -> DataFrame:

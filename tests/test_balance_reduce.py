@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from prepforge.operators import balance, reduce
+from prepforge.operators.neighbours import nearest_neighbours
 from prepforge.plans.recipe import Recipe
 
 
@@ -79,14 +80,14 @@ def test_smote_sizes_and_segments(classes):
         assert min(pts) <= r["x"] <= max(pts)
 
 
-def test_smote_neighbours_match_brute_force(spark):
+@pytest.mark.parametrize("block_rows", [16, 200, 10_000])
+def test_smote_neighbours_match_brute_force(spark, block_rows):
     rng = np.random.default_rng(3)
-    x = rng.normal(size=(300, 3)) * [1, 5, 0.2]
+    x = rng.normal(size=(700, 3)) * [1, 5, 0.2] + 1e6
     rows = [("g", int(i), [float(v) for v in x[i]]) for i in range(len(x))]
     pts = spark.createDataFrame(rows, "_g string, _rid long, _x array<double>")
     seeds = pts.select("_g", "_rid")
-    direction = [1.0, 0.0, 0.0]
-    got = balance.nearest_neighbours(pts, seeds, 3, 5, "_g", direction, block_rows=16).collect()
+    got = nearest_neighbours(pts, seeds, 3, 5, "_g", block_rows).collect()
     found = {}
     for r in got:
         found.setdefault(r["_sid"], set()).add(r["_nid"])
@@ -96,6 +97,15 @@ def test_smote_neighbours_match_brute_force(spark):
         assert found[i] == set(np.argsort(d[i])[:5].tolist())
 
 
+def test_neighbours_among_equal_points(spark):
+    """Most points are copies of one; three others lie apart."""
+    rows = [("g", i, [1.0, 2.0]) for i in range(400)] + [("g", 400 + i, [5.0 + i, 2.0]) for i in range(3)] + [("h", 500, [0.0, 0.0])]
+    pts = spark.createDataFrame(rows, "_g string, _rid long, _x array<double>")
+    got = nearest_neighbours(pts, pts.select("_g", "_rid"), 2, 2, "_g", 20).toPandas()
+    assert len(got) == 2 * 403 and (got[got._sid < 400]._dist == 0).all() and not (got._sid == got._nid).any()
+    assert sorted(got[got._sid == 400]._nid) == [401, 402] and list(got[got._sid == 402].sort_values("_dist")._dist) == [1.0, 2.0]
+
+
 def test_pca_matches_numpy(spark):
     df = spark.createDataFrame([(1.0, 1.0), (2.0, 2.0), (3.0, 3.0)], "a double, b double")
     model = reduce.fit_pca(df, ["a", "b"], 1)

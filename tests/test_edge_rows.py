@@ -49,3 +49,11 @@ def test_correlations_equal_pandas(spark, sf_small):
     want = pd.read_parquet(f"{sf_small}/sensor_readings.parquet")[SENSOR_MEASURES].corr()
     got = correlation_matrix(spark, sf_small).collect()
     assert len(got) == 64 and all(abs(r.r - want.loc[r.column_a, r.column_b]) < 1e-9 for r in got)
+
+
+def test_repeated_rows_with_nulls_nan_and_zeros_are_counted(spark):
+    rows = [(1.0, None), (1.0, None), (float("nan"), "a"), (None, "a"), (0.0, "b"), (-0.0, "b"), (None, None), (2.0, "c")]
+    df = spark.createDataFrame(rows, "x double, y string")
+    assert tuple(profile.duplicate_count(df).first()) == (8, 3)
+    assert tuple(profile.duplicate_count(df.where("x = 2")).first()) == (1, 0)
+    assert tuple(profile.duplicate_count(df.where("x between 3 and 4")).first()) == (0, 0)
