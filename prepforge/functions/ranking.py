@@ -81,12 +81,14 @@ def number_by_hash(
     group_cols: list[str] | tuple = (),
     largest_group: int | None = None,
     rank_col: str = "_rank",
+    below: int | None = None,
 ) -> DataFrame:
     """Add ``rank_col``: 0-based place of each row in a seeded random order per group.
 
     The order depends only on the seed and the row values, not on partitioning or
     file order. Copies of a row are placed independently. ``largest_group`` (rows in
-    the biggest group) sizes the buckets; it is counted when not given.
+    the biggest group) sizes the buckets; it is counted when not given. With ``below``,
+    only rows with a smaller rank are returned, and buckets behind it are never sorted.
     """
     group_cols = list(group_cols)
     if largest_group is None:
@@ -97,18 +99,21 @@ def number_by_hash(
     bits = bucket_bits(int(largest_group))
     draw = lambda s: F.xxhash64(row_hash(df, s), F.col("_copy"))
     with_h = _numbered_copies(df).withColumn("_h", draw(seed)).withColumn("_h2", draw(seed + 7919))
-    with_h = with_h.withColumn("_bucket", F.shiftrightunsigned(F.col("_h"), 64 - bits))
+    with_h = stored(with_h.withColumn("_bucket", F.shiftrightunsigned(F.col("_h"), 64 - bits)), "hashed-rows")
     gcols = [col(g) for g in group_cols]
     counts = with_h.groupBy(*gcols, "_bucket").agg(F.count(F.lit(1)).alias("_bn"))
     before = Window.partitionBy(*gcols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_boff", F.coalesce(F.sum("_bn").over(before), F.lit(0))).drop("_bn")
+    if below is not None:
+        offsets = offsets.where(F.col("_boff") < below)
     inner = Window.partitionBy(*gcols, F.col("_bucket")).orderBy(
         F.col("_h").bitwiseXOR(F.lit(-(2**63))), F.col("_h2")
     )
     ranked = with_h.join(offsets, on=[*group_cols, "_bucket"]).withColumn(
         rank_col, F.col("_boff") + F.row_number().over(inner) - 1
     )
-    return ranked.select(*[col(c) for c in df.columns], rank_col)
+    ranked = ranked.select(*[col(c) for c in df.columns], rank_col)
+    return ranked if below is None else ranked.where(F.col(rank_col) < below)
 
 
 def top_k(

@@ -82,7 +82,7 @@ def undersample(df: DataFrame, target: str, seed: int = DEFAULT_SEED) -> DataFra
     (_, s_n), (l_val, l_n) = minority_majority(counts)
     is_l = col(target).isNotNull() & (col(target) == F.lit(l_val))
     rest = df.where(~is_l | col(target).isNull())
-    kept = number_by_hash(df.where(is_l), seed, largest_group=l_n).where(F.col("_rank") < s_n).drop("_rank")
+    kept = number_by_hash(df.where(is_l), seed, largest_group=l_n, below=s_n).drop("_rank")
     return rest.unionByName(kept)
 
 
@@ -93,7 +93,7 @@ def undersample_all(df: DataFrame, target: str, seed: int = DEFAULT_SEED) -> Dat
         return df.limit(0)
     (_, s_n), (_, l_n) = minority_majority(counts)
     present = df.where(col(target).isNotNull())
-    return number_by_hash(present, seed, group_cols=[target], largest_group=l_n).where(F.col("_rank") < s_n).drop("_rank")
+    return number_by_hash(present, seed, group_cols=[target], largest_group=l_n, below=s_n).drop("_rank")
 
 
 def oversample_rest(df: DataFrame, target: str, seed: int = DEFAULT_SEED) -> DataFrame:
