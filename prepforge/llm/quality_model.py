@@ -9,6 +9,8 @@ a known word adds its own chance and the weight it leaves to unseen followers, a
 pair adds what it gains over that. Documents are therefore scored by one join of their
 n-gram counts with the model and a sum for each document. Very frequent n-grams, of
 which there can only be few, are looked up before that join, so no key of it is hot.
+A bit table of fixed size keeps most n-grams that the model lacks, and which add nothing,
+out of the join.
 """
 
 from __future__ import annotations
@@ -31,6 +33,9 @@ KEPT = 0.998
 STEPS = 100
 #: N-grams that make up one in so many are frequent; there are at most so many words and pairs each.
 FREQUENT = 1 << 20
+#: The bit table has 64 times so many bits, 16 MB. In a model with more n-grams it only lets more pass.
+BIT_WORDS = 1 << 21
+BIT_RANGE = 1 << 14
 START, END = 1, 2
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _PIECE = 1 << 22
@@ -108,9 +113,31 @@ def train(texts: DataFrame) -> Model:
     return Model(stored(single.unionByName(double), "quality-model"), float(np.log(unknown)))
 
 
+def _bit_table(grams: DataFrame) -> np.ndarray:
+    """One bit for each ``gram``, chosen by its hash, put together by ranges on the executors."""
+    word, bit = F.col("gram").bitwiseAND(F.lit(BIT_WORDS - 1)), F.expr(f"shiftleft(1L, int(shiftrightunsigned(gram, {BIT_WORDS.bit_length() - 1}) & 63))")
+    words = grams.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+
+    def pack(rows: pd.DataFrame) -> pd.DataFrame:
+        part = np.zeros(BIT_RANGE, np.int64)
+        part[rows["word"] % BIT_RANGE] = rows["bits"]
+        return pd.DataFrame({"range": [rows["word"].iloc[0] // BIT_RANGE], "bits": [part.tobytes()]})
+
+    table = np.zeros(BIT_WORDS, np.uint64)
+    for r in words.groupBy(F.floor(F.col("word") / BIT_RANGE)).applyInPandas(pack, "range long, bits binary").toLocalIterator():
+        table[r["range"] * BIT_RANGE:][:BIT_RANGE] = np.frombuffer(r["bits"], np.uint64)
+    return table
+
+
+def _may_be_known(table: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    hashes = grams.view(np.uint64)
+    bit = (hashes >> np.uint64(BIT_WORDS.bit_length() - 1)) & np.uint64(63)
+    return (table[(hashes & np.uint64(BIT_WORDS - 1)).astype(np.int64)] >> bit) & np.uint64(1) == 1
+
+
 def _looked_up(known, unknown: float, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """N-grams of each document that aren't frequent; its first row holds the sum of all others and its size."""
-    grams, values = known.value
+    """N-grams of each document that aren't frequent but may be known; its first row holds the sum of all others and its size."""
+    grams, values, table = known.value
 
     def joined(rows: list[tuple], kind: np.dtype) -> pd.DataFrame:
         ids, *columns = zip(*rows)
@@ -125,7 +152,8 @@ def _looked_up(known, unknown: float, batches: Iterator[pd.DataFrame]) -> Iterat
             place = np.minimum(np.searchsorted(grams, gram), len(grams) - 1)
             found = grams[place] == gram
             total = n[found] @ values[place[found]] + unknown * (len(words) - 1)
-            gram, n = (gram[~found], n[~found]) if not found.all() else (gram[:1], np.zeros(1, np.int64))
+            left = ~found & _may_be_known(table, gram)
+            gram, n = (gram[left], n[left]) if left.any() else (gram[:1], np.zeros(1, np.int64))
             score, size = np.zeros(len(gram)), np.zeros(len(gram), np.int64)
             score[0], size[0] = total, len(words) - 1
             rows.append((key, gram, n, score, size))
@@ -144,10 +172,11 @@ def perplexities(docs: DataFrame, model: Model) -> DataFrame:
     """
     head = model.values.where("frequent").select("gram", "value").toPandas().sort_values("gram")
     arrays = (head["gram"].to_numpy(), head["value"].to_numpy()) if len(head) else (np.zeros(1, np.int64), np.zeros(1))
-    known = docs.sparkSession.sparkContext.broadcast(arrays)
+    rare = model.values.where("not frequent").select("gram", "value")
+    known = docs.sparkSession.sparkContext.broadcast((*arrays, _bit_table(rare)))
     kind = docs.schema["id"].dataType.simpleString()
     grams = docs.select("id", "text").mapInPandas(partial(_looked_up, known, model.unknown), f"id {kind}, gram long, n int, score double, size long")
-    valued = grams.join(model.values.where("not frequent").select("gram", "value").hint("merge"), "gram", "left")
+    valued = grams.join(rare.hint("merge"), "gram", "left")
     sums = valued.groupBy("id").agg(F.sum(F.col("score") + F.col("n") * F.coalesce("value", F.lit(0.0))).alias("score"), F.sum("size").alias("size"))
     return sums.select("id", F.exp(-F.col("score") / F.col("size")).alias("perplexity"), "size")
 
