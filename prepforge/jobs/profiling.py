@@ -512,3 +512,18 @@ def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
             n = F.count(F.when(value[a].isNotNull() & value[b].isNotNull(), 1))
             found += [F.struct(F.lit(x).alias("column_a"), F.lit(y).alias("column_b"), n.alias("n"), r.alias("r")) for x, y in {(a, b), (b, a)}]
     return df.agg(F.array(*found).alias("pairs")).select(F.inline("pairs"))
+
+
+def frequent_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten most frequent ticket codes and names of passengers, columns in which nearly every value differs."""
+    df = read_table(spark, tables_dir, "passengers")
+    return profile.frequent_values(df, ["ticket", "name"], 10).select("column", "rank", "value", "count")
+
+
+FREQUENT_TICKETS_SQL = """
+WITH v AS (
+  SELECT 'ticket' AS "column", ticket AS value FROM passengers UNION ALL SELECT 'name', name FROM passengers
+), c AS (SELECT "column", value, count(*) AS "count" FROM v WHERE value IS NOT NULL GROUP BY ALL)
+SELECT "column", CAST(row_number() OVER (PARTITION BY "column" ORDER BY "count" DESC, value) AS INTEGER) AS rank, value, "count"
+FROM c QUALIFY rank <= 10
+"""

@@ -28,6 +28,10 @@ from prepforge.functions.columns import (
     string_long,
 )
 from prepforge.functions.ranking import DIGEST, repeated_digests, top_k, with_digest
+from prepforge.session import stored
+
+#: Values that a frequency sketch keeps for each column.
+SKETCHED_VALUES = 65_536
 
 
 def select_by_kind(df: DataFrame, kind: str | None = None) -> DataFrame:
@@ -185,13 +189,40 @@ def value_counts(df: DataFrame, names: list[str] | None = None, keys: list[str]
 def top_values(df: DataFrame, names: list[str] | None = None, k: int = 5) -> DataFrame:
     """``(column, position, rank, value, count)``: the ``k`` most frequent values per
     column, ties to the smaller value in code-point order."""
-    counts = value_counts(df, names)
+    return _most_frequent(value_counts(df, names), k)
+
+
+def _most_frequent(counts: DataFrame, k: int) -> DataFrame:
     order = [F.col("count").desc(), F.col("value").asc()]
     return top_k(counts, ["column", "position"], order, k, salt_col="value").select(
         "column", "position", F.col("rank").cast("int").alias("rank"), "value", "count"
     )
 
 
+def frequent_values(df: DataFrame, names: list[str] | None = None, k: int = 5, tracked: int = SKETCHED_VALUES) -> DataFrame:
+    """The result of :func:`top_values` for columns with very many distinct values.
+
+    A sketch of at most ``tracked`` values names candidates, and only those are counted
+    exactly. A value that it leaves out can occur in ``7 / tracked`` of the rows at most, or as
+    often as the last candidate of a full list. Columns whose ``k``-th count is not above that
+    are counted in full, so the result is always exact.
+    """
+    names = names if names is not None else string_columns(df)
+    gk = ["column", "position"]
+    values = string_long(df, names)
+    listed = 4 * k
+    sketch = stored(values.groupBy(*gk).agg(F.expr(f"approx_top_k(value, {listed}, {tracked})").alias("likely"), F.count(F.lit(1)).alias("n")), "frequent-values")
+    likely = F.broadcast(sketch.select("column", F.explode("likely.item").alias("value")))
+    top = stored(_most_frequent(values.join(likely, ["column", "value"]).groupBy(*gk, "value").agg(F.count(F.lit(1)).alias("count")), k), "frequent-values")
+    last = top.groupBy("column").agg(F.count(F.lit(1)).alias("found"), F.min("count").alias("least"))
+    left_out = F.greatest(7.0 * F.col("n") / tracked, F.when(F.size("likely") == listed, F.array_min("likely.count")).otherwise(0))
+    sure = [r["column"] for r in sketch.join(last, "column").where((F.col("found") == k) & (F.col("least") > left_out)).select("column").collect()]
+    if len(sure) == len(names):
+        return top
+    rest = values.where(~F.col("column").isin(sure)).groupBy(*gk, "value").agg(F.count(F.lit(1)).alias("count"))
+    return top.where(F.col("column").isin(sure)).unionByName(_most_frequent(rest, k))
+
+
 def category_distribution(df: DataFrame, names: list[str] | None = None, k: int = 12) -> DataFrame:
     """Top ``k`` values per column with ``height`` = count / the column's largest count."""
     top = top_values(df, names, k)

@@ -57,3 +57,13 @@ def test_repeated_rows_with_nulls_nan_and_zeros_are_counted(spark):
     assert tuple(profile.duplicate_count(df).first()) == (8, 3)
     assert tuple(profile.duplicate_count(df.where("x = 2")).first()) == (1, 0)
     assert tuple(profile.duplicate_count(df.where("x between 3 and 4")).first()) == (0, 0)
+
+
+def test_frequent_values_equal_the_full_count(spark):
+    """One column has clear leaders among many values, the others tie or have too few values for the sketch to decide."""
+    rows = [(f"lead{i % 4}" if i % 3 == 0 else f"v{i}", f"w{i // 2}", "same" if i else None) for i in range(20_000)]
+    df = spark.createDataFrame(rows, "a string, b string, c string").repartition(7)
+    for tracked in (64, 1024, 65_536):
+        got = sorted(map(tuple, profile.frequent_values(df, k=4, tracked=tracked).collect()))
+        assert got == sorted(map(tuple, profile.top_values(df, k=4).collect()))
+    assert profile.frequent_values(df.where("a is null")).count() == 0
