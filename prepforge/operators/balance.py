@@ -33,11 +33,16 @@ def class_counts(df: DataFrame, target: str) -> list[tuple]:
     return [(r["c"], int(r["count"])) for r in rows]
 
 
-def minority_majority(counts: list[tuple]) -> tuple[tuple, tuple]:
-    """Class with the fewest and with the most rows; ties go to the smaller value."""
-    smallest = min(counts, key=lambda t: (t[1], t[0]))
-    largest = min(counts, key=lambda t: (-t[1], t[0]))
-    return smallest, largest
+def class_extremes(df: DataFrame, target: str) -> tuple[tuple, tuple, int] | None:
+    """(class, rows) of the smallest and of the largest class, and the number of classes;
+    ties go to the smaller value. None without any class. Only these reach the driver, so
+    a target with very many values does no harm."""
+    counts = df.where(col(target).isNotNull()).groupBy(col(target).alias("c")).agg(F.count(F.lit(1)).alias("n"))
+    least, most = F.min(F.struct("n", "c")).alias("least"), F.min(F.struct((-F.col("n")).alias("n"), "c")).alias("most")
+    row = counts.agg(least, most, F.count(F.lit(1)).alias("classes")).first()
+    if not row["classes"]:
+        return None
+    return (row["least"]["c"], row["least"]["n"]), (row["most"]["c"], -row["most"]["n"]), row["classes"]
 
 
 def _draws(df: DataFrame, target: str, pools: dict, seed: int) -> DataFrame:
@@ -65,10 +70,10 @@ def _draws(df: DataFrame, target: str, pools: dict, seed: int) -> DataFrame:
 def oversample(df: DataFrame, target: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Draw with replacement from the one smallest class until it matches the largest;
     every original row is kept (other classes and missing targets unchanged)."""
-    counts = class_counts(df, target)
-    if len(counts) < 2:
+    found = class_extremes(df, target)
+    if found is None or found[2] < 2:
         return df
-    (s_val, s_n), (_, l_n) = minority_majority(counts)
+    (s_val, s_n), (_, l_n), _ = found
     extra = _draws(df, target, {s_val: (col(target) == F.lit(s_val), l_n - s_n)}, seed)
     return df if extra is None else df.unionByName(extra)
 
@@ -76,10 +81,10 @@ def oversample(df: DataFrame, target: str, seed: int = DEFAULT_SEED) -> DataFram
 def undersample(df: DataFrame, target: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Keep a seeded random subset of the one largest class, as large as the smallest
     class, without replacement; all other rows stay."""
-    counts = class_counts(df, target)
-    if len(counts) < 2:
+    found = class_extremes(df, target)
+    if found is None or found[2] < 2:
         return df
-    (_, s_n), (l_val, l_n) = minority_majority(counts)
+    (_, s_n), (l_val, l_n), _ = found
     is_l = col(target).isNotNull() & (col(target) == F.lit(l_val))
     rest = df.where(~is_l | col(target).isNull())
     kept = number_by_hash(df.where(is_l), seed, largest_group=l_n, below=s_n).drop("_rank")
@@ -88,10 +93,10 @@ def undersample(df: DataFrame, target: str, seed: int = DEFAULT_SEED) -> DataFra
 
 def undersample_all(df: DataFrame, target: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Cut every class to the size of the smallest; rows with a missing target are dropped."""
-    counts = class_counts(df, target)
-    if not counts:
+    found = class_extremes(df, target)
+    if found is None:
         return df.limit(0)
-    (_, s_n), (_, l_n) = minority_majority(counts)
+    (_, s_n), (_, l_n), _ = found
     present = df.where(col(target).isNotNull())
     return number_by_hash(present, seed, group_cols=[target], largest_group=l_n, below=s_n).drop("_rank")
 
@@ -99,10 +104,10 @@ def undersample_all(df: DataFrame, target: str, seed: int = DEFAULT_SEED) -> Dat
 def oversample_rest(df: DataFrame, target: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Keep the majority class and replace all other non-null classes by a
     majority-sized draw with replacement from their pooled rows."""
-    counts = class_counts(df, target)
-    if not counts:
+    found = class_extremes(df, target)
+    if found is None:
         return df.limit(0)
-    _, (m_val, m_n) = minority_majority(counts)
+    _, (m_val, m_n), _ = found
     is_m = col(target) == F.lit(m_val)
     majority = df.where(is_m)
     rest_cond = col(target).isNotNull() & ~is_m
@@ -138,7 +143,7 @@ def smote(
     counts = class_counts(present, target)
     if len(counts) < 2:
         return base
-    _, (_, l_n) = minority_majority(counts)
+    l_n = max(n for _, n in counts)
     need = {c: l_n - n for c, n in counts if n < l_n}
     spark = df.sparkSession
     work = run_dir(spark, "smote")

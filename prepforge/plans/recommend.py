@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from prepforge.functions.columns import NUMERICAL, col, columns_of_kind, is_id_like, kind_of, string_columns
-from prepforge.operators.balance import class_counts, minority_majority
+from prepforge.operators.balance import class_extremes
 from prepforge.operators.profile import distinct_counts, missing_profile, numeric_profile, target_candidates
 from prepforge.operators.reduce import pairwise_correlations
 
@@ -227,10 +227,10 @@ def sampling_rule(rows: int, minority, ratio, objective: str, unusable: bool) ->
 def recommend_sampling(df: DataFrame, target: str | None, objective: str = "", key_cols=()) -> DataFrame:
     """One row ``(rows, minority_count, majority_count, ratio, strategy)``."""
     rows = df.count()
-    counts = class_counts(df, target) if target and target in df.columns else []
+    found = class_extremes(df, target) if target and target in df.columns else None
     mn = mx = ratio = None
-    if counts:
-        (_, mn), (_, mx) = minority_majority(counts)
+    if found:
+        (_, mn), (_, mx), _ = found
         ratio = round(mx / mn, 2)
     others = [f for f in df.schema.fields if f.name != target and f.name not in key_cols]
     unusable = any(kind_of(f.dataType) != NUMERICAL for f in others)
@@ -277,9 +277,9 @@ def stages_needed(df: DataFrame, objective: str, target: str | None, key_cols=()
     sca = any(c != target and c not in key_cols for c in nums)
     samp = False
     if "regression" not in (objective or "").lower() and target and target in df.columns:
-        counts = class_counts(df, target)
-        if counts:
-            (_, mn), (_, mx) = minority_majority(counts)
+        found = class_extremes(df, target)
+        if found:
+            (_, mn), (_, mx), _ = found
             samp = round(mx / mn, 2) > IMBALANCE_LIMIT
     flags = [True, p.has_missing(), p.has_outliers(), bool(p.strings), sca, len(p.columns) >= MIN_COLUMNS_FOR_STAGE, samp]
     names = ["profiling", "imputation", "outliers", "encoding", "scaling", "reduction", "sampling"]
