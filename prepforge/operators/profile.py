@@ -375,19 +375,20 @@ def class_balance(df: DataFrame, target: str) -> DataFrame:
     if is_floating(df.schema[target].dataType):
         t = F.when(F.isnan(t), F.lit(None)).otherwise(t)
     groups = df.groupBy(t.alias("_class")).agg(F.count(F.lit(1)).alias("count"))
-    total = F.sum("count").over(Window.partitionBy())
-    with_total = groups.withColumn("_rows", total).where(F.col("_class").isNotNull())
-    allw = Window.partitionBy()
-    ext = with_total.withColumn("_min", F.min(F.struct(F.col("count"), F.col("_class"))).over(allw)).withColumn(
-        "_max", F.min(F.struct((-F.col("count")).alias("c"), F.col("_class"))).over(allw)
-    )
-    ratio = F.round(F.col("_max.c") * -1.0 / F.col("_min.count"), 2)
-    return ext.select(
+    classes = groups.where(F.col("_class").isNotNull())
+    extremes = F.when(F.col("_class").isNotNull(), F.struct("count", "_class")), F.when(F.col("_class").isNotNull(), F.struct(-F.col("count"), "_class"))
+    whole = groups.agg(F.sum("count").alias("rows"), *[F.min(x).alias(n) for x, n in zip(extremes, ("least", "most"))]).first()
+    if whole["least"] is None:
+        rows, fewest, most, minority, majority = 1, 1, 1, None, None
+    else:
+        (fewest, minority), (most, majority), rows = whole["least"], whole["most"], whole["rows"]
+    ratio = F.round(F.lit(-float(most)) / F.lit(fewest), 2)
+    return classes.select(
         F.col("_class").alias("class"),
         F.col("count").cast("bigint").alias("count"),
-        F.round(100.0 * F.col("count") / F.col("_rows"), 2).alias("percent"),
-        (F.col("_class") == F.col("_min._class")).alias("is_minority"),
-        (F.col("_class") == F.col("_max._class")).alias("is_majority"),
+        F.round(100.0 * F.col("count") / F.lit(rows), 2).alias("percent"),
+        (F.col("_class") == F.lit(minority)).alias("is_minority"),
+        (F.col("_class") == F.lit(majority)).alias("is_majority"),
         ratio.alias("ratio"),
         (ratio > 1.5).alias("imbalanced"),
     )

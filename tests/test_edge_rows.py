@@ -67,3 +67,10 @@ def test_frequent_values_equal_the_full_count(spark):
         got = sorted(map(tuple, profile.frequent_values(df, k=4, tracked=tracked).collect()))
         assert got == sorted(map(tuple, profile.top_values(df, k=4).collect()))
     assert profile.frequent_values(df.where("a is null")).count() == 0
+
+
+def test_class_balance_of_odd_targets(spark):
+    df = spark.createDataFrame([("b",), ("a",), ("a",), ("c",), (None,)], "y string")
+    got = {r["class"]: tuple(r)[1:] for r in profile.class_balance(df, "y").collect()}
+    assert got == {"a": (2, 40.0, False, True, 2.0, True), "b": (1, 20.0, True, False, 2.0, True), "c": (1, 20.0, False, False, 2.0, True)}
+    assert profile.class_balance(df.where("y is null"), "y").count() == 0
