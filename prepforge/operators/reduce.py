@@ -113,27 +113,30 @@ class PCAModel:
         return df.select(*[col(c) for c in keep], *pcs, *[col(c) for c in last])
 
 
-def _summed(data: DataFrame, sums: Callable[[np.ndarray], dict[str, np.ndarray]], names: list[str]) -> dict[str, np.ndarray]:
-    """Add up the d x d matrices that ``sums`` makes of the rows.
+def _summed(
+    data: DataFrame, sums: Callable[[np.ndarray], dict[str, np.ndarray]], names: list[str], shape: tuple[int, int] | None = None
+) -> dict[str, np.ndarray]:
+    """Add up the matrices (d x d unless another ``shape`` is given) that ``sums`` makes of the rows.
 
     Each partition adds up its own, and Spark those of all partitions, cell by cell, so
-    the driver gets d^2 rows whatever the number of partitions.
+    the driver gets one row for each cell whatever the number of partitions.
     """
-    d = len(data.columns)
+    shape = shape or (len(data.columns), len(data.columns))
+    size = shape[0] * shape[1]
 
     def cells(batches):
-        total = {k: np.zeros((d, d)) for k in names}
+        total = {k: np.zeros(shape) for k in names}
         for batch in batches:
             for k, part in sums(batch.to_numpy(dtype=float)).items():
                 total[k] += part
-        yield pd.DataFrame({"cell": np.arange(d * d), **{k: m.ravel() for k, m in total.items()}})
+        yield pd.DataFrame({"cell": np.arange(size), **{k: m.ravel() for k, m in total.items()}})
 
     schema = ", ".join(["cell int", *(f"{k} double" for k in names)])
-    out = {k: np.zeros(d * d) for k in names}
+    out = {k: np.zeros(size) for k in names}
     for r in data.mapInPandas(cells, schema).groupBy("cell").agg(*[F.sum(k).alias(k) for k in names]).collect():
         for k in names:
             out[k][r["cell"]] = r[k]
-    return {k: m.reshape(d, d) for k, m in out.items()}
+    return {k: m.reshape(shape) for k, m in out.items()}
 
 
 def gram_moments(df: DataFrame, features: list[str]) -> tuple[int, np.ndarray, np.ndarray]:
@@ -177,6 +180,33 @@ def fit_pca(df: DataFrame, features: list[str], n_components: float | int = 0.95
     return PCAModel(list(features), mean.tolist(), vecs[:k].tolist(), vals[:k].tolist(), ratio[:k].tolist())
 
 
+def fit_pca_wide(df: DataFrame, features: list[str], count: int, extra: int = 10, seed: int = 42) -> PCAModel:
+    """The first ``count`` principal components of thousands of features, nearly exact.
+
+    The covariance matrix is never formed. One pass multiplies it by ``count + extra`` random
+    vectors, which turns them towards the directions of largest variance; a second finds the
+    components in the space that they span. They are the more exact the faster variances
+    fall off behind them. Needs as many cells on the driver as features times vectors.
+    """
+    data = df.select(*[as_double(df, f).alias(f"f{i}") for i, f in enumerate(features)]).dropna()
+    items = F.posexplode(F.array(*data.columns)).alias("at", "x")
+    stats = {r["at"]: r for r in data.select(items).groupBy("at").agg(F.count("x").alias("n"), F.avg("x").alias("mean"), F.var_samp("x").alias("var")).collect()}
+    if not stats or stats[0]["n"] < 2:
+        raise ValueError("PCA needs at least two complete rows")
+    mean, total = np.array([stats[i]["mean"] for i in range(len(features))]), sum(r["var"] for r in stats.values())
+    width = min(count + extra, len(features))
+    start = np.random.default_rng(seed).standard_normal((len(features), width))
+    turned = _summed(data, lambda x: {"m": (x - mean).T @ ((x - mean) @ start)}, ["m"], start.shape)["m"]
+    basis = np.linalg.qr(turned)[0]
+    inside = _summed(data, lambda x: {"m": ((x - mean) @ basis).T @ ((x - mean) @ basis)}, ["m"], (width, width))["m"]
+    values, axes = np.linalg.eigh(inside / (stats[0]["n"] - 1))
+    values, axes = np.clip(values[::-1][:count], 0.0, None), (basis @ axes[:, ::-1][:, :count]).T
+    largest = axes[np.arange(len(axes)), np.abs(axes).argmax(axis=1)]
+    axes = axes * np.where(largest < 0, -1.0, 1.0)[:, None]
+    ratio = values / total if total > 0 else np.zeros_like(values)
+    return PCAModel(list(features), mean.tolist(), axes.tolist(), values.tolist(), ratio.tolist())
+
+
 def pairwise_correlations(df: DataFrame, features: list[str]) -> np.ndarray:
     """Pearson r of every feature pair over the rows where both are present.
 

@@ -139,3 +139,14 @@ def test_pairwise_correlations(spark):
     mask = np.array([i % 7 != 0 for i in range(500)])
     assert r[0, 1] == pytest.approx(np.corrcoef(a[mask], b[mask])[0, 1], rel=1e-9)
     assert r[0, 2] == pytest.approx(np.corrcoef(a, c)[0, 1], rel=1e-9)
+
+
+def test_components_of_many_features_are_nearly_exact(spark):
+    """Five strong directions in 120 features, and noise of a thousandth of their variance."""
+    rng = np.random.default_rng(11)
+    x = rng.normal(size=(400, 5)) * [9, 7, 5, 4, 3] @ rng.normal(size=(5, 120)) + rng.normal(size=(400, 120)) * 0.3 + 50
+    names = [f"f {i}" for i in range(120)]
+    df = spark.createDataFrame([tuple(map(float, row)) for row in x], names)
+    exact, near = reduce.fit_pca(df, names, 5), reduce.fit_pca_wide(df, names, 5)
+    assert np.allclose(near.components, exact.components, atol=1e-3)
+    assert np.allclose(near.explained_ratio, exact.explained_ratio, rtol=1e-4) and np.allclose(near.mean, exact.mean)
