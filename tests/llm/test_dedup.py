@@ -88,26 +88,74 @@ def test_repeated_passages_of_lines_go_and_first_ones_stay(spark):
     texts = [f"start\n{passage}\nend", f"other start\nand more\n{passage}\nother end", "single\nsingle", passage, None, ""]
     rows = {r.doc_id: r for r in line_dedup.drop_repeated_lines(_table(spark, texts)).collect()}
     assert rows[0].text == texts[0] and rows[2].text == texts[2] and rows[4].text is None and rows[5].text == ""
-    assert len(rows[1].text) < len(texts[1]) / 2 and rows[1].text.startswith("other start") and rows[1].text.endswith("other end")
-    assert len(rows[3].text) < len(passage) / 2 and rows[3].n_removed > 0
-
-
-def test_short_repeated_passages_and_long_lines_go_whole(spark):
+    assert rows[1].text == "other start\nand more\nother end" and rows[1].n_removed == 30
+    assert rows[3].text == "" and rows[3].n_removed == 30
+
+
+def test_short_repeats_in_code_and_figures_stay(spark):
+    code = "def {0}(x):\n    if x == {1}:\n        return 1\n    else:\n        return 2"
+    texts = [code.format("first", 10), code.format("second", 11), "0\n0\n0\n0\n0\n1", "0\n" * 500 + "1", "0\n" * 500 + "2"]
+    assert [r.text for r in line_dedup.drop_repeated_lines(_table(spark, texts)).orderBy("doc_id").collect()] == texts
+
+
+def _shared_lines(lines, number, texts):
+    """Length of the longest passage around each line that stands earlier, from comparing every line with every other."""
+    longest = [0] * len(lines)
+    for earlier, other in enumerate(texts[: number + 1]):
+        for shift in range(-len(other), len(lines)):
+            if earlier == number and shift <= 0:
+                continue
+            same = []
+            for n in range(len(lines) + 1):
+                if n < len(lines) and 0 <= n - shift < len(other) and lines[n] == other[n - shift]:
+                    same.append(n)
+                    continue
+                size = sum(len(lines[i]) + 1 for i in same) - 1
+                for i in same:
+                    longest[i] = max(longest[i], size)
+                same = []
+    return longest
+
+
+def test_line_dedup_removes_what_brute_force_finds(spark):
     rnd = random.Random(8)
-    long = "a line that is long enough to be a passage of its own"
-    texts = ["\n".join(rnd.choice([*"abcdefghijkl", "", f"{long} {rnd.randint(1, 30)}"]) for _ in range(rnd.randint(1, 12))) for _ in range(80)]
-    texts += ["one\ntwo\n\nthree", "new\ntwo\n\nthree\nother", f"x1\n{long}\nx2", f"y1\n{long}\n\ny2", f"{long}\n{long}"]
-    rows = {r.doc_id: r for r in line_dedup.drop_repeated_lines(_table(spark, texts)).collect()}
-    seen = set()
-    for i, text in enumerate(texts):
-        lines, gone = [x for x in text.split("\n") if x], set()
-        for n, line in enumerate(lines):
-            for part in [(line,)] * (len(line) >= 50) + [(line, x) for x in lines[n + 1 : n + 2]]:
-                gone |= set(range(n, n + len(part))) if part in seen else set()
-                seen.add(part)
-        assert [x for x in rows[i].text.split("\n") if x] == [x for n, x in enumerate(lines) if n not in gone], i
-        assert rows[i].n_removed == len(gone)
-    assert [rows[i].text for i in range(81, 85)] == ["new\nother", f"x1\n{long}\nx2", "y1\ny2", ""]
+    line = lambda most: " ".join(rnd.choice(WORDS) for _ in range(rnd.randint(1, most)))
+    # Passages of one to forty lines, each of over 50 words, put whole or in part between lines of their own.
+    passages = []
+    for most in (3, 8, 14, 19, 60) * 4:
+        passages.append([])
+        while sum(len(x.split()) for x in passages[-1]) <= 50 or len("\n".join(passages[-1])) < 3 * line_dedup.LEAST:
+            passages[-1].append(line(most))
+    texts = []
+    for _ in range(150):
+        own = [line(9) for _ in range(rnd.randint(0, 12))]
+        for passage in rnd.sample(passages, rnd.randint(0, 3)):
+            place = rnd.randint(0, len(own))
+            own[place:place] = passage if rnd.random() < 0.8 else passage[: rnd.randint(1, len(passage))]
+        texts.append(own)
+    table = _table(spark, ["\n\n".join(x) if i % 2 else "\n".join(x) for i, x in enumerate(texts)])
+    whole = 0
+    for row in line_dedup.drop_repeated_lines(table.repartition(5)).collect():
+        lines = texts[row.doc_id]
+        longest = _shared_lines(lines, row.doc_id, texts)
+        kept = [x for x in row.text.split("\n") if x]
+        assert len(kept) == len(lines) - row.n_removed
+        certain = [x for x, size in zip(lines, longest) if size < line_dedup.LEAST]
+        likely = [x for x, size in zip(lines, longest) if size < 3 * line_dedup.LEAST]
+        places = iter(kept)
+        assert all(x in places for x in certain), row.doc_id
+        places = iter(likely)
+        assert all(x in places for x in kept), row.doc_id
+        whole += row.n_removed
+    assert whole > 500
+
+
+def test_line_dedup_of_odd_tables(spark):
+    passage = "\n".join(f"line {n} of a passage" for n in range(30))
+    odd = spark.createDataFrame([(None, passage, 1, "a"), (1, passage, 2, "b"), (2, passage + "\r", 3, None)], "doc_id long, text string, gone int, earlier string")
+    rows = line_dedup.drop_repeated_lines(odd).orderBy("doc_id").collect()
+    assert [(r.gone, r.earlier, r.n_removed) for r in rows] == [(1, "a", 0), (2, "b", 0), (3, None, 29)] and rows[2].text == "line 29 of a passage\r"
+    assert line_dedup.drop_repeated_lines(odd.limit(0)).count() == 0
 
 
 def test_line_chunks_hold_all_lines():
