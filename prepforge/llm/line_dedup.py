@@ -152,7 +152,7 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     )
     wanted = ranges.select("source", "low", "high").distinct().groupBy("source").agg(F.collect_list(F.struct("low", "high")).alias("ranges"))
     passages = (
-        wanted.join(rows.hint("merge"), F.col("source") == F.col("id"))
+        wanted.join(rows, F.col("source") == F.col("id"))
         .select("source", F.explode(F.arrays_zip("ranges", _passages("text", "ranges").alias("lines"))).alias("x"))
         .select("source", "x.ranges.low", "x.ranges.high", "x.lines")
     )
