@@ -15,12 +15,14 @@ from itertools import product
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prepforge.llm.tables import stored
 
 MOST_STRINGS = 64
+#: Documents in one part of the index.
+PART = 1 << 14
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
 
@@ -100,8 +102,11 @@ def trigram_query(pattern: str) -> list[list[list[str]]]:
     return needs
 
 
-def _postings(docs: DataFrame, wanted: list[str]) -> DataFrame:
-    """Index rows (id, gram): each document and each wanted trigram, by number, that its text holds."""
+def build_index(docs: DataFrame, wanted: list[str], part: int = PART) -> DataFrame:
+    """Inverted index of ``docs`` (id, text): rows (part, gram, ids) list the documents that hold a wanted trigram.
+
+    Documents are dealt by hash over parts of about ``part``, so that no list grows with the table.
+    """
     codes = np.array([int.from_bytes(g.encode("ascii"), "big") for g in wanted])
     order = np.argsort(codes)
 
@@ -116,14 +121,22 @@ def _postings(docs: DataFrame, wanted: list[str]) -> DataFrame:
             out.append(np.unique(found[found >= 0]).astype(np.int32))
         return pd.Series(out, dtype=object)
 
-    return docs.select("id", F.explode(held("text")).alias("gram"))
+    parts = docs.count() // part + 1
+    grams = docs.select("id", F.explode(held("text")).alias("n")).withColumn("part", F.pmod(F.xxhash64("id"), F.lit(parts)))
+    lists = grams.groupBy("part", "n").agg(F.collect_list("id").alias("ids"))
+    return lists.select("part", F.element_at(F.array(*map(F.lit, wanted)), F.col("n") + 1).alias("gram"), "ids")
 
 
-def _holds(needs: list[list[list[str]]], wanted: list[str]) -> Column:
-    """A Boolean query over the set of trigrams ``grams`` of a document."""
-    has = {g: F.array_contains("grams", n) for n, g in enumerate(wanted)}
-    any_of = lambda grams: reduce(lambda a, b: a | b, (reduce(lambda a, b: a & b, map(has.get, all_of)) for all_of in grams))
-    return reduce(lambda a, b: a & b, map(any_of, needs))
+def find_candidates(index: DataFrame, queries: dict[str, list[list[list[str]]]]) -> DataFrame:
+    """Documents (id, kinds) that meet the trigram query of some kind: its posting lists are intersected, those of alternatives united."""
+    lists = index.groupBy("part").agg(F.map_from_entries(F.collect_list(F.struct("gram", "ids"))).alias("lists"))
+    none = F.array().cast(index.schema["ids"].dataType)
+    holding = lambda gram: F.coalesce(F.col("lists")[gram], none)
+    all_of = lambda grams: reduce(F.array_intersect, map(holding, grams))
+    any_of = lambda need: reduce(F.array_union, map(all_of, need))
+    found = F.array(*(F.struct(F.lit(kind).alias("kind"), reduce(F.array_intersect, map(any_of, needs)).alias("ids")) for kind, needs in queries.items()))
+    pairs = lists.select(F.explode(found).alias("x")).select("x.kind", F.explode("x.ids").alias("id"))
+    return pairs.groupBy("id").agg(F.collect_set("kind").alias("kinds"))
 
 
 def _verified(rules: tuple[Rule, ...]):
@@ -161,9 +174,8 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", rules
     scanned = rows.select("id", scan("text").alias("scanned"))
     if indexed:
         wanted = sorted({g for r in indexed for need in queries[r] for grams in need for g in grams})
-        held = _postings(rows, wanted).groupBy("id").agg(F.collect_set("gram").alias("grams"))
-        kinds = F.filter(F.array(*(F.when(_holds(queries[r], wanted), r.kind) for r in indexed)), lambda x: x.isNotNull())
-        candidates = stored(held.select("id", kinds.alias("kinds")).where(F.size("kinds") > 0), "secret-candidates")
+        index = stored(build_index(rows, wanted), "secret-index")
+        candidates = stored(find_candidates(index, {r.kind: queries[r] for r in indexed}), "secret-candidates")
         check = _verified(indexed)
 
         @F.pandas_udf(SPANS)

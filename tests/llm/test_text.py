@@ -57,6 +57,25 @@ def test_secrets_equal_a_full_scan(spark):
     assert secrets.trigram_query("[0-9a-f]{24,}") == [] and secrets.trigram_query("abcd|xyz") == [[["abc", "bcd"], ["xyz"]]]
 
 
+def test_posting_lists_leave_only_texts_that_hold_the_trigrams(spark):
+    rnd = random.Random(6)
+    texts = ["".join(rnd.choice("aBcx") for _ in range(rnd.randint(0, 40))) for _ in range(300)] + [None, ""]
+    rows = spark.createDataFrame([(f"k{i}", t) for i, t in enumerate(texts)], "id string, text string")
+    queries = {"one": secrets.trigram_query("abca"), "either": secrets.trigram_query("(abc|cab)[0-9]+xxx"), "never": secrets.trigram_query("zzz")}
+    wanted = sorted({g for needs in queries.values() for need in needs for grams in need for g in grams})
+    for part in (10, 1000):
+        found = {(r.id, k) for r in secrets.find_candidates(secrets.build_index(rows, wanted, part), queries).collect() for k in r.kinds}
+        low = [(t or "").lower() for t in texts]
+        want = {(f"k{i}", "one") for i, t in enumerate(low) if "abc" in t and "bca" in t}
+        want |= {(f"k{i}", "either") for i, t in enumerate(low) if ("abc" in t or "cab" in t) and "xxx" in t}
+        assert found == want and 0 < len(found) < 300
+
+
+def test_secrets_of_tables_without_rows_or_texts(spark):
+    docs = spark.createDataFrame([(1, None, "a")], "doc_id long, text string, spans string")
+    assert [r.spans for r in secrets.find_secrets(docs).collect()] == [[]] and secrets.find_secrets(docs.limit(0)).count() == 0
+
+
 def test_quality_keeps_text_like_the_trusted_and_drops_junk(spark):
     rnd = random.Random(4)
     words = "the sun was over a small town and people went to work in their own way every day".split()
