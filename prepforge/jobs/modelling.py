@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prepforge.operators import balance, reduce
+from prepforge.operators.split import stratified_split
 from prepforge.plans.prepare import write_and_read
 from prepforge.session import run_dir
 from prepforge.sources.tables import read_table
@@ -132,3 +133,13 @@ def smote(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Synthetic same-class rows until every default class matches the largest."""
     df = read_table(spark, tables_dir, "loan_applications")
     return balance.smote(df, "defaulted", LOAN_FEATURES, k=5, keep=["application_id"])
+
+
+def split_loans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training, validation and test parts of the loan applications with equal default shares.
+
+    Copies of an application stay in one part. Whole rows are written, one folder per part.
+    """
+    out_dir = run_dir(spark, "split_loans")
+    stratified_split(read_table(spark, tables_dir, "loan_applications"), "application_id", "defaulted").write.partitionBy("part").parquet(out_dir)
+    return spark.read.parquet(out_dir).select("application_id", "defaulted", "part")

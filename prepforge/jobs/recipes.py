@@ -24,6 +24,7 @@ from prepforge.operators.impute import fit_imputation
 from prepforge.operators.profile import missing_profile, numeric_histogram
 from prepforge.operators.reduce import fit_reduction
 from prepforge.operators.scale import fit_scaling
+from prepforge.plans.changes import cell_changes
 from prepforge.plans.prepare import PrepRun, missing_cells, run_stages, total_iqr_outliers, write_and_read
 from prepforge.plans.recipe import Recipe
 from prepforge.plans.stage_log import LOG_SCHEMA, run_logged
@@ -164,6 +165,13 @@ def prepare_air_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _write_outputs(spark, raw, run, out_dir)
 
 
+def cell_changes_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every value that request 3's cleaning fills or clips and every reading it removes; the table is written."""
+    raw, out_dir = read_table(spark, tables_dir, "sensor_readings"), run_dir(spark, "cell_changes_readings")
+    run = prepare_with_maps(spark, raw, job_maps(spark, tables_dir, AIR_QUALITY_JOB), out_dir, ("imputation", "outliers"))
+    return write_and_read(cell_changes(raw, [r.model for r in run.runs], ["reading_id"]), f"{out_dir}/changes")
+
+
 def distribution_before_after(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Histograms of the columns request 3's outlier stage treats, before and after it."""
     _, run, _ = _air_quality_run(spark, tables_dir, "distribution_before_after")

@@ -13,6 +13,7 @@ from prepforge.functions import stats
 from prepforge.functions.columns import as_double, numeric_long
 from prepforge.operators.encode import fit_encoding
 from prepforge.operators.impute import fit_imputation
+from prepforge.operators.joint_impute import fit_joint
 from prepforge.operators.outliers import fit_outliers
 from prepforge.operators.scale import fit_scaling
 from prepforge.sources.tables import read_table
@@ -221,3 +222,14 @@ q AS (SELECT quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.75) AS q3 FROM p),
 f AS (SELECT CAST(round(CAST(q1 - 1.5 * (q3 - q1) AS DECIMAL(38, 18)), 4) AS DOUBLE) AS lo, CAST(round(CAST(q3 + 1.5 * (q3 - q1) AS DECIMAL(38, 18)), 4) AS DOUBLE) AS hi FROM q)
 SELECT application_id, x AS annual_income FROM p, f WHERE x BETWEEN lo AND hi
 """
+
+
+MEASUREMENTS = ["pm25", "pm10", "no2", "o3", "co", "temperature", "humidity", "wind_speed"]
+#: What some sensors send instead of a measurement.
+NO_MEASUREMENT = -999.0
+
+
+def impute_jointly_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fill each missing measurement with the value that the reading's other measurements lead to expect."""
+    df = read_table(spark, tables_dir, "sensor_readings").select("reading_id", *MEASUREMENTS)
+    return fit_joint(df, MEASUREMENTS, NO_MEASUREMENT).apply(df)
