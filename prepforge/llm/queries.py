@@ -72,7 +72,7 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents without the multi-line passages that stood in earlier ones."""
+    """Documents without the passages of lines that stood earlier."""
     return line_dedup.drop_repeated_lines(read_table(spark, tables_dir, "documents"))
 
 
