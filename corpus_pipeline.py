@@ -25,7 +25,7 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Remove multi-line passages that stood earlier; n_chars follows the shorter text."""
+    """Remove passages of lines that stood earlier; n_chars follows the shorter text."""
     shorter = line_dedup.drop_repeated_lines(docs)
     size = F.when(F.col("n_removed") > 0, F.char_length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
     return shorter.withColumn("n_chars", size).select(*COLUMNS)
