@@ -1,16 +1,15 @@
-"""Repeated byte strings across documents, by distributed prefix doubling.
+"""Repeated byte strings across documents, by sorting suffixes where equal ones must meet.
 
-Every position gets a rank by the bytes that follow it: first eight bytes, then pairs of
-ranks at growing offsets (8, 16, 18) are sorted across the cluster, so that in the end
-positions with equal ranks start equal strings of 50 bytes. Positions whose rank is
-unique drop out in each round.
+Every position is a suffix of its text, compared by its first 50 bytes. The smallest
+24-byte hash within these bytes is the position's mark: equal strings have equal marks, so
+suffixes are dealt to the partitions by their marks, and each partition sorts its own.
+Equal strings are neighbours then, and the first of them belongs to the earliest document.
 
 Steps before the sort keep it small without changing its result. Texts are cut into
 pieces at content-defined places; a piece that stands with the same 49 bytes behind it in
-an earlier document is repeated whole, and only its first copy is ranked. Of the rest,
-a position can only repeat if the smallest 32-byte hash within its 50 bytes, its mark,
-also occurs in another document; all others are unique already. Runs of positions with
-the same mark are compared as finer pieces before their positions are ranked one by one.
+an earlier document is repeated whole, and only its first copy is sorted. Of the rest, only
+positions whose mark also occurs in another document can repeat. Marks that very many
+documents share are dealt out string by string.
 """
 
 from __future__ import annotations
@@ -20,27 +19,25 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prepforge.llm.tables import stored
 
 LENGTH = 50
-GRAM = 32
-#: Bytes that a position's first rank looks at.
-FIRST = 16
+GRAM = 24
+#: Documents that may share a mark before its strings are dealt out one by one.
+CROWDED = 20_000
 PIECE_BITS = 7
 SEGMENT = 1 << 21
 _ODD = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 
 
 def _gram_hashes(data: np.ndarray) -> np.ndarray:
-    """A hash of the 32 bytes from each position on, each built from two of half the width."""
-    values, width = data.astype(np.uint64) + np.uint64(1), 1
-    for odd in _ODD:
-        values = values[:-width] * odd + (values[width:] ^ values[width:] >> np.uint64(29))
-        width *= 2
+    """A hash of the 24 bytes from each position on, each built from two shorter ones."""
+    values = data.astype(np.uint64) + np.uint64(1)
+    for odd, ahead in zip(_ODD, (1, 2, 4, 8, 8)):
+        values = values[:-ahead] * odd + (values[ahead:] ^ values[ahead:] >> np.uint64(29))
     return (values ^ values >> np.uint64(32)) * _ODD[0]
 
 
@@ -55,7 +52,7 @@ def _least_within(values: np.ndarray, span: int) -> np.ndarray:
 
 
 def _segments(data: bytes) -> Iterator[tuple[int, np.ndarray, np.ndarray, list[int]]]:
-    """Stretches of a text: offset, bytes, 32-byte hashes, and where its pieces start and end.
+    """Stretches of a text: offset, bytes, 24-byte hashes, and where its pieces start and end.
 
     Only positions that start a string of 50 bytes belong to a piece.
     """
@@ -79,99 +76,109 @@ def _pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["id", "start", "size", "digest"])
 
 
-def _fresh(data: bytes, known: set[int]) -> Iterator[tuple[int, int, np.ndarray]]:
-    """Pieces that aren't repeated whole: start in the text, and the smallest hash within each string."""
-    for base, _, grams, cuts in _segments(data):
-        least = _least_within(grams, LENGTH - GRAM + 1).view(np.int64)
-        for a, b in zip(cuts, cuts[1:]):
-            if base + a not in known:
-                yield base + a, b - a, least[a:b]
-
-
 def _marks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The different marks in the fresh pieces of each text, as rows for ``_ranked``."""
+    """The different marks of each text."""
     for batch in batches:
         ids, marks = [], []
-        for key, text, known in zip(batch["id"], batch["text"], batch["known"]):
-            found = [least[np.flatnonzero(np.diff(least, prepend=~least[:1]))] for _, _, least in _fresh((text or "").encode(), _as_set(known))]
+        for key, text in zip(batch["id"], batch["text"]):
+            found = [least[np.flatnonzero(np.diff(least, prepend=~least[:1]))] for least in map(_least, _segments((text or "").encode()))]
             if found:
                 marks.append(np.unique(np.concatenate(found)))
                 ids.append(np.full(len(marks[-1]), key))
         if ids:
-            found = np.concatenate(marks)
-            yield pd.DataFrame({"id": np.concatenate(ids), "run": 0, "at": found, "a": found, "b": 0})
-
-
-def _as_set(numbers) -> set[int]:
-    return set() if numbers is None else set(numbers)
-
-
-def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Runs of positions in fresh pieces whose mark is shared, with the bytes that their strings cover."""
-    for batch in batches:
-        rows = []
-        for key, text, known, marks in zip(batch["id"], batch["text"], batch["known"], batch["marks"]):
-            data, marks = (text or "").encode(), set(marks)
-            for start, size, least in _fresh(data, _as_set(known)):
-                cuts = [0, *(np.flatnonzero(np.diff(least)) + 1).tolist(), size]
-                for a, b, mark in zip(cuts, cuts[1:], least[cuts[:-1]].tolist()):
-                    if mark in marks:
-                        rows.append((key, start + a, b - a, mark, data[start + a : start + b + LENGTH - 1]))
-        yield pd.DataFrame(rows, columns=["id", "start", "size", "mark", "bytes"])
-
+            yield pd.DataFrame({"id": np.concatenate(ids), "mark": np.concatenate(marks)})
 
-def _positions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Positions of each run, with the first 16 bytes from there on as two numbers."""
-    for batch in batches:
-        sizes = batch["size"].to_numpy() + LENGTH - FIRST
-        row = np.repeat(np.arange(len(batch)), sizes)
-        within = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        raw = np.frombuffer(b"".join(batch["bytes"]), np.uint8)
-        first = (within + (np.cumsum(sizes + FIRST - 1) - sizes - FIRST + 1)[row])[:, None]
-        eight = lambda shift: raw[first + np.arange(shift, shift + 8)].copy().view(">i8").ravel().astype(np.int64)
-        run = batch["start"].to_numpy()[row]
-        yield pd.DataFrame({"id": batch["id"].to_numpy()[row], "run": run, "at": run + within, "a": eight(0), "b": eight(8)})
 
+def _least(segment: tuple) -> np.ndarray:
+    return _least_within(segment[2], LENGTH - GRAM + 1).view(np.int64)
 
-def _ranked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Ranks of sorted pairs (a, b); pairs that occur once are left out.
 
-    Partitions follow each other in the sort, so partition and place make a global rank.
-    """
-    rank, last, repeats = TaskContext.get().partitionId() << 40, None, False
+def _shared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Of rows sorted by mark, those whose mark stands in another row, too."""
+    last, repeats = None, False
     for batch in batches:
         rows = batch if last is None else pd.concat([last, batch], ignore_index=True)
-        a, b = rows["a"].to_numpy(), rows["b"].to_numpy()
-        same = (a[1:] == a[:-1]) & (b[1:] == b[:-1])
-        ranks = rank + np.concatenate([[0], np.cumsum(~same)])
+        same = np.diff(rows["mark"].to_numpy()) == 0
         before = np.concatenate([[repeats], same])
-        keep = np.flatnonzero(before[:-1] | same)
-        yield rows.iloc[keep][["id", "run", "at"]].assign(rank=ranks[keep])
-        rank, last, repeats = int(ranks[-1]), rows.iloc[-1:], bool(before[-1])
+        yield rows[:-1][before[:-1] | same]
+        last, repeats = rows[-1:], bool(before[-1])
     if repeats:
-        yield last[["id", "run", "at"]].assign(rank=rank)
+        yield last
+
 
+def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Runs of positions whose mark is shared, with the bytes that their strings cover.
 
-def _later(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Of each equal pair, sorted by document, the positions outside the first document."""
-    pair = first = None
+    Pieces that are repeated whole are left out. ``mark`` tells which runs must meet; for
+    crowded marks each string stands alone, under its own hash.
+    """
     for batch in batches:
-        a, b, ids = (batch[c].to_numpy() for c in ("a", "b", "id"))
-        new = np.ones(len(a), bool)
-        new[1:] = (a[1:] != a[:-1]) | (b[1:] != b[:-1])
-        if len(a) and pair == (a[0], b[0]):
-            new[0] = False
-        begins = np.flatnonzero(new)
-        owner = np.concatenate([[first if first is not None else 0], ids[begins]])[np.cumsum(new)]
-        yield batch.loc[ids != owner, ["id", "at"]]
-        if len(a):
-            pair, first = (a[-1], b[-1]), owner[-1]
+        rows = []
+        for key, text, known, marks, crowded in zip(batch["id"], batch["text"], batch["known"], batch["marks"], batch["crowded"]):
+            if marks is None:
+                continue
+            data, marks, known, crowded = (text or "").encode(), np.sort(marks), set(() if known is None else known), set(crowded)
+            for segment in _segments(data):
+                base, _, _, pieces = segment
+                least = _least(segment)
+                change = np.diff(least, prepend=~least[:1]) != 0
+                change[pieces[:-1]] = True
+                cuts = np.flatnonzero(change)
+                found = least[cuts]
+                wanted = marks[np.minimum(np.searchsorted(marks, found), len(marks) - 1)] == found
+                if known:
+                    gone = np.array([base + a in known for a in pieces[:-1]])
+                    wanted &= ~gone[np.searchsorted(pieces, cuts, "right") - 1]
+                ends = np.append(cuts[1:], len(least))
+                for a, b, mark in zip((base + cuts[wanted]).tolist(), (base + ends[wanted]).tolist(), found[wanted].tolist()):
+                    if mark in crowded:
+                        strings = [data[i : i + LENGTH] for i in range(a, b)]
+                        rows += [(key, i, 1, xxhash.xxh3_64_intdigest(x) - (1 << 63), x) for i, x in enumerate(strings, a)]
+                    else:
+                        rows.append((key, a, b - a, mark, data[a : b + LENGTH - 1]))
+        yield pd.DataFrame(rows, columns=["id", "start", "size", "mark", "bytes"])
 
 
-def _pairs(ranks: DataFrame, offset: int) -> DataFrame:
-    """Each position's rank beside the rank ``offset`` bytes on in the same run."""
-    ahead = ranks.select("id", "run", (F.col("at") - offset).alias("at"), F.col("rank").alias("b"))
-    return ranks.join(ahead, ["id", "run", "at"]).select("id", "run", "at", F.col("rank").alias("a"), "b")
+def _sorted_suffixes(rows: pd.DataFrame) -> tuple[np.ndarray, ...]:
+    """Of all positions in ``rows``: row, place in it, whether its string is the first of its
+    kind, and whether a row of another id holds it earlier."""
+    sizes = rows["size"].to_numpy()
+    row = np.repeat(np.arange(len(rows)), sizes)
+    within = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    raw = np.frombuffer(b"".join(rows["bytes"]), np.uint8)
+    covered = sizes + LENGTH - 1
+    suffixes = np.lib.stride_tricks.sliding_window_view(raw, LENGTH)[(np.cumsum(covered) - covered)[row] + within]
+    suffixes = suffixes.view(f"S{LENGTH}").ravel()
+    order = np.argsort(suffixes, kind="stable")
+    new = np.append(True, suffixes[order[1:]] != suffixes[order[:-1]])
+    ids = rows["id"].to_numpy()[row]
+    first, later = np.empty(len(row), bool), np.empty(len(row), bool)
+    first[order] = new
+    later[order] = ids[order] != ids[order[new]][np.cumsum(new) - 1]
+    return row, within, first, later
+
+
+def _repeats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Of runs sorted by mark and document, the positions whose string an earlier document holds.
+
+    Only runs with the first copy of a string are kept for the batches that follow.
+    """
+    held = None
+    for batch in batches:
+        if not len(batch):
+            continue
+        rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
+        row, within, first, later = _sorted_suffixes(rows)
+        later &= row >= len(rows) - len(batch)
+        joined = np.append(False, later[:-1] & (row[1:] == row[:-1]))
+        begins = np.flatnonzero(later & ~joined)
+        sizes = np.bincount(np.cumsum(later & ~joined)[later] - 1, minlength=len(begins))
+        at = row[begins]
+        yield pd.DataFrame({"id": rows["id"].to_numpy()[at], "start": rows["start"].to_numpy()[at] + within[begins], "size": sizes})
+        marks = rows["mark"].to_numpy()
+        keep = marks == marks[-1]
+        keep &= np.bincount(row[first], minlength=len(rows)) > 0
+        held = rows[keep]
 
 
 def _repeated_whole(pieces: DataFrame, content: str) -> DataFrame:
@@ -180,42 +187,35 @@ def _repeated_whole(pieces: DataFrame, content: str) -> DataFrame:
     return pieces.join(firsts, content).where("id > first").select("id", "start", "size")
 
 
-def repeated_positions(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+def repeated_positions(docs: DataFrame) -> DataFrame:
     """Where texts (id, text) repeat 50 bytes of a document with a smaller id.
 
-    Returns pieces that are repeated whole (id, start, size) and further single
-    positions (id, at); a string of 50 bytes starts at each position of both.
+    Returns (id, start, size): a repeated string starts at each of these positions.
     """
     kind = docs.schema["id"].dataType.simpleString()
-    place, pair = f"id {kind}, run long, at long", f"id {kind}, run long, at long, a long, b long"
     pieces = stored(docs.mapInPandas(_pieces, f"id {kind}, start long, size int, digest binary"), "suffix-pieces")
     whole = stored(_repeated_whole(pieces, "digest"), "suffix-whole")
     known = whole.groupBy("id").agg(F.collect_list("start").alias("known"))
-    marks = docs.join(known, "id", "left").select("id", "text", "known").mapInPandas(_marks, pair)
-    shared = marks.repartition("a").sortWithinPartitions("a").mapInPandas(_ranked, f"{place}, rank long")
-    wanted = stored(shared.groupBy("id").agg(F.collect_list("at").alias("marks")), "suffix-shared")
-    fresh = docs.join(wanted, "id").join(known, "id", "left").select("id", "text", "known", "marks")
-    runs = stored(fresh.mapInPandas(_runs, f"id {kind}, start long, size int, mark long, bytes binary"), "suffix-runs")
-    finer = stored(_repeated_whole(runs, "bytes"), "suffix-finer")
-    rest = runs.join(finer.select("id", "start"), ["id", "start"], "left_anti")
-    still = rest.groupBy("mark").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("mark")
-    pairs = stored(rest.join(still, "mark"), "suffix-rest").mapInPandas(_positions, pair)
-    for offset in (16, 18):
-        ranks = pairs.repartitionByRange("a", "b").sortWithinPartitions("a", "b").mapInPandas(_ranked, f"{place}, rank long")
-        pairs = _pairs(stored(ranks, "suffix-ranks"), offset)
-    again = pairs.repartitionByRange("a", "b").sortWithinPartitions("a", "b", "id").mapInPandas(_later, f"id {kind}, at long")
-    return whole.unionByName(finer), stored(again, "suffix-repeats")
-
-
-def _keep(text: str | None, starts, sizes, single) -> tuple[int, int, int, bytes]:
+    marks = docs.mapInPandas(_marks, f"id {kind}, mark long").repartition("mark").sortWithinPartitions("mark")
+    shared = stored(marks.mapInPandas(_shared, f"id {kind}, mark long"), "suffix-shared")
+    crowded = shared.groupBy("mark").count().where(F.col("count") > CROWDED).select("mark", F.col("mark").alias("crowded"))
+    flagged = shared.join(F.broadcast(crowded), "mark", "left")
+    wanted = flagged.groupBy("id").agg(F.collect_list("mark").alias("marks"), F.collect_list("crowded").alias("crowded"))
+    about = stored(wanted.join(known, "id", "left"), "suffix-wanted")
+    runs = docs.join(about, "id", "left").select("id", "text", "known", "marks", "crowded")
+    runs = runs.mapInPandas(_runs, f"id {kind}, start long, size int, mark long, bytes binary")
+    again = runs.repartition("mark").sortWithinPartitions("mark", "id").mapInPandas(_repeats, f"id {kind}, start long, size int")
+    return whole.unionByName(again)
+
+
+def _keep(text: str | None, starts, sizes) -> tuple[int, int, int, bytes]:
     """Bytes of a text, removed bytes and runs, and what remains."""
     data = np.frombuffer((text or "").encode(), np.uint8)
     change = np.zeros(len(data) + 1, np.int64)
-    for begin, size in ((starts, sizes), (single, None)):
-        if begin is not None and len(begin):
-            begin = np.asarray(begin, np.int64)
-            np.add.at(change, begin, 1)
-            np.add.at(change, begin + (LENGTH if size is None else np.asarray(size, np.int64) + LENGTH - 1), -1)
+    if starts is not None:
+        begin = np.asarray(starts, np.int64)
+        np.add.at(change, begin, 1)
+        np.add.at(change, begin + np.asarray(sizes, np.int64) + LENGTH - 1, -1)
     gone = np.cumsum(change)[:-1] > 0
     runs = int(np.count_nonzero(gone[1:] & ~gone[:-1]) + (len(gone) > 0 and gone[0]))
     return len(data), int(gone.sum()), runs, data[~gone].tobytes()
@@ -230,13 +230,10 @@ def drop_repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "tex
     and never cross documents. Null texts count as empty; short texts stay whole.
     """
     rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    whole, single = repeated_positions(rows)
-    a = whole.groupBy("id").agg(F.collect_list(F.struct("start", "size")).alias("whole"))
-    b = single.groupBy("id").agg(F.collect_list("at").alias("single"))
-    found = stored(a.join(b, "id", "full"), "suffix-found")
+    found = repeated_positions(rows).groupBy("id").agg(F.collect_list(F.struct("start", "size")).alias("found"))
 
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary")
-    def cut(texts: pd.Series, starts: pd.Series, sizes: pd.Series, single: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(list(map(_keep, texts, starts, sizes, single)), columns=["n_bytes", "n_removed", "n_spans", "kept"])
+    def cut(texts: pd.Series, starts: pd.Series, sizes: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(list(map(_keep, texts, starts, sizes)), columns=["n_bytes", "n_removed", "n_spans", "kept"])
 
-    return rows.join(found, "id", "left").select(F.col("id").alias(key), cut("text", "whole.start", "whole.size", "single").alias("r")).select(key, "r.*")
+    return rows.join(found, "id", "left").select(F.col("id").alias(key), cut("text", "found.start", "found.size").alias("r")).select(key, "r.*")

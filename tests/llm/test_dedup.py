@@ -163,11 +163,7 @@ def test_line_chunks_hold_all_lines():
         assert "\n".join(line for chunk in line_dedup.line_chunks(text) for line in chunk) == text
 
 
-def test_repeated_strings_equal_brute_force(spark):
-    rnd = random.Random(5)
-    shared = " ".join(rnd.choice(WORDS) for _ in range(40))
-    texts = _texts(30, 6) + [f"{rnd.random()} {shared} {rnd.random()}" for _ in range(5)] + ["=" * 300, "=" * 49, "=" * 50, "ü" * 60]
-    rows = {r.doc_id: r for r in suffix_dedup.drop_repeated_strings(_table(spark, texts)).collect()}
+def _assert_earlier_strings_removed(texts, rows):
     seen = set()
     for i, text in enumerate(texts):
         data = (text or "").encode()
@@ -179,6 +175,28 @@ def test_repeated_strings_equal_brute_force(spark):
         assert rows[i].n_spans == sum(q - 1 not in gone for q in gone)
 
 
+def test_repeated_strings_equal_brute_force(spark):
+    rnd = random.Random(5)
+    shared = " ".join(rnd.choice(WORDS) for _ in range(40))
+    texts = _texts(30, 6) + [f"{rnd.random()} {shared} {rnd.random()}" for _ in range(5)] + ["=" * 300, "=" * 49, "=" * 50, "ü" * 60]
+    rows = {r.doc_id: r for r in suffix_dedup.drop_repeated_strings(_table(spark, texts)).collect()}
+    _assert_earlier_strings_removed(texts, rows)
+
+
+def test_strings_of_crowded_marks_are_dealt_out_singly(spark, monkeypatch):
+    rnd = random.Random(8)
+    shared = " ".join(rnd.choice(WORDS) for _ in range(15))
+    texts = [f"{rnd.random()} {shared[rnd.randrange(20):]} {rnd.random()}" for _ in range(60)]
+    monkeypatch.setattr(suffix_dedup, "CROWDED", 10)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        rows = {r.doc_id: r for r in suffix_dedup.drop_repeated_strings(_table(spark, texts)).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    _assert_earlier_strings_removed(texts, rows)
+
+
 def test_weighted_fingerprints_estimate_generalised_jaccard(spark):
     from collections import Counter
 
