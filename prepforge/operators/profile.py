@@ -342,16 +342,9 @@ def numeric_histogram(df: DataFrame, names: list[str] | None = None, bins: int =
         F.when(F.col("_mn") == F.col("_mx"), F.col("_mx") + 0.5).otherwise(F.col("_mx")).alias("hi"),
     ).withColumn("w", (F.col("hi") - F.col("lo")) / bins)
     joined = long_df.join(F.broadcast(rng), on=gk)
-    v, lo, hi, w = F.col("value"), F.col("lo"), F.col("hi"), F.col("w")
-    raw = F.floor((v - lo) * (F.lit(float(bins)) / (hi - lo))).cast("int")
-    raw = F.when(raw >= bins, bins - 1).otherwise(raw)
-
-    def edge(i):
-        return F.when(i >= bins, hi).otherwise(lo + i.cast("double") * w)
-
-    dec = F.when(v < edge(raw), raw - 1).otherwise(raw)
-    inc = F.when((v >= edge(dec + 1)) & (dec != bins - 1), dec + 1).otherwise(dec)
-    counts = joined.select(*gk, inc.alias("bin")).groupBy(*gk, "bin").agg(F.count(F.lit(1)).alias("count"))
+    # a value's bin is the number of inner edges that it reaches
+    reached = [(F.col("value") >= F.col("lo") + float(i) * F.col("w")).cast("int") for i in range(1, bins)]
+    counts = joined.select(*gk, sum(reached, F.lit(0)).alias("bin")).groupBy(*gk, "bin").agg(F.count(F.lit(1)).alias("count"))
     all_bins = rng.select(*gk, "lo", "w", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
     out = all_bins.join(counts, on=[*gk, "bin"], how="left").withColumn("count", F.coalesce("count", F.lit(0)).cast("bigint"))
     wmax = Window.partitionBy("column")

@@ -64,6 +64,11 @@ def test_constant_and_tiny_columns(spark):
     assert empty["n"] == 0 and empty["mean"] is None and empty["iqr_outliers"] == 0
 
 
+def test_histogram_counts_infinite_values(spark):
+    h = profile.numeric_histogram(one_col(spark, [1.0, 2.0, float("inf")])).orderBy("bin").collect()
+    assert [r["count"] for r in h] == [2, *[0] * 10, 1]
+
+
 def test_histogram_edges(spark):
     h = profile.numeric_histogram(one_col(spark, [1, 2, 2, 3, 4, 5, 100])).orderBy("bin").collect()
     assert h[0]["count"] == 6 and h[-1]["count"] == 1 and len(h) == 12
