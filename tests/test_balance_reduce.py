@@ -150,3 +150,16 @@ def test_components_of_many_features_are_nearly_exact(spark):
     exact, near = reduce.fit_pca(df, names, 5), reduce.fit_pca_wide(df, names, 5)
     assert np.allclose(near.components, exact.components, atol=1e-3)
     assert np.allclose(near.explained_ratio, exact.explained_ratio, rtol=1e-4) and np.allclose(near.mean, exact.mean)
+
+
+def test_neighbour_search_needs_little_memory():
+    import tracemalloc
+
+    from prepforge.operators.neighbours import nearest_in_block
+
+    x = np.random.default_rng(3).normal(size=(12_000, 6))
+    tracemalloc.start()
+    seeds, _, _ = nearest_in_block(x, np.arange(len(x)), x, np.arange(len(x)), 5)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(seeds) == 5 * len(x) and peak < 100e6
