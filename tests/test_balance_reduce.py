@@ -163,3 +163,27 @@ def test_neighbour_search_needs_little_memory():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert len(seeds) == 5 * len(x) and peak < 100e6
+
+
+def test_blocks_are_cut_where_points_differ_most():
+    """A few far outliers in one dimension don't draw the cuts there, so fewer blocks are near a point."""
+    from prepforge.operators.neighbours import block_of, cuts, reached
+
+    x = np.random.default_rng(7).normal(size=(8000, 3)) * [0.1, 10, 10]
+    x[:8, 0] = 200
+    block = block_of(x, cuts(x, 64))
+    low, high = (np.array([side(x[block == b], axis=0) for b in range(64)]) for side in (np.min, np.max))
+    assert len(reached(x, np.ones(len(x)), low, high)[0]) < 6 * len(x)
+
+
+@pytest.mark.parametrize("scale, offset", [(1, 0), (1, 1e6), (1e25, 0), (1e-25, 0)])
+def test_neighbours_are_exact_at_any_scale(scale, offset):
+    from prepforge.operators.neighbours import nearest_in_block
+
+    rng = np.random.default_rng(1)
+    x, ids = (np.round(rng.normal(size=(1500, 4)) * [1, 50, 0.1, 3], 1) + offset) * scale, rng.permutation(1500)
+    seeds, found, distances = nearest_in_block(x, ids, x, ids, 5)
+    every = np.sqrt(((x[:, None] - x) ** 2).sum(axis=2))
+    np.fill_diagonal(every, np.inf)
+    nearest = np.lexsort((np.broadcast_to(ids, every.shape), every), axis=1)[:, :5]
+    assert (found[np.lexsort((found, distances, seeds))] == ids[nearest].ravel()).all()
