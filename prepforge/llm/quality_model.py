@@ -10,14 +10,15 @@ pair adds what it gains over that. Documents are therefore scored by one join of
 n-gram counts with the model and a sum for each document. Very frequent n-grams, of
 which there can only be few, are looked up before that join, so no key of it is hot.
 A bit table of fixed size keeps most n-grams that the model lacks, and which add nothing,
-out of the join.
+out of the join. Documents are scored in a few slices, one after the other, so that only
+the n-grams of one slice take disk at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -25,19 +26,23 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from prepforge.llm.tables import stored
+from prepforge.llm.tables import passing, stored, stored_lean
 
 #: Share of trusted documents of a language that lie within the limit on either side if no poor ones are known.
 KEPT = 0.998
 #: Steps of the perplexity's logarithm in which limits are placed.
 STEPS = 100
-#: N-grams that make up one in so many are frequent; there are at most so many words and pairs each.
-FREQUENT = 1 << 20
+#: The most frequent word pairs, at most so many, are looked up before the join; pairs seen once are never among them.
+FREQUENT_PAIRS = 1 << 21
+#: The most frequent words, at most so many, are looked up likewise.
+FREQUENT_WORDS = 1 << 16
+#: Documents are scored in so many slices, chosen by a hash of the key.
+SLICES = 3
 #: The bit table has 64 times so many bits, 16 MB. In a model with more n-grams it only lets more pass.
 BIT_WORDS = 1 << 21
 BIT_RANGE = 1 << 14
 START, END = 1, 2
-_MIX = np.uint64(0x9E3779B97F4A7C15)
+_TURN = 21
 _PIECE = 1 << 22
 
 
@@ -48,16 +53,22 @@ def _words(text: str | None) -> np.ndarray:
 
 
 def _pairs(words: np.ndarray) -> np.ndarray:
-    return (words[:-1] * _MIX) ^ words[1:]
+    """Each pair's hash: that of its first word turned by some bits, combined with the second one's."""
+    return ((words[:-1] << np.uint64(_TURN)) | (words[:-1] >> np.uint64(64 - _TURN))) ^ words[1:]
+
+
+def _pair(a: str, b: str) -> Column:
+    """What ``_pairs`` gives, for two columns."""
+    return F.shiftleft(a, _TURN).bitwiseOR(F.shiftrightunsigned(a, 64 - _TURN)).bitwiseXOR(F.col(b))
 
 
 def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Word pairs (gram, a, b) of the texts and how often they occur."""
+    """Word pairs (a, b) of the texts and how often they occur."""
 
     def count(parts: list[np.ndarray]) -> pd.DataFrame:
         grams, a, b = (np.concatenate(x) for x in zip(*((_pairs(w), w[:-1], w[1:]) for w in parts)))
-        gram, place, n = np.unique(grams, return_index=True, return_counts=True)
-        return pd.DataFrame({"gram": gram.view(np.int64), "a": a[place].view(np.int64), "b": b[place].view(np.int64), "n": n})
+        _, place, n = np.unique(grams, return_index=True, return_counts=True)
+        return pd.DataFrame({"a": a[place].view(np.int64), "b": b[place].view(np.int64), "n": n})
 
     for batch in batches:
         parts, size = [], 0
@@ -71,15 +82,27 @@ def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield count(parts)
 
 
-def _discount(counts: DataFrame) -> Column:
+def _kinds(counts: DataFrame) -> pd.Series:
+    """How many rows have each count ``n``; there are far fewer counts than rows."""
+    kinds = counts.groupBy("n").agg(F.count("*").alias("rows")).toPandas()
+    return kinds.set_index("n")["rows"].sort_index(ascending=False)
+
+
+def _discount(kinds: pd.Series) -> Column:
     """What modified Kneser-Ney smoothing takes from a count ``n``: one amount each for 1, 2, and more."""
-    seen = counts.agg(*(F.count(F.when(F.col("n") == k, 1)) for k in range(1, 5))).first()
+    seen = [int(kinds.get(k, 0)) for k in range(1, 5)]
     ratio = seen[0] / (seen[0] + 2 * seen[1]) if seen[0] and seen[1] else 0.5
     steps = [k - (k + 1) * ratio * seen[k] / seen[k - 1] if seen[k - 1] and seen[k] else 0.5 * k for k in (1, 2, 3)]
     one, two, more = (min(max(s, 0.05), k - 0.05) for k, s in enumerate(steps, 1))
     return F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
 
 
+def _least_frequent(kinds: pd.Series, most: int) -> int:
+    """The least count above 1 that at most ``most`` rows reach."""
+    reached = kinds.index[kinds.cumsum() <= most]
+    return max(2, int(reached.min())) if len(reached) else int(kinds.index.max()) + 1 if len(kinds) else 2
+
+
 @dataclass(frozen=True)
 class Model:
     """Values of words and pairs (gram, value, frequent), and the logarithm of an unknown word's chance.
@@ -93,24 +116,41 @@ class Model:
 
 def train(texts: DataFrame) -> Model:
     """Fit the model to all rows of a column ``text``. Without texts, it knows no word."""
-    counted = texts.select("text").mapInPandas(_counted, "gram long, a long, b long, n long")
-    pairs = stored(counted.groupBy("gram", "a", "b").agg(F.sum("n").alias("n")), "quality-pairs")
-    taken = _discount(pairs)
-    contexts = pairs.groupBy("a").agg(F.sum("n").alias("total"), (F.sum(taken) / F.sum("n")).alias("rest"))
-    words = stored(pairs.groupBy("b").agg(F.count("*").alias("n")), "quality-words")
-    less = _discount(words)
-    kinds, total, left = words.agg(F.count("*"), F.sum("n"), F.sum(less)).first()
+    counted = texts.select("text").mapInPandas(_counted, "a long, b long, n long")
+    summed = counted.groupBy("a", "b").agg(F.sum("n").alias("n")).sortWithinPartitions("a")
+    with passing(summed, "quality-pairs") as pairs:
+        kinds = _kinds(pairs)
+        taken = _discount(kinds)
+        contexts = pairs.groupBy("a").agg(F.sum("n").alias("total"), (F.sum(taken) / F.sum("n")).alias("rest"))
+        followers = pairs.groupBy("b").agg(F.count("*").alias("n"), F.sum("n").alias("times"))
+        both = followers.join(contexts, F.col("a") == F.col("b"), "full").select(F.coalesce("a", "b").alias("word"), "n", "times", "total", "rest")
+        with passing(both, "quality-words") as words:
+            return _valued(pairs, words, taken, _least_frequent(kinds, FREQUENT_PAIRS))
+
+
+def _valued(pairs: DataFrame, words: DataFrame, taken: Column, least: int) -> Model:
+    """The model of counted pairs (a, b, n) and of words with their counts before and after others."""
+    less = _discount(_kinds(words.where("n is not null")))
+    kinds, total, left = words.agg(F.count("n"), F.sum("n"), F.sum(F.when(F.col("n").isNotNull(), less))).first()
     unknown = (left / total if total else 1.0) / (kinds + 1)
-    chances = words.select("b", ((F.col("n") - less) / float(total or 1) + unknown).alias("chance"))
-    tokens = pairs.agg(F.sum("n")).first()[0] or 0
-    frequent = lambda n: (F.coalesce(n, F.lit(0)) * FREQUENT >= tokens).alias("frequent")
-    single = chances.join(contexts, F.col("a") == F.col("b"), "full").select(
-        F.coalesce("a", "b").alias("gram"),
-        (F.coalesce(F.log("chance") - float(np.log(unknown)), F.lit(0.0)) + F.coalesce(F.log("rest"), F.lit(0.0))).alias("value"), frequent(F.col("total")),
+    uses = F.coalesce("times", "total")
+    common = _least_frequent(_kinds(words.select(uses.alias("n"))), FREQUENT_WORDS)
+    words = words.select("word", ((F.col("n") - less) / float(total or 1) + unknown).alias("chance"), "total", "rest", (uses >= common).alias("frequent"))
+    single = words.select(
+        F.col("word").alias("gram"),
+        (F.coalesce(F.log("chance") - float(np.log(unknown)), F.lit(0.0)) + F.coalesce(F.log("rest"), F.lit(0.0))).alias("value"), "frequent",
     )
-    gains = pairs.join(contexts, "a").select("gram", "b", ((F.col("n") - taken) / F.col("total") / F.col("rest")).alias("gain"), frequent(F.col("n")))
-    double = gains.join(chances, "b").select("gram", F.log1p(F.col("gain") / F.col("chance")).alias("value"), "frequent")
-    return Model(stored(single.unionByName(double), "quality-model"), float(np.log(unknown)))
+    before = lambda rows: rows.select(F.col("word").alias("a"), "total", "rest")
+    after = lambda rows: rows.select(F.col("word").alias("b"), "chance")
+    head = words.where("frequent")
+    near = pairs.join(F.broadcast(before(head)), "a", "left").join(F.broadcast(after(head)), "b", "left")
+    far = near.where("total is null or chance is null").select("a", "b", "n")
+    far = far.join(before(words).hint("merge"), "a").join(after(words).hint("merge"), "b")
+    gain = (F.col("n") - taken) / F.col("total") / F.col("rest")
+    double = near.where("total is not null and chance is not null").unionByName(far).select(
+        _pair("a", "b").alias("gram"), F.log1p(gain / F.col("chance")).alias("value"), (F.col("n") >= least).alias("frequent")
+    )
+    return Model(stored_lean(single.unionByName(double), "quality-model"), float(np.log(unknown)))
 
 
 def _bit_table(grams: DataFrame) -> np.ndarray:
@@ -124,7 +164,8 @@ def _bit_table(grams: DataFrame) -> np.ndarray:
         return pd.DataFrame({"range": [rows["word"].iloc[0] // BIT_RANGE], "bits": [part.tobytes()]})
 
     table = np.zeros(BIT_WORDS, np.uint64)
-    for r in words.groupBy(F.floor(F.col("word") / BIT_RANGE)).applyInPandas(pack, "range long, bits binary").toLocalIterator():
+    packed = words.groupBy(F.floor(F.col("word") / BIT_RANGE)).applyInPandas(pack, "range long, bits binary")
+    for r in stored_lean(packed, "quality-bits").toLocalIterator():
         table[r["range"] * BIT_RANGE:][:BIT_RANGE] = np.frombuffer(r["bits"], np.uint64)
     return table
 
@@ -170,15 +211,30 @@ def perplexities(docs: DataFrame, model: Model) -> DataFrame:
 
     Size counts the words and the end. Rows with the same id are scored as one text.
     """
-    head = model.values.where("frequent").select("gram", "value").toPandas().sort_values("gram")
-    arrays = (head["gram"].to_numpy(), head["value"].to_numpy()) if len(head) else (np.zeros(1, np.int64), np.zeros(1))
+    head = model.values.where("frequent").select("gram", "value").toArrow()
+    grams, values = (head[c].to_numpy() for c in ("gram", "value"))
+    order = np.argsort(grams)
+    arrays = (grams[order], values[order]) if len(order) else (np.zeros(1, np.int64), np.zeros(1))
+    del head, grams, values, order
     rare = model.values.where("not frequent").select("gram", "value")
     known = docs.sparkSession.sparkContext.broadcast((*arrays, _bit_table(rare)))
     kind = docs.schema["id"].dataType.simpleString()
-    grams = docs.select("id", "text").mapInPandas(partial(_looked_up, known, model.unknown), f"id {kind}, gram long, n int, score double, size long")
-    valued = grams.join(rare.hint("merge"), "gram", "left")
-    sums = valued.groupBy("id").agg(F.sum(F.col("score") + F.col("n") * F.coalesce("value", F.lit(0.0))).alias("score"), F.sum("size").alias("size"))
-    return sums.select("id", F.exp(-F.col("score") / F.col("size")).alias("perplexity"), "size")
+
+    def scored(part: DataFrame) -> DataFrame:
+        grams = part.select("id", "text").mapInPandas(partial(_looked_up, known, model.unknown), f"id {kind}, gram long, n int, score double, size long")
+        valued = grams.join(rare.hint("merge"), "gram", "left")
+        sums = valued.groupBy("id").agg(F.sum(F.col("score") + F.col("n") * F.coalesce("value", F.lit(0.0))).alias("score"), F.sum("size").alias("size"))
+        return sums.select("id", F.exp(-F.col("score") / F.col("size")).alias("perplexity"), "size")
+
+    place = F.pmod(F.xxhash64("id"), F.lit(SLICES))
+    return reduce(DataFrame.unionByName, [stored_lean(scored(docs.where(place == k)), "quality-scores") for k in range(SLICES)])
+
+
+def _among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows whose ``id`` is in ``keys``. A bit table of the keys keeps most other texts from being shuffled."""
+    table = rows.sparkSession.sparkContext.broadcast(_bit_table(keys.select(F.xxhash64("id").alias("gram"))))
+    likely = F.pandas_udf(lambda hashes: pd.Series(_may_be_known(table.value, hashes.to_numpy())), "boolean")
+    return rows.where(likely(F.xxhash64("id"))).join(keys.hint("merge"), "id", "left_semi")
 
 
 def _limits(kept: float, rows: pd.DataFrame) -> pd.DataFrame:
@@ -222,8 +278,8 @@ def judge(
     good = trusted.select(F.col(key).alias("id")).distinct()
     bad = good.limit(0) if poor is None else poor.select(F.col(key).alias("id")).distinct()
     unseen = F.pmod(F.xxhash64("id"), F.lit(2)) == 1
-    model = train(rows.where(~unseen).join(good.hint("merge"), "id", "left_semi"))
-    found = stored(perplexities(rows, model), "quality-scores").withColumnRenamed("id", "scored")
+    model = train(_among(rows.where(~unseen), good))
+    found = perplexities(rows, model).withColumnRenamed("id", "scored")
     scored = rows.select("id", "lang").join(found, F.col("id").eqNullSafe(F.col("scored"))).drop("scored")
     scored = scored.withColumn("step", F.floor(F.log("perplexity") * STEPS))
     known = good.withColumn("good", F.lit(1)).unionByName(bad.withColumn("good", F.lit(0)))

@@ -133,6 +133,18 @@ def test_perplexity_equals_its_definition_with_and_without_frequent_ngrams(spark
             assert math.isclose(row.perplexity, want, rel_tol=1e-9), (frequent, texts[row.id])
 
 
+def test_fitting_leaves_only_the_model_on_disk(spark):
+    from pathlib import Path
+
+    from prepforge.session import shared_dir
+
+    tables = lambda: set(Path(shared_dir(spark).removeprefix("file:")).glob("prepforge/quality-*/*"))
+    old = tables()
+    model = quality_model.train(spark.range(200).selectExpr("concat_ws(' ', id, id % 7, id * 3) as text"))
+    full = {path.parent.name for path in tables() - old if spark.read.parquet(str(path)).count()}
+    assert full == {"quality-model"} and model.values.count() > 400
+
+
 def test_rare_words_count_on_their_own(spark):
     fitted = "the " * 70_000 + "quokka"
     docs = spark.createDataFrame([(0, fitted), (1, "quokka"), (2, "zzxqj")], "id long, text string")
