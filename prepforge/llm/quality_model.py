@@ -37,7 +37,7 @@ FREQUENT_PAIRS = 1 << 21
 #: The most frequent words, at most so many, are looked up likewise.
 FREQUENT_WORDS = 1 << 16
 #: Documents are scored in so many slices, chosen by a hash of the key.
-SLICES = 3
+SLICES = 4
 #: The bit table has 64 times so many bits, 16 MB. In a model with more n-grams it only lets more pass.
 BIT_WORDS = 1 << 21
 BIT_RANGE = 1 << 14
